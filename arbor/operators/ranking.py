@@ -52,8 +52,9 @@ def rank_descending(df: DataFrame, group_cols: list[str], value_col: str,
     """
     numbered = consecutive_positions(df, group_cols, [F.col(value_col).desc_nulls_last()],
                                      "_pos")
-    firsts = (numbered.groupBy(*group_cols, value_col)
-                      .agg(F.min("_pos").alias(out)))
     keys = [*group_cols, value_col]
-    return (numbered.join(firsts, [numbered[k].eqNullSafe(firsts[k]) for k in keys], "inner")
-                    .select(*[numbered[c] for c in df.columns], firsts[out].cast("bigint").alias(out)))
+    firsts = (numbered.groupBy(*keys).agg(F.min("_pos").alias(out))
+                      .select(*[F.col(k).alias(f"_r_{k}") for k in keys], out))
+    cond = [numbered[k].eqNullSafe(firsts[f"_r_{k}"]) for k in keys]
+    return (numbered.join(firsts, cond, "inner")
+                    .select(*df.columns, F.col(out).cast("bigint").alias(out)))
