@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -83,15 +84,18 @@ CASES = {
 def _value(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, (decimal.Decimal, float)):
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (decimal.Decimal, float, int, np.integer, np.floating)):
+        # Spark hands nullable integers to pandas as floats; compare all numbers as floats.
         return round(float(v), 4)
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_value(x) for x in list(v))
     if hasattr(v, "item"):
         return v.item()
