@@ -54,10 +54,12 @@ def _extend(joined: DataFrame, keep_cols: list[str]) -> DataFrame:
     staged = joined.select(
         *keep_cols, "up", "tail", "_t_id", "_t_up", "_t_tail", "_t_done",
         cand.alias("_cand"), seen.alias("_seen"))
+    # Repeats only occur on sponsor cycles; the compiled overlap test skips
+    # the interpreted position search for every other row.
+    first_repeat = F.array_position(
+        F.transform("_cand", lambda e: F.array_contains(F.col("_seen"), e)), True).cast("int")
     staged = staged.withColumn(
-        "_hit", F.array_position(
-            F.transform("_cand", lambda e: F.array_contains(F.col("_seen"), e)), True
-        ).cast("int"))
+        "_hit", F.when(F.arrays_overlap("_cand", "_seen"), first_repeat).otherwise(F.lit(0)))
     staged = staged.withColumn(
         "_keep", F.when(F.col("_hit") == 0, F.size("_cand")).otherwise(F.col("_hit") - 1))
     matched = F.col("_t_id").isNotNull()
