@@ -151,3 +151,51 @@ def test_odd_tables_run(spark, data_root, table):
         assert assign_toplines(current_roster(read_rep_roster(spark, odd))).count() > 0
     else:
         assert quality.volume_restatements(spark, odd).count() >= 0
+
+
+def test_churn_model_learns_a_planted_signal(spark):
+    import random
+    from arbor.plans.churn import NUMERIC_FEATURES, fit_churn_model
+    rng = random.Random(7)
+    rows = []
+    # made-up members: inactive ones with idle history mostly leave, the rest rarely
+    for campaign in range(201701, 201721):
+        for member in range(300):
+            status = rng.choice(["ACTIVE", "INACTIVE", "NEW"])
+            idle = float(rng.randint(0, 5))
+            p = 0.7 if status == "INACTIVE" and idle >= 2 else 0.05
+            feats = [float(rng.random() * 100), 0.0, 2.0, 1.0, 1.0, float(rng.randint(1, 9)), idle]
+            rows.append((campaign, member, *feats, status, 1.0 if rng.random() < p else 0.0))
+    schema = ("campaign long, id long, " + ", ".join(f"{c} double" for c in NUMERIC_FEATURES)
+              + ", status_key string, label double")
+    _, auc = fit_churn_model(spark.createDataFrame(rows, schema), holdout=5)
+    assert auc > 0.75
+
+
+def test_churn_scores_are_probabilities(spark, small_dir):
+    from arbor.plans.churn import member_churn_model
+    scored = member_churn_model(spark, small_dir).toPandas()
+    assert len(scored) > 0
+    assert scored.churn_probability.between(0, 1).all()
+    assert 0 <= scored.holdout_auc.iloc[0] <= 1
+
+
+def test_member_lists_follow_their_rules(spark, small_dir):
+    from arbor.plans.member_lists import inactive_members, member_activity, newcomer_welcome
+    act = member_activity(spark, small_dir).where("ordinal is not null").toPandas()
+    streak = {}
+    for mid, grp in act.sort_values("ordinal").groupby("id"):
+        run, prev = 0, None
+        for r in grp.itertuples():
+            run = 0 if r.active else (run + 1 if prev is not None and r.ordinal == prev + 1
+                                      else 1)
+            streak[(r.campaign, mid)] = run
+            prev = r.ordinal
+    got = {(r.campaign, r.id): r.inactive_periods
+           for r in inactive_members(spark, small_dir).collect()}
+    assert got == {k: v for k, v in streak.items() if v >= 2}
+    welcome = newcomer_welcome(spark, small_dir).toPandas()
+    assert set(welcome.welcome_period) <= {1, 2}
+    first = act.groupby("id").campaign.min()
+    assert (welcome[welcome.welcome_period == 1].campaign.values
+            == first.loc[welcome[welcome.welcome_period == 1].id].values).all()
