@@ -15,7 +15,7 @@ from arbor.operators.periods import match_periods
 from arbor.operators.ranking import rank_descending
 from arbor.operators.subtree import zero
 from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, calendar,
-                                own_volume, roster, volume)
+                                own_volume, roster, roster_columns, volume)
 from arbor.sources.tables import read_rep_roster
 
 TOP_BRANCHES = 10
@@ -24,7 +24,7 @@ CHANGE_OFFSET = -1
 
 def labelled_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current roster members with topline_id, generation, qv and own_qv_dtc."""
-    members = roster(spark, data_dir)
+    members = roster_columns(spark, data_dir, "account_key", "qv")
     labels = assign_toplines(members).select("campaign", "id", "topline_id", "generation")
     base = members.select("campaign", "id", "account_key", "qv").join(
         labels, ["campaign", "id"], "inner")
@@ -154,7 +154,7 @@ _FIRST_SQL = "first AS (SELECT id, min(campaign) AS first_campaign FROM rep_rost
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One overview line per roster campaign."""
-    members = roster(spark, data_dir)
+    members = roster_columns(spark, data_dir, "qv")
     labels = assign_toplines(members).select("campaign", "id", "topline_id", "generation")
     base = members.select("campaign", "id", "qv").join(labels, ["campaign", "id"], "inner")
     per_campaign = base.groupBy("campaign").agg(

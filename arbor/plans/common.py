@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arbor.operators.labels import assign_toplines
 from arbor.operators.versions import current_roster, current_volume
+from arbor.session import cut_lineage
 from arbor.sources.tables import read_account_volume, read_calendar, read_rep_roster
 
 # Latest extract per (campaign, id) of the working roster.
@@ -60,6 +61,17 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_roster(read_rep_roster(spark, data_dir))
 
 
+def roster_columns(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Current roster restricted to ``cols``, materialised once.
+
+    Reports that label members and then join member columns back read the
+    current roster twice; materialising the narrow projection once saves
+    running the version shuffle again for the second read.
+    """
+    wanted = list(dict.fromkeys(["campaign", "id", "sponsor_id", *cols]))
+    return cut_lineage(roster(spark, data_dir).select(*wanted))
+
+
 def volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current volume (latest load per account and campaign) of ``data_dir``."""
     return current_volume(read_account_volume(spark, data_dir))

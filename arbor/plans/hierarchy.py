@@ -19,7 +19,8 @@ from arbor.operators.downline import indent, lineage_text, sibling_order_key
 from arbor.operators.labels import (assign_generations, assign_toplines, generation_count,
                                     generation_counts)
 from arbor.operators.ranking import consecutive_positions
-from arbor.plans.common import CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, roster, volume
+from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, roster,
+                                roster_columns, volume)
 from arbor.session import checkpoint_dir
 from arbor.sources.tables import read_account_volume, read_official_roster
 
@@ -50,7 +51,7 @@ def toplines(spark: SparkSession, data_dir: str, house_max_id: int = 500) -> Dat
 
 def topline_roster(spark: SparkSession, data_dir: str, house_max_id: int = 500) -> DataFrame:
     """Members of member-led branches (topline above the house range) with badge title."""
-    members = roster(spark, data_dir)
+    members = roster_columns(spark, data_dir, "badge_title")
     labels = assign_toplines(members, house_max_id)
     badges = members.select("campaign", "id", "badge_title")
     return (labels.where(F.col("topline_id") > house_max_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arbor.operators.labels import assign_toplines
 from arbor.operators.periods import with_campaign_id
-from arbor.plans.common import calendar, own_volume, roster, volume
+from arbor.plans.common import calendar, own_volume, roster_columns, volume
 
 INACTIVE_PERIODS = 2
 WELCOME_PERIODS = 2
@@ -25,7 +25,7 @@ def member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A member is active in a campaign when its own volume there is positive.
     """
-    members = roster(spark, data_dir)
+    members = roster_columns(spark, data_dir, "account_key", "account_name", "status", "qv")
     labels = assign_toplines(members).select("campaign", "id", "topline_id", "generation")
     rows = members.select("campaign", "id", "sponsor_id", "account_key", "account_name",
                           "status", "qv").join(labels, ["campaign", "id"], "inner")

@@ -13,8 +13,9 @@ from arbor.operators.labels import assign_toplines
 from arbor.operators.subtree import (zero, cycle_members, descendant_totals, leg_totals,
                                      recruit_counts)
 from arbor.operators.upline import upline
+from arbor.session import cut_lineage
 from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, own_volume,
-                                roster, volume)
+                                roster, roster_columns, volume)
 
 
 def _walk(members: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def member_group_volume(members: DataFrame, current_vol: DataFrame) -> DataFrame
     """campaign, id, sponsor_id, own_qv_dtc and group_qv_dtc of every member."""
     with_own = own_volume(members.select("campaign", "id", "sponsor_id", "account_key"),
                           current_vol)
-    with_own = with_own.withColumn("own", F.coalesce(F.col("own_qv_dtc"), zero()).cast("decimal(28,2)"))
+    with_own = cut_lineage(with_own.withColumn(
+        "own", F.coalesce(F.col("own_qv_dtc"), zero()).cast("decimal(28,2)")))
     walk = upline(with_own.select("campaign", "id", "sponsor_id"))
     own_by_id = with_own.select("campaign", "id", "own")
     walk_own = walk.join(own_by_id, ["campaign", "id"], "inner")
@@ -107,7 +109,7 @@ SELECT campaign, id, own AS own_qv_dtc, grp AS group_qv_dtc FROM grp
 
 def leg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs of every member with recruits: count, strongest leg and the rest."""
-    members = roster(spark, data_dir)
+    members = roster_columns(spark, data_dir, "account_key")
     grp = member_group_volume(members, volume(spark, data_dir))
     legs = leg_totals(grp)
     present = members.select("campaign", "id")
@@ -209,7 +211,7 @@ FROM t WHERE topline_id IS NOT NULL GROUP BY campaign, topline_id
 
 def badge_mix_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per badge title (case and surrounding spaces ignored) per branch."""
-    members = roster(spark, data_dir)
+    members = roster_columns(spark, data_dir, "badge_title")
     labels = assign_toplines(members).select("campaign", "id", "topline_id")
     badges = members.select("campaign", "id", F.lower(F.trim("badge_title")).alias("badge"))
     return (labels.where(F.col("topline_id").isNotNull())
