@@ -33,7 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbor.operators.upline import chain_columns, upline
@@ -53,6 +53,22 @@ def fail_when(df: DataFrame, condition: Column, message: Column) -> DataFrame:
     return df.where(F.when(condition, F.raise_error(message)).otherwise(F.lit(True)))
 
 
+def unique_members(edges: DataFrame) -> DataFrame:
+    """Fail the job when a (campaign, id) key is null or appears more than once.
+
+    Labels of a repeated member would depend on which row a walk meets first.
+    After a version dedup the rows are already partitioned on this key, so
+    the check adds no shuffle there.
+    """
+    counted = edges.withColumn(
+        "_key_rows", F.count(F.lit(1)).over(Window.partitionBy("campaign", "id")))
+    bad = F.col("campaign").isNull() | F.col("id").isNull() | (F.col("_key_rows") > 1)
+    message = F.concat(F.lit("member key is null or repeated: campaign "),
+                       F.coalesce(F.col("campaign").cast("string"), F.lit("null")),
+                       F.lit(" id "), F.coalesce(F.col("id").cast("string"), F.lit("null")))
+    return fail_when(counted, bad, message).drop("_key_rows")
+
+
 def topline_columns(house_max_id: int = HOUSE_MAX_ID) -> tuple[Column, Column]:
     """(topline_id, generation) from the upline columns ``id, sponsor_id, up, tail``."""
     chain, sponsors = chain_columns()
@@ -95,7 +111,8 @@ def assign_toplines(members: DataFrame, house_max_id: int = HOUSE_MAX_ID,
     edges = members.select("campaign", "id", "sponsor_id")
     if campaigns is not None:
         edges = edges.where(F.col("campaign").isin(list(campaigns)))
-    return toplines_from_upline(upline(edges, hot_max_id=house_max_id), house_max_id)
+    walk = upline(unique_members(edges), hot_max_id=house_max_id)
+    return toplines_from_upline(walk, house_max_id)
 
 
 def generation_columns(house_ids: tuple[int, ...] = NAMED_HOUSE_IDS,
@@ -125,7 +142,7 @@ def assign_generations(members: DataFrame, house_ids: tuple[int, ...] = NAMED_HO
     edges = members.select("campaign", "id", "sponsor_id")
     if campaigns is not None:
         edges = edges.where(F.col("campaign").isin(list(campaigns)))
-    walk = upline(edges, hot_max_id=hot_max_id)
+    walk = upline(unique_members(edges), hot_max_id=hot_max_id)
     return walk.select("campaign", "id", "sponsor_id",
                        generation_columns(house_ids, no_sponsor_ids).alias("generation"))
 

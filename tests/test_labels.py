@@ -66,6 +66,15 @@ def test_cycle_through_seed_leaves_official_generations_null(spark):
     assert sorted((r.id, r.generation) for r in got) == [(9, None), (800, None)]
 
 
+@pytest.mark.parametrize("rows", [[(201906, 900, None), (201906, 900, 901)],
+                                  [(201906, None, 900)]])
+def test_repeated_or_null_member_key_fails(spark, rows):
+    with pytest.raises(Exception, match="member key is null or repeated"):
+        assign_toplines(edges(spark, rows)).collect()
+    with pytest.raises(Exception, match="member key is null or repeated"):
+        assign_generations(edges(spark, rows)).collect()
+
+
 def test_empty_input_keeps_schema(spark):
     empty = edges(spark, [])
     labels = assign_toplines(empty)
