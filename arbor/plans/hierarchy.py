@@ -299,6 +299,39 @@ FROM walk w JOIN vol v ON w.account_key = v.account_key AND w.campaign = v.yyyyc
 ORDER BY campaign, topline_calculated, niveau, id""")
 
 
+def downline_level_volume(spark: SparkSession, data_dir: str, start_ids=None,
+                          campaign_range: tuple[int, int] = REPORT_CAMPAIGNS,
+                          max_level: int = REPORT_MAX_LEVEL) -> DataFrame:
+    """Volume profile of chosen members' downlines by level.
+
+    Per campaign, start member and level: members reached, how many of them
+    have campaign volume, and their total volume.  Unlike the sales report,
+    members without volume are counted, not dropped.
+    """
+    members = roster(spark, data_dir)
+    starts = busiest_sponsors(members) if start_ids is None else start_ids
+    lo, hi = campaign_range
+    rows = expand_downline(members, starts, campaign_range, max_level, carry=("account_key",))
+    vol = (volume(spark, data_dir).where(F.col("yyyycc").between(lo, hi))
+           .select(F.col("account_key").alias("_ak"), F.col("yyyycc").alias("_c"), "qv_dtc"))
+    joined = rows.join(vol, (rows["account_key"] == vol["_ak"]) & (rows["campaign"] == vol["_c"]),
+                       "left")
+    return joined.groupBy("campaign", "start_id", "level").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count("qv_dtc").alias("members_with_volume"),
+        F.coalesce(F.sum("qv_dtc"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
+         .alias("qv_dtc"))
+
+
+DOWNLINE_LEVEL_VOLUME_SQL = _walk_sql(REPORT_MAX_LEVEL, f""",
+vol AS ({CURRENT_VOLUME_SQL})
+SELECT w.campaign, w.start_id, CAST(w.level AS INTEGER) AS level, CAST(count(*) AS BIGINT) AS members,
+       CAST(count(v.qv_dtc) AS BIGINT) AS members_with_volume,
+       CAST(coalesce(sum(v.qv_dtc), 0) AS DECIMAL(28, 2)) AS qv_dtc
+FROM walk w LEFT JOIN vol v ON w.account_key = v.account_key AND w.campaign = v.yyyycc
+GROUP BY 1, 2, 3""")
+
+
 # ---------------------------------------------------------------- spot check
 
 def sales_lookup(volume_rows: DataFrame, account_key, yyyycc) -> DataFrame:

@@ -30,6 +30,8 @@ CASES = {
     "downline_sales_report": (hierarchy.downline_sales_report,
                               hierarchy.DOWNLINE_SALES_REPORT_SQL),
     "sales_lookup": (hierarchy.sales_lookup_report, hierarchy.SALES_LOOKUP_SQL),
+    "downline_level_volume": (hierarchy.downline_level_volume,
+                              hierarchy.DOWNLINE_LEVEL_VOLUME_SQL),
     "downline_size": (structure.downline_size, structure.DOWNLINE_SIZE_SQL),
     "group_volume": (structure.group_volume, structure.GROUP_VOLUME_SQL),
     "leg_summary": (structure.leg_summary, structure.LEG_SUMMARY_SQL),
