@@ -32,7 +32,7 @@ Scale
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,18 @@ def _extend(joined: DataFrame, keep_cols: list[str]) -> DataFrame:
                          new_done.alias("done"))
 
 
+def _materialise(state: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the state's lineage and count its unfinished rows in the same job.
+
+    The count is an observed metric of the materialising job, so finding out
+    whether another round is needed costs no extra pass over the data.
+    """
+    seen = Observation()
+    observed = state.observe(seen, F.count(F.when(~F.col("done"), 1)).alias("open_rows"))
+    kept = cut_lineage(observed)
+    return kept, int(seen.get["open_rows"])
+
+
 def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
            id_col: str = "id", parent_col: str = "sponsor_id",
            hot_max_id: int | None = 500, max_rounds: int = 64) -> DataFrame:
@@ -93,12 +105,12 @@ def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
         F.col(parent_col).cast("bigint").alias("tail"),
         F.col(parent_col).isNull().alias("done"),
     )
-    state = cut_lineage(state)
+    state, open_rows = _materialise(state)
     hot_broadcast = None
     for _ in range(max_rounds):
-        pending = state.where(~F.col("done"))
-        if pending.isEmpty():
+        if open_rows == 0:
             break
+        pending = state.where(~F.col("done"))
         finished = state.where(F.col("done"))
         target = state.select(*[F.col(c).alias(f"_t_{c}") for c in g],
                               F.col("id").alias("_t_id"), F.col("up").alias("_t_up"),
@@ -124,7 +136,7 @@ def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
             joined = (hot.join(hot_side, cond(hot, hot_side), "left")
                       .unionByName(cold.join(cold_side, cond(cold, cold_side), "left")))
         advanced = _extend(joined, [*g, "id", "sponsor_id"])
-        state = cut_lineage(finished.unionByName(advanced))
+        state, open_rows = _materialise(finished.unionByName(advanced))
         # Each round appends partitions; merge them back without a shuffle.
         parts = max(state.sparkSession.sparkContext.defaultParallelism, 1)
         if state.rdd.getNumPartitions() > 2 * parts:
