@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbor.operators.labels import assign_toplines
 from arbor.operators.versions import current_roster, current_volume
 from arbor.session import cut_lineage
 from arbor.sources.tables import read_account_volume, read_calendar, read_rep_roster
@@ -81,14 +80,6 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_calendar(spark, data_dir)
 
 
-def labelled_roster(spark: SparkSession, data_dir: str, house_max_id: int = 500) -> DataFrame:
-    """Current roster with topline_id and generation joined on."""
-    members = roster(spark, data_dir)
-    labels = assign_toplines(members, house_max_id).select(
-        "campaign", "id", "topline_id", "generation")
-    return members.join(labels, ["campaign", "id"], "left")
-
-
 def own_volume(members: DataFrame, vol: DataFrame) -> DataFrame:
     """Members with ``own_qv_dtc``: their current campaign volume, null when none.
 

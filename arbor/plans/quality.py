@@ -15,6 +15,7 @@ from arbor.operators.labels import assign_toplines
 from arbor.operators.subtree import zero
 from arbor.operators.versions import latest_rows
 from arbor.plans.branches import labelled_with_volume
+from arbor.plans.hierarchy import official_members
 from arbor.plans.common import CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, calendar, roster, volume
 from arbor.sources.tables import read_account_volume, read_rep_roster
 
@@ -84,7 +85,7 @@ def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def official_vs_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between the official and the working roster, campaign by campaign."""
-    official = read_rep_official(spark, data_dir)
+    official = official_members(spark, data_dir)
     covered = F.broadcast(official.select("campaign").distinct())
     working = (roster(spark, data_dir).select("campaign", "id", "sponsor_id")
                .join(covered, "campaign", "left_semi"))
@@ -101,11 +102,6 @@ def official_vs_roster(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("campaign", "id", "kind", "official_sponsor_id", "roster_sponsor_id"))
 
 
-def read_rep_official(spark: SparkSession, data_dir: str) -> DataFrame:
-    from arbor.sources.tables import read_official_roster
-    return read_official_roster(spark, data_dir).dropDuplicates()
-
-
 OFFICIAL_VS_ROSTER_SQL = f"""
 WITH o AS (SELECT DISTINCT campaign, id, sponsor_id FROM official_roster),
 cur AS ({CURRENT_ROSTER_SQL}),

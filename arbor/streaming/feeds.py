@@ -29,7 +29,7 @@ from arbor.sources.storage import write_partitions
 from arbor.sources.tables import ACCOUNT_VOLUME_SCHEMA, REP_ROSTER_SCHEMA
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, files_per_batch: int | None) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
@@ -52,7 +52,7 @@ def stream_volume_latest(spark: SparkSession, source_dir: str, calendar: DataFra
         merge_volume(spark, f"{folder}/volume", batch, F.broadcast(codes), f"{folder}/quarantine")
 
     stream = _source(spark, source_dir, ACCOUNT_VOLUME_SCHEMA, files_per_batch)
-    return _start(stream, apply, f"{folder}/_checkpoint", files_per_batch)
+    return _start(stream, apply, f"{folder}/_checkpoint")
 
 
 def branch_totals_for(labels: DataFrame, volume_table: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def stream_branch_volume(spark: SparkSession, source_dir: str, calendar: DataFra
         write_partitions(branch_totals_for(part, vol), branches_path, "campaign")
 
     stream = _source(spark, source_dir, ACCOUNT_VOLUME_SCHEMA, files_per_batch)
-    return _start(stream, apply, f"{folder}/_checkpoint", files_per_batch)
+    return _start(stream, apply, f"{folder}/_checkpoint")
 
 
 def stream_roster_labels(spark: SparkSession, source_dir: str, folder: str,
@@ -104,7 +104,7 @@ def stream_roster_labels(spark: SparkSession, source_dir: str, folder: str,
                          f"{folder}/labelled", touched)
 
     stream = _source(spark, source_dir, REP_ROSTER_SCHEMA, files_per_batch)
-    return _start(stream, apply, f"{folder}/_checkpoint", files_per_batch)
+    return _start(stream, apply, f"{folder}/_checkpoint")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
