@@ -206,3 +206,18 @@ def test_walk_matches_brute_force(spark, seeds):
                 assert loops[(c, x)] == (min([x] + up), len(up) + 1)
             else:
                 assert (c, x) not in loops
+
+
+def test_hot_sponsors_and_depth_together(spark):
+    # one member and one house account each sponsor thousands of recruits
+    rows = [(202101, 1000, None), (202101, 1, None)]
+    rows += [(202101, 2000 + k, 1000) for k in range(3000)]
+    rows += [(202101, 6000 + k, 1) for k in range(3000)]
+    rows += [(202101, 9000 + k, 9000 + k - 1 if k else 2000) for k in range(40)]
+    df = edges(spark, rows)
+    labels = {r.id: (r.topline_id, r.generation) for r in assign_toplines(df).collect()}
+    assert labels[2999] == (1000, 2)
+    assert labels[6001] == (6001, 1)
+    assert labels[9039] == (1000, 42)
+    sizes = {r.id: r.descendants for r in descendant_totals(upline(df)).collect()}
+    assert sizes[1000] == 3040 and sizes[1] == 3000 and sizes[2000] == 40
