@@ -57,7 +57,9 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
         m = m.where(F.col("campaign").between(lo, hi))
     m = cut_lineage(m)
     starts = _starts_frame(members, start_ids)
-    frontier = (m.join(F.broadcast(starts), m["id"] == starts["_start"], "left_semi")
+    # The start list is small in practice but comes from the caller, so the
+    # join strategy is left to Spark's size-checked planning.
+    frontier = (m.join(starts, m["id"] == starts["_start"], "left_semi")
                  .select("campaign", F.col("id").alias("start_id"), "id", "sponsor_id",
                          name_col, *carry,
                          F.lit(1).alias("level"),

@@ -10,8 +10,10 @@ tasks, and the numbering is stitched together from per-partition counts:
 2. tag each row with its partition and its index inside the partition;
 3. count rows per (group, partition) - a table no larger than
    groups x partitions - and turn the counts into starting offsets;
-4. join the offsets back (broadcast; its size is that bound) and add the
-   index inside the partition.
+4. join the offsets back and add the index inside the partition.  The
+   offsets table is small next to the rows but grows with the number of
+   groups, so the join strategy is left to Spark's size-checked planning
+   (adaptive execution broadcasts it when its measured size allows).
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def consecutive_positions(df: DataFrame, group_cols: list[str], order: list[Colu
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     offsets = offsets.select(*group_cols, "_part", "_first", "_offset")
-    joined = tagged.join(F.broadcast(offsets), [*group_cols, "_part"], "inner")
+    joined = tagged.join(offsets, [*group_cols, "_part"], "inner")
     return (joined.withColumn(out, (F.col("_offset") + F.col("_row") - F.col("_first") + 1)
                               .cast("bigint"))
                   .drop("_mid", "_part", "_row", "_first", "_offset"))
