@@ -109,3 +109,27 @@ def test_positions_and_ranks_match_pandas(spark):
     sub = df.where("v is not null").toPandas()
     sub["r"] = sub.groupby("g").v.rank(method="min", ascending=False).astype(int)
     assert {(r.g, r.i): r.rank for r in ranks} == {(r.g, r.i): r.r for r in sub.itertuples()}
+
+
+def test_positions_when_a_group_spans_many_partitions(spark):
+    import random
+    rng = random.Random(3)
+    # one group holds most rows, so the range sort splits it across partitions
+    rows = [(0 if k % 10 else 1 + k % 3, k, rng.randint(0, 500)) for k in range(20000)]
+    df = spark.createDataFrame(rows, "g long, i long, v long").repartition(7)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sorted_parts = df.orderBy("g", df["v"].desc(), "i").rdd.getNumPartitions()
+        assert sorted_parts > 1
+        got = {(r.g, r.i): r.position
+               for r in consecutive_positions(df, ["g"], [df["v"].desc(), df["i"]]).collect()}
+        ranks = {(r.g, r.i): r.rank for r in rank_descending(df, ["g"], "v").collect()}
+    finally:
+        spark.conf.set(key, before)
+    pdf = df.toPandas().sort_values(["g", "v", "i"], ascending=[True, False, True])
+    pdf["p"] = pdf.groupby("g").cumcount() + 1
+    assert got == {(r.g, r.i): r.p for r in pdf.itertuples()}
+    pdf["r"] = pdf.groupby("g").v.rank(method="min", ascending=False).astype(int)
+    assert ranks == {(r.g, r.i): r.r for r in pdf.itertuples()}
