@@ -35,11 +35,14 @@ COUNT_GENERATION = 2
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's output under the configured checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for a job's output.
+
+    It lies under the configured checkpoint folder, or under the session's
+    warehouse folder when no checkpoint folder is set; both are shared
+    locations on a cluster.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/arbor-output/{name}-{uuid.uuid4().hex}"
 
 
 # ---------------------------------------------------------------- labels

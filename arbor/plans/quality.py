@@ -172,8 +172,9 @@ def _with_end_date(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataF
 def late_volume(spark: SparkSession, data_dir: str, days: int = LATE_DAYS) -> DataFrame:
     """Volume rows loaded more than ``days`` days after their campaign ended."""
     rows = _with_end_date(read_account_volume(spark, data_dir).dropDuplicates(), spark, data_dir)
-    late = rows.withColumn("days_late",
-                           F.datediff(F.to_date("loaded_at"), F.col("_end")).cast("int"))
+    # Whole UTC days since the epoch, independent of the session time zone.
+    utc_day = F.floor(F.unix_seconds("loaded_at") / 86400)
+    late = rows.withColumn("days_late", (utc_day - F.unix_date("_end")).cast("int"))
     return (late.where(F.col("days_late") > days)
                 .select("account_key", "yyyycc", "qv_dtc", "loaded_at", "days_late"))
 
@@ -191,8 +192,9 @@ WHERE c.end_date IS NOT NULL
 def volume_on_time(spark: SparkSession, data_dir: str, days: int = ON_TIME_DAYS) -> DataFrame:
     """Campaign volume as it stood ``days`` days after each campaign ended."""
     rows = _with_end_date(read_account_volume(spark, data_dir), spark, data_dir)
-    cutoff = F.to_timestamp(F.date_add(F.col("_end"), days + 1))
-    counted = rows.where(F.col("loaded_at") < cutoff)
+    # Start of day end_date + days + 1 in UTC, as seconds since the epoch.
+    cutoff = (F.unix_date("_end") + days + 1) * 86400
+    counted = rows.where(F.unix_seconds("loaded_at") < cutoff)
     latest = latest_rows(counted, ["account_key", "yyyycc"], "loaded_at")
     return latest.groupBy("yyyycc").agg(
         F.count(F.lit(1)).alias("accounts"),
