@@ -108,15 +108,17 @@ def volume_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def merge_volume(spark: SparkSession, table: str, arrived: DataFrame, codes: DataFrame,
-                 quarantine: str) -> None:
+                 quarantine: str, quarantine_mode: str = "append") -> None:
     """Upsert ``arrived`` loads into the volume table at ``table``.
 
     Only the campaign partitions that received loads are read and rewritten;
     within them the latest load per (account_key, yyyycc) wins.  Merging the
-    same loads again changes nothing.
+    same loads again changes nothing.  Rows with unknown campaigns go to
+    ``quarantine`` (appended, or overwritten when each batch has its own
+    quarantine folder).
     """
     good, bad = clean_volume(arrived, codes)
-    bad.write.mode("append").parquet(quarantine)
+    bad.write.mode(quarantine_mode).parquet(quarantine)
     good = cut_lineage(good)
     touched = F.broadcast(good.select(F.col("yyyycc").alias("_t")).distinct())
     existing = _read_or_none(spark, table)

@@ -12,8 +12,9 @@ micro-batch with ``foreachBatch``:
 
 Progress lives in the query's checkpoint folder, so a restarted query
 continues after the last committed batch.  Every batch operation is
-idempotent (a replayed batch yields the same table), so a batch that ran but
-was not yet recorded as committed can safely run again.
+idempotent (a replayed batch yields the same tables; quarantined rows are
+kept per batch id and overwritten on replay), so a batch that ran but was
+not yet recorded as committed can safely run again.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def stream_volume_latest(spark: SparkSession, source_dir: str, calendar: DataFra
     codes = calendar.select(F.col("campaign").alias("_code"))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_volume(spark, f"{folder}/volume", batch, F.broadcast(codes), f"{folder}/quarantine")
+        merge_volume(spark, f"{folder}/volume", batch, F.broadcast(codes),
+                     f"{folder}/quarantine/epoch={epoch_id}", "overwrite")
 
     stream = _source(spark, source_dir, ACCOUNT_VOLUME_SCHEMA, files_per_batch)
     return _start(stream, apply, f"{folder}/_checkpoint")
@@ -80,7 +82,8 @@ def stream_branch_volume(spark: SparkSession, source_dir: str, calendar: DataFra
         write_partitions(branch_totals_for(labels, empty_volume), branches_path, "campaign")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_volume(spark, f"{folder}/volume", batch, F.broadcast(codes), f"{folder}/quarantine")
+        merge_volume(spark, f"{folder}/volume", batch, F.broadcast(codes),
+                     f"{folder}/quarantine/epoch={epoch_id}", "overwrite")
         touched = F.broadcast(batch.select(F.col("yyyycc").alias("campaign")).distinct())
         vol = spark.read.parquet(f"{folder}/volume").join(
             touched.withColumnRenamed("campaign", "yyyycc"), "yyyycc", "left_semi")
