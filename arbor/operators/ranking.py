@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbor.session import cut_lineage
+
 _ROW_BITS = 33
 
 
@@ -31,7 +33,9 @@ def consecutive_positions(df: DataFrame, group_cols: list[str], order: list[Colu
     Ties in ``order`` are numbered in an arbitrary but consistent order.
     """
     sorted_df = df.orderBy(*[F.col(c) for c in group_cols], *order)
-    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
+    # Materialised once: the ids depend on the sampled range boundaries, so the
+    # counts and the rows they are joined back to must come from the same run.
+    tagged = cut_lineage(sorted_df.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
                     .withColumn("_row", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     counts = (tagged.groupBy(*group_cols, "_part")

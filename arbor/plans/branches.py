@@ -16,6 +16,7 @@ from arbor.operators.ranking import rank_descending
 from arbor.operators.subtree import zero
 from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, calendar,
                                 own_volume, roster, roster_columns, volume)
+from arbor.session import cut_lineage
 from arbor.sources.tables import read_rep_roster
 
 TOP_BRANCHES = 10
@@ -105,11 +106,11 @@ SELECT campaign, CAST(rank AS INTEGER) AS rank, topline_id, qv_dtc FROM (
 
 def rank_in_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every member within its branch by own campaign volume."""
-    labelled = (labelled_with_volume(spark, data_dir)
-                .where(F.col("topline_id").isNotNull())
-                .select("campaign", "id", "topline_id",
-                        F.coalesce(F.col("own_qv_dtc"), zero()).cast("decimal(28,2)")
-                         .alias("own_qv_dtc")))
+    labelled = cut_lineage(labelled_with_volume(spark, data_dir)
+                           .where(F.col("topline_id").isNotNull())
+                           .select("campaign", "id", "topline_id",
+                                   F.coalesce(F.col("own_qv_dtc"), zero()).cast("decimal(28,2)")
+                                    .alias("own_qv_dtc")))
     ranked = rank_descending(labelled, ["campaign", "topline_id"], "own_qv_dtc", "rank")
     sizes = labelled.groupBy("campaign", "topline_id").agg(
         F.count(F.lit(1)).alias("branch_members"))
