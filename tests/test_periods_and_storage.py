@@ -133,3 +133,18 @@ def test_positions_when_a_group_spans_many_partitions(spark):
     assert got == {(r.g, r.i): r.p for r in pdf.itertuples()}
     pdf["r"] = pdf.groupby("g").v.rank(method="min", ascending=False).astype(int)
     assert ranks == {(r.g, r.i): r.r for r in pdf.itertuples()}
+
+
+def test_lifecycle_reports(spark, small_dir):
+    from arbor.plans.branches import branch_volume
+    from arbor.plans.lifecycle import drop_if_exists, truncate_if_exists
+    n = branch_volume(spark, small_dir).count()
+    dropped = {r.kind: (r.acted, r.exists_after, r.rows_after)
+               for r in drop_if_exists(spark, small_dir).collect()}
+    assert dropped == {"view": (False, True, n), "missing": (False, False, None),
+                       "table": (True, False, None)}
+    emptied = {r.kind: (r.acted, r.exists_after, r.rows_after)
+               for r in truncate_if_exists(spark, small_dir).collect()}
+    assert emptied == {"view": (False, True, n), "missing": (False, False, None),
+                       "table": (True, True, 0)}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("arbor_")]
