@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.operators.labels import assign_toplines
-from arbor.operators.subtree import (zero, cycle_members, descendant_totals, leg_totals,
-                                     recruit_counts)
+from arbor.operators.periods import match_periods
+from arbor.operators.subtree import (cycle_members, descendant_totals, leg_totals,
+                                     recruit_counts, zero)
 from arbor.operators.upline import upline
+from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, calendar,
+                                own_volume, roster, roster_columns, volume)
 from arbor.session import cut_lineage
-from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, own_volume,
-                                roster, roster_columns, volume)
 
 
 def _walk(members: DataFrame) -> DataFrame:
@@ -131,6 +132,44 @@ FROM ranked k WHERE k.r = 1
 """
 
 
+def leg_dependency(spark: SparkSession, data_dir: str, offset: int = -1) -> DataFrame:
+    """How much each member's downline volume depends on its strongest leg.
+
+    top_leg_share = strongest leg volume / volume of all legs (null when the
+    legs have no volume), rounded to four places, next to the same member's
+    share ``offset`` periods away through the calendar.
+    """
+    members = roster_columns(spark, data_dir, "account_key")
+    grp = member_group_volume(members, volume(spark, data_dir))
+    legs = leg_totals(grp).join(members.select("campaign", "id"), ["campaign", "id"], "left_semi")
+    total = F.col("top_leg_qv_dtc") + F.col("other_legs_qv_dtc")
+    shares = legs.select(
+        "campaign", "id", F.col("legs").cast("bigint"), "top_leg_id",
+        F.when(total > 0, F.round(F.col("top_leg_qv_dtc") / total, 4))
+         .cast("decimal(10,4)").alias("top_leg_share"))
+    matched = match_periods(shares, calendar(spark, data_dir), ["id"], "campaign", offset,
+                            ["top_leg_share"])
+    return matched.select("campaign", "id", "legs", "top_leg_id", "top_leg_share",
+                          F.col("other_campaign").alias("previous_campaign"),
+                          F.col("other_top_leg_share").alias("previous_top_leg_share"))
+
+
+LEG_DEPENDENCY_SQL = f"""
+WITH ls AS ({LEG_SUMMARY_SQL}),
+sh AS (
+  SELECT campaign, id, legs, top_leg_id,
+         CASE WHEN top_leg_qv_dtc + other_legs_qv_dtc > 0 THEN
+           CAST(round(top_leg_qv_dtc / (top_leg_qv_dtc + other_legs_qv_dtc), 4) AS DECIMAL(10, 4))
+         END AS top_leg_share
+  FROM ls)
+SELECT sh.campaign, sh.id, sh.legs, sh.top_leg_id, sh.top_leg_share,
+       o.campaign AS previous_campaign, p.top_leg_share AS previous_top_leg_share
+FROM sh LEFT JOIN campaign_calendar c ON c.campaign = sh.campaign
+LEFT JOIN campaign_calendar o ON o.campaign_id = c.campaign_id - 1
+LEFT JOIN sh p ON p.campaign = o.campaign AND p.id = sh.id
+"""
+
+
 def upline_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered list of every member's upline sponsors, nearest first."""
     walk = _walk(roster(spark, data_dir))

@@ -35,6 +35,7 @@ CASES = {
     "downline_size": (structure.downline_size, structure.DOWNLINE_SIZE_SQL),
     "group_volume": (structure.group_volume, structure.GROUP_VOLUME_SQL),
     "leg_summary": (structure.leg_summary, structure.LEG_SUMMARY_SQL),
+    "leg_dependency": (structure.leg_dependency, structure.LEG_DEPENDENCY_SQL),
     "upline_chain": (structure.upline_chain, structure.UPLINE_CHAIN_SQL),
     "sponsor_cycles": (structure.sponsor_cycles, structure.SPONSOR_CYCLES_SQL),
     "orphan_members": (structure.orphan_members, structure.ORPHAN_MEMBERS_SQL),
