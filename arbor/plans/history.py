@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbor.operators.labels import assign_toplines
-from arbor.operators.periods import checked_calendar, previous_campaign
+from arbor.operators.periods import checked_calendar, previous_campaign, with_campaign_id
 from arbor.plans.branches import first_campaigns
 from arbor.plans.common import CURRENT_ROSTER_SQL, TOPLINES_SQL, calendar, roster
 from arbor.sources.tables import read_rep_roster
@@ -268,3 +268,80 @@ SELECT t.id, t.f AS first_campaign, t.l AS last_campaign, CAST(t.n AS BIGINT) AS
             AS BIGINT) AS missed
 FROM t
 """
+
+
+def sponsor_reassignment_chains(spark: SparkSession, data_dir: str,
+                                house_max_id: int = 500) -> DataFrame:
+    """Spells a member spent under house accounts between two member sponsors.
+
+    A member's roster rows, in calendar order, form runs with a house sponsor
+    (null or up to ``house_max_id``) or a member sponsor.  Every house run with
+    a member run before and after it is one row: the sponsor it left, the
+    first house sponsor, the first campaign under the house, the campaign of
+    its placement under a member again, the new sponsor, how many calendar
+    periods passed and how many roster rows the spell has.  Windows are per
+    member, so none outgrows the calendar.
+    """
+    rows = with_campaign_id(roster(spark, data_dir).select("campaign", "id", "sponsor_id"),
+                            calendar(spark, data_dir), "campaign", "ordinal")
+    rows = rows.where(F.col("ordinal").isNotNull()).withColumn(
+        "house", F.col("sponsor_id").isNull() | (F.col("sponsor_id") <= house_max_id))
+    by_member = Window.partitionBy("id").orderBy("ordinal")
+    rows = rows.withColumn("_prev_house", F.lag("house").over(by_member))
+    starts = (F.col("_prev_house").isNull() | (F.col("_prev_house") != F.col("house"))).cast("int")
+    rows = rows.withColumn("_run", F.sum(starts).over(
+        by_member.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = rows.groupBy("id", "_run").agg(
+        F.first("house").alias("house"),
+        F.min("ordinal").alias("first_ordinal"),
+        F.min("campaign").alias("first_campaign"),
+        F.count(F.lit(1)).alias("rows_in_run"),
+        F.min_by("sponsor_id", "ordinal").alias("first_sponsor"),
+        F.max_by("sponsor_id", "ordinal").alias("last_sponsor"))
+    by_run = Window.partitionBy("id").orderBy("_run")
+    runs = (runs.withColumn("_prev_sponsor", F.lag("last_sponsor").over(by_run))
+                .withColumn("_prev_run", F.lag("_run").over(by_run))
+                .withColumn("_next_run", F.lead("_run").over(by_run))
+                .withColumn("_next_sponsor", F.lead("first_sponsor").over(by_run))
+                .withColumn("_next_campaign", F.lead("first_campaign").over(by_run))
+                .withColumn("_next_ordinal", F.lead("first_ordinal").over(by_run)))
+    spells = runs.where(F.col("house") & F.col("_prev_run").isNotNull()
+                        & F.col("_next_run").isNotNull())
+    return spells.select(
+        "id", F.col("_prev_sponsor").alias("left_sponsor_id"),
+        F.col("first_sponsor").alias("house_sponsor_id"),
+        F.col("first_campaign").alias("first_house_campaign"),
+        F.col("_next_campaign").alias("placed_campaign"),
+        F.col("_next_sponsor").alias("new_sponsor_id"),
+        (F.col("_next_ordinal") - F.col("first_ordinal")).cast("bigint").alias("periods_under_house"),
+        F.col("rows_in_run").cast("bigint").alias("rows_under_house"))
+
+
+SPONSOR_REASSIGNMENT_CHAINS_SQL = f"""
+WITH cur AS ({CURRENT_ROSTER_SQL}),
+r AS (
+  SELECT c.campaign, c.id, c.sponsor_id, k.campaign_id AS ordinal,
+         (c.sponsor_id IS NULL OR c.sponsor_id <= 500) AS house
+  FROM cur c JOIN campaign_calendar k ON k.campaign = c.campaign),
+p AS (SELECT *, lag(house) OVER (PARTITION BY id ORDER BY ordinal) AS prev_house FROM r),
+s AS (
+  SELECT *, sum(CASE WHEN prev_house IS NULL OR prev_house <> house THEN 1 ELSE 0 END)
+              OVER (PARTITION BY id ORDER BY ordinal ROWS UNBOUNDED PRECEDING) AS run
+  FROM p),
+runs AS (
+  SELECT id, run, bool_and(house) AS house, min(ordinal) AS first_ordinal,
+         min(campaign) AS first_campaign, count(*) AS n,
+         arg_min_null(sponsor_id, ordinal) AS first_sponsor,
+         arg_max_null(sponsor_id, ordinal) AS last_sponsor
+  FROM s GROUP BY id, run),
+nb AS (
+  SELECT *, lag(last_sponsor) OVER v AS prev_sponsor, lag(run) OVER v AS prev_run,
+         lead(run) OVER v AS next_run, lead(first_sponsor) OVER v AS next_sponsor,
+         lead(first_campaign) OVER v AS next_campaign, lead(first_ordinal) OVER v AS next_ordinal
+  FROM runs WINDOW v AS (PARTITION BY id ORDER BY run))
+SELECT id, prev_sponsor AS left_sponsor_id, first_sponsor AS house_sponsor_id,
+       first_campaign AS first_house_campaign, next_campaign AS placed_campaign,
+       next_sponsor AS new_sponsor_id, CAST(next_ordinal - first_ordinal AS BIGINT)
+         AS periods_under_house, CAST(n AS BIGINT) AS rows_under_house
+FROM nb WHERE house AND prev_run IS NOT NULL AND next_run IS NOT NULL
+"""

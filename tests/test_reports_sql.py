@@ -64,6 +64,8 @@ CASES = {
     "membership_changes": (history.membership_changes, history.MEMBERSHIP_CHANGES_SQL),
     "retention_cohorts": (history.retention_cohorts, history.RETENTION_COHORTS_SQL),
     "member_tenure": (history.member_tenure, history.MEMBER_TENURE_SQL),
+    "sponsor_reassignment_chains": (history.sponsor_reassignment_chains,
+                                    history.SPONSOR_REASSIGNMENT_CHAINS_SQL),
     "roster_versions": (quality.roster_versions, quality.ROSTER_VERSIONS_SQL),
     "account_key_changes": (quality.account_key_changes, quality.ACCOUNT_KEY_CHANGES_SQL),
     "official_vs_roster": (quality.official_vs_roster, quality.OFFICIAL_VS_ROSTER_SQL),
