@@ -54,6 +54,51 @@ WHERE t.topline_id IS DISTINCT FROM p.topline_id
 """
 
 
+def branch_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members moving between branches from one period to the next.
+
+    One row per campaign, previous topline and new topline (null is its own
+    value) for members present in both periods whose topline changed:
+    members moved, the previous branch's size among members present in both
+    periods, and the moved share of it, rounded to four places.  Large
+    shares show a branch splitting off under a new topline.
+    """
+    labels = assign_toplines(roster(spark, data_dir)).select("campaign", "id", "topline_id")
+    both = with_previous(labels, calendar(spark, data_dir), ["topline_id"])
+    sizes = both.groupBy("campaign", "previous_topline_id").agg(
+        F.count(F.lit(1)).alias("previous_branch_members"))
+    moved = (both.where(~F.col("topline_id").eqNullSafe(F.col("previous_topline_id")))
+                 .groupBy("campaign", "previous_topline_id", "topline_id")
+                 .agg(F.count(F.lit(1)).alias("members")))
+    joined = moved.join(sizes, [moved["campaign"] == sizes["campaign"],
+                                moved["previous_topline_id"].eqNullSafe(
+                                    sizes["previous_topline_id"])], "inner")
+    return joined.select(
+        moved["campaign"], moved["previous_topline_id"], moved["topline_id"],
+        moved["members"], sizes["previous_branch_members"],
+        F.round(moved["members"] / sizes["previous_branch_members"], 4)
+         .cast("decimal(10,4)").alias("moved_share"))
+
+
+BRANCH_TRANSITIONS_SQL = f"""
+WITH t AS ({TOPLINES_SQL}), {_PREV_SQL},
+both_periods AS (
+  SELECT t.campaign, p.topline_id AS previous_topline_id, t.topline_id
+  FROM t JOIN prevcal pc ON pc.campaign = t.campaign
+  JOIN t p ON p.campaign = pc.previous_campaign AND p.id = t.id),
+sizes AS (
+  SELECT campaign, previous_topline_id, count(*) AS n FROM both_periods GROUP BY 1, 2),
+moved AS (
+  SELECT campaign, previous_topline_id, topline_id, count(*) AS members FROM both_periods
+  WHERE topline_id IS DISTINCT FROM previous_topline_id GROUP BY 1, 2, 3)
+SELECT m.campaign, m.previous_topline_id, m.topline_id, CAST(m.members AS BIGINT) AS members,
+       CAST(s.n AS BIGINT) AS previous_branch_members,
+       CAST(round(m.members / s.n, 4) AS DECIMAL(10, 4)) AS moved_share
+FROM moved m JOIN sizes s ON s.campaign = m.campaign
+  AND s.previous_topline_id IS NOT DISTINCT FROM m.previous_topline_id
+"""
+
+
 def sponsor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members whose sponsor changed since the previous reporting period."""
     members = roster(spark, data_dir).select("campaign", "id", "sponsor_id")
