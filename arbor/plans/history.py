@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbor.operators.labels import assign_toplines
+from arbor.operators.upline import upline
 from arbor.operators.periods import checked_calendar, previous_campaign, with_campaign_id
 from arbor.plans.branches import first_campaigns
 from arbor.plans.common import CURRENT_ROSTER_SQL, TOPLINES_SQL, calendar, roster
@@ -99,6 +100,69 @@ FROM moved m JOIN sizes s ON s.campaign = m.campaign
 """
 
 
+def branch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every branch came from, traced back through earlier branches.
+
+    A branch's first campaign is the first campaign in which its topline
+    leads at least one member.  Its origin is the previous-period branch that
+    most of its members present in both periods belonged to (ties to the
+    smaller topline; null when none of them was there).  Origins always
+    started earlier, so following them ends; the chain is computed with the
+    same pointer-doubling walk as sponsor chains.
+    """
+    labels = assign_toplines(roster(spark, data_dir)).select("campaign", "id", "topline_id")
+    led = labels.where(F.col("topline_id").isNotNull())
+    first = led.groupBy("topline_id").agg(F.min("campaign").alias("first_campaign"))
+    both = with_previous(led, calendar(spark, data_dir), ["topline_id"])
+    entering = both.join(first, (both["topline_id"] == first["topline_id"])
+                         & (both["campaign"] == first["first_campaign"]), "left_semi")
+    counts = (entering.where(F.col("previous_topline_id").isNotNull())
+              .groupBy("topline_id", "previous_topline_id").agg(F.count(F.lit(1)).alias("_n")))
+    order = F.struct(F.col("_n"), (-F.col("previous_topline_id")).alias("_neg"))
+    origins = counts.groupBy("topline_id").agg(
+        F.max_by("previous_topline_id", order).alias("origin_topline_id"))
+    branches = first.join(origins, "topline_id", "left")
+    walk = upline(branches.select(F.lit(0).alias("_all"), F.col("topline_id").alias("id"),
+                                  F.col("origin_topline_id").alias("sponsor_id")),
+                  group_cols=("_all",), hot_max_id=None)
+    return (branches.join(walk.select(F.col("id").alias("topline_id"), "up"), "topline_id", "inner")
+                    .select("topline_id", "first_campaign", "origin_topline_id",
+                            F.col("up").alias("lineage"),
+                            F.size("up").cast("int").alias("lineage_depth")))
+
+
+BRANCH_LINEAGE_SQL = f"""
+WITH RECURSIVE t AS ({TOPLINES_SQL}), {_PREV_SQL},
+led AS (SELECT campaign, id, topline_id FROM t WHERE topline_id IS NOT NULL),
+first AS (SELECT topline_id, min(campaign) AS first_campaign FROM led GROUP BY 1),
+entering AS (
+  SELECT l.topline_id, p.topline_id AS previous_topline_id
+  FROM led l JOIN first f ON f.topline_id = l.topline_id AND f.first_campaign = l.campaign
+  JOIN prevcal pc ON pc.campaign = l.campaign
+  JOIN led p ON p.campaign = pc.previous_campaign AND p.id = l.id),
+counts AS (SELECT topline_id, previous_topline_id, count(*) AS n FROM entering GROUP BY 1, 2),
+origins AS (
+  SELECT topline_id, previous_topline_id AS origin_topline_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY topline_id
+                                 ORDER BY n DESC, previous_topline_id) AS r FROM counts)
+  WHERE r = 1),
+b AS (SELECT f.topline_id, f.first_campaign, o.origin_topline_id
+      FROM first f LEFT JOIN origins o ON o.topline_id = f.topline_id),
+chain(topline_id, anc, dist) AS (
+  SELECT b.topline_id, b.origin_topline_id, 1 FROM b
+  WHERE b.origin_topline_id IN (SELECT topline_id FROM b)
+  UNION ALL
+  SELECT c.topline_id, b.origin_topline_id, c.dist + 1 FROM chain c JOIN b ON b.topline_id = c.anc
+  WHERE b.origin_topline_id IN (SELECT topline_id FROM b))
+SELECT b.topline_id, b.first_campaign, b.origin_topline_id,
+       coalesce((SELECT list(anc ORDER BY dist) FROM chain c WHERE c.topline_id = b.topline_id),
+                CAST([] AS BIGINT[])) AS lineage,
+       CAST((SELECT count(*) FROM chain c WHERE c.topline_id = b.topline_id) AS INTEGER)
+         AS lineage_depth
+FROM b
+"""
+
+
 def sponsor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members whose sponsor changed since the previous reporting period."""
     members = roster(spark, data_dir).select("campaign", "id", "sponsor_id")

@@ -60,6 +60,7 @@ CASES = {
     "topline_moves": (history.topline_moves, history.TOPLINE_MOVES_SQL),
     "sponsor_changes": (history.sponsor_changes, history.SPONSOR_CHANGES_SQL),
     "branch_transitions": (history.branch_transitions, history.BRANCH_TRANSITIONS_SQL),
+    "branch_lineage": (history.branch_lineage, history.BRANCH_LINEAGE_SQL),
     "house_reassignments": (history.house_reassignments, history.HOUSE_REASSIGNMENTS_SQL),
     "status_transitions": (history.status_transitions, history.STATUS_TRANSITIONS_SQL),
     "membership_changes": (history.membership_changes, history.MEMBERSHIP_CHANGES_SQL),
