@@ -56,7 +56,10 @@ def rank_descending(df: DataFrame, group_cols: list[str], value_col: str,
 
     Equal values share a rank (SQL ``rank()``), nulls rank last.
     """
-    numbered = consecutive_positions(df, group_cols, [F.col(value_col).desc_nulls_last()],
+    # Ties take any order, so a hash of the whole row breaks them: rows with
+    # equal values then spread over several range partitions instead of one.
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    numbered = consecutive_positions(df, group_cols, [F.col(value_col).desc_nulls_last(), tiebreak],
                                      "_pos")
     keys = [*group_cols, value_col]
     firsts = (numbered.groupBy(*keys).agg(F.min("_pos").alias(out))
