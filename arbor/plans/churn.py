@@ -73,6 +73,7 @@ def _pipeline() -> Pipeline:
 def fit_churn_model(examples: DataFrame, holdout: int = HOLDOUT_CAMPAIGNS):
     """Fit on older campaigns; return (model, held-out area under ROC)."""
     labelled = examples.where(F.col("label").isNotNull())
+    # Only the codes of the newest ``holdout`` campaigns come back to the driver.
     campaigns = [r[0] for r in labelled.select("campaign").distinct()
                  .orderBy(F.col("campaign").desc()).limit(holdout).collect()]
     train = labelled.where(~F.col("campaign").isin(campaigns))

@@ -263,6 +263,7 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("campaign", T.LongType())])
 
 def finished_campaigns(spark: SparkSession, folder: str) -> set[int]:
     done = _read_or_none(spark, f"{folder}/_progress")
+    # At most one code per reporting period comes back to the driver.
     return set() if done is None else {r[0] for r in done.distinct().collect()}
 
 
@@ -275,6 +276,7 @@ def resumable_refresh(spark: SparkSession, roster_rows: DataFrame, folder: str,
     the two only means the batch is written again, with the same rows.
     Returns True when every campaign is done.
     """
+    # The driver plans the batches from the campaign codes alone (one per period).
     campaigns = sorted(r[0] for r in roster_rows.select("campaign").distinct().collect())
     done = finished_campaigns(spark, folder)
     todo = [c for c in campaigns if c not in done]
