@@ -121,3 +121,26 @@ def test_report_matches_reference_sql(spark, duck, small_dir, name):
     want = duck.execute(sql).df()
     assert list(got.columns) == list(want.columns)
     assert rows_of(got) == rows_of(want)
+
+
+DIRTY_SENSITIVE = ["toplines", "generations", "roster_versions", "volume_restatements",
+                   "account_key_changes", "orphan_members", "unmatched_volume", "roster_ingest"]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ["rep_roster", "official_roster", "account_volume", "campaign_calendar"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_root}/odd/{t}.parquet'")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", DIRTY_SENSITIVE)
+def test_report_matches_reference_sql_on_dirty_tables(spark, odd_duck, data_root, name):
+    fn, sql = CASES[name]
+    got = fn(spark, f"{data_root}/odd").toPandas()
+    want = odd_duck.execute(sql).df()
+    assert rows_of(got) == rows_of(want)
