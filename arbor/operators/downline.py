@@ -38,7 +38,8 @@ def _starts_frame(members: DataFrame, start_ids) -> DataFrame:
 
 def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | None = None,
              max_level: int | None = None, carry: tuple[str, ...] = (),
-             name_col: str = "account_name") -> DataFrame:
+             name_col: str = "account_name", prior_cols: tuple[str, ...] = (),
+             root_cols: tuple[str, ...] = ()) -> DataFrame:
     """Expand the downline of ``start_ids`` in every campaign of ``campaign_range``.
 
     ``members`` holds one row per (campaign, id).  ``start_ids`` is a list of
@@ -46,11 +47,14 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
     columns to keep on every row.  Returns campaign, start_id, id,
     sponsor_id, ``name_col``, level, sponsor_name, root_name,
     root_sponsor_id (the start row's sponsor), path (array of ids from the
-    start to the row) and the carried columns.
+    start to the row) and the carried columns.  For each column of
+    ``prior_cols`` a ``prior_<col>`` column holds the parent row's value (null
+    on start rows), and for each of ``root_cols`` a ``root_<col>`` column holds
+    the start row's value.
     """
     if max_level is not None and max_level < 1:
         raise ValueError("max_level must be at least 1")
-    cols = ["campaign", "id", "sponsor_id", name_col, *carry]
+    cols = ["campaign", "id", "sponsor_id", name_col, *carry, *prior_cols, *root_cols]
     m = members.select(*dict.fromkeys(cols))
     if campaign_range is not None:
         lo, hi = campaign_range
@@ -59,9 +63,13 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
     starts = _starts_frame(members, start_ids)
     # The start list is small in practice but comes from the caller, so the
     # join strategy is left to Spark's size-checked planning.
+    extra = list(dict.fromkeys([*carry, *prior_cols, *root_cols]))
     frontier = (m.join(starts, m["id"] == starts["_start"], "left_semi")
                  .select("campaign", F.col("id").alias("start_id"), "id", "sponsor_id",
-                         name_col, *carry,
+                         name_col, *[c for c in extra if c != name_col],
+                         *[F.lit(None).cast(m.schema[c].dataType).alias(f"prior_{c}")
+                           for c in prior_cols],
+                         *[F.col(c).alias(f"root_{c}") for c in root_cols],
                          F.lit(1).alias("level"),
                          F.lit(None).cast("string").alias("sponsor_name"),
                          F.col(name_col).alias("root_name"),
@@ -76,7 +84,9 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
         parent = frontier.select(
             F.col("campaign").alias("_p_campaign"), F.col("id").alias("_p_id"),
             F.col("start_id"), F.col(name_col).alias("_p_name"),
-            F.col("root_name"), F.col("root_sponsor_id"), F.col("path").alias("_p_path"))
+            F.col("root_name"), F.col("root_sponsor_id"), F.col("path").alias("_p_path"),
+            *[F.col(c).alias(f"_p_{c}") for c in prior_cols],
+            *[F.col(f"root_{c}") for c in root_cols])
         child = m.join(parent, (m["campaign"] == parent["_p_campaign"])
                        & (m["sponsor_id"] == parent["_p_id"]), "inner")
         on_path: Column = F.array_contains(F.col("_p_path"), F.col("id"))
@@ -85,7 +95,10 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
         child = fail_when(child, on_path, message)
         level += 1
         frontier = cut_lineage(child.select(
-            "campaign", "start_id", "id", "sponsor_id", name_col, *carry,
+            "campaign", "start_id", "id", "sponsor_id", name_col,
+            *[c for c in extra if c != name_col],
+            *[F.col(f"_p_{c}").alias(f"prior_{c}") for c in prior_cols],
+            *[F.col(f"root_{c}") for c in root_cols],
             F.lit(level).alias("level"), F.col("_p_name").alias("sponsor_name"),
             "root_name", "root_sponsor_id",
             F.concat(F.col("_p_path"), F.array(F.col("id"))).alias("path")))

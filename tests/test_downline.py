@@ -82,3 +82,11 @@ def test_sibling_order_is_depth_first(spark):
     # start rows: sponsor 7 (1020) before sponsor 1001 (1003) before no sponsor (1001)
     assert got == [(1020, 1020), (1020, 1021), (1003, 1003), (1003, 1002),
                    (1001, 1001), (1001, 1003), (1001, 1002), (1001, 1010), (1001, 1004)]
+
+
+def test_prior_and_root_columns(spark):
+    rows = downline(members(spark), [1002], None, 3, prior_cols=("account_key",),
+                    root_cols=("account_key", "status")).collect()
+    got = sorted((r.id, r.prior_account_key, r.root_account_key, r.root_status) for r in rows)
+    assert got == [(1002, None, 6002, "ACTIVE"), (1004, 6002, 6002, "ACTIVE"),
+                   (1005, 6004, 6002, "ACTIVE")]
