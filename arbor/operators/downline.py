@@ -39,7 +39,7 @@ def _starts_frame(members: DataFrame, start_ids) -> DataFrame:
 def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | None = None,
              max_level: int | None = None, carry: tuple[str, ...] = (),
              name_col: str = "account_name", prior_cols: tuple[str, ...] = (),
-             root_cols: tuple[str, ...] = ()) -> DataFrame:
+             root_cols: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
     """Expand the downline of ``start_ids`` in every campaign of ``campaign_range``.
 
     ``members`` holds one row per (campaign, id).  ``start_ids`` is a list of
@@ -50,7 +50,8 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
     start to the row) and the carried columns.  For each column of
     ``prior_cols`` a ``prior_<col>`` column holds the parent row's value (null
     on start rows), and for each of ``root_cols`` a ``root_<col>`` column holds
-    the start row's value.
+    the start row's value.  ``where`` filters rows after the walk, so a
+    removed member's descendants stay, with their full lineage.
     """
     if max_level is not None and max_level < 1:
         raise ValueError("max_level must be at least 1")
@@ -106,7 +107,8 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
     result = levels[0]
     for part in levels[1:]:
         result = result.unionByName(part)
-    return result.withColumn("level", F.col("level").cast("int"))
+    result = result.withColumn("level", F.col("level").cast("int"))
+    return result if where is None else result.where(where)
 
 
 def lineage_text(path: Column) -> Column:

@@ -224,10 +224,10 @@ def downline_by_status(spark: SparkSession, data_dir: str, statuses=REPORT_STATU
     descendants of a removed member stay with their full lineage."""
     members = roster(spark, data_dir)
     starts = busiest_sponsors(members) if start_ids is None else start_ids
-    rows = expand_downline(members, starts, campaign_range, max_level, carry=("status",))
-    return (rows.where(F.col("status").isin(list(statuses)))
-                .select("campaign", "start_id", "id", "status", "level", "sponsor_name",
-                        "root_name", lineage_text(F.col("path")).alias("lineage")))
+    rows = expand_downline(members, starts, campaign_range, max_level, carry=("status",),
+                           where=F.col("status").isin(list(statuses)))
+    return rows.select("campaign", "start_id", "id", "status", "level", "sponsor_name",
+                       "root_name", lineage_text(F.col("path")).alias("lineage"))
 
 
 DOWNLINE_BY_STATUS_SQL = _walk_sql(DOWNLINE_MAX_LEVEL, f"""
