@@ -205,7 +205,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     ``exact`` says that decoding ``ids`` gives the text again.
     """
     change = "array<struct<at: int, length: int, ids: array<int>>>"
-    schema = T.StructType([docs.schema[id_col], *T._parse_datatype_string(
+    schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL(
         f"ids array<int>, score double, alternatives array<struct<loss: double, changes: {change}>>, exact boolean").fields])
     arrow_change = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))]))
     arrow_alternatives = pa.list_(pa.struct([("loss", pa.float64()), ("changes", arrow_change)]))

@@ -101,7 +101,7 @@ _FOUND = ("spans array<struct<start: int, kind: int, end: int>>, "
 
 def find_identifiers(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per document: direct identifiers, and each one's value with the terms near it."""
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *T._parse_datatype_string(_FOUND).fields])
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *T.StructType.fromDDL(_FOUND).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])

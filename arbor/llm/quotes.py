@@ -45,7 +45,7 @@ def split_quotes(text: str | None) -> tuple[str | None, list[tuple[int, str]]]:
 
 
 def parse_messages(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    schema = T.StructType([T.StructField("id", messages.schema[id_col].dataType), *T._parse_datatype_string(_LINES).fields])
+    schema = T.StructType([T.StructField("id", messages.schema[id_col].dataType), *T.StructType.fromDDL(_LINES).fields])
     lines = pa.list_(pa.struct([("level", pa.int32()), ("line", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
