@@ -8,7 +8,7 @@ the ordinal and looking the code up again.  A missing target is a miss
 
 The calendar is a fixed dimension of a few hundred rows that does not grow
 with the data, so every lookup broadcasts it.  Lookups first check that
-codes and ordinals are unique, failing rather than duplicating rows.
+the key they look up is unique, failing rather than duplicating rows.
 """
 
 from __future__ import annotations
@@ -19,23 +19,20 @@ from pyspark.sql import functions as F
 from arbor.operators.labels import fail_when
 
 
-def checked_calendar(calendar: DataFrame) -> DataFrame:
-    """campaign and campaign_id of the calendar; the job fails if either repeats."""
+def checked_calendar(calendar: DataFrame, keys: tuple[str, ...] = ("campaign", "campaign_id")) -> DataFrame:
+    """campaign and campaign_id of the calendar; the job fails if one of ``keys`` repeats."""
     cal = calendar.select("campaign", "campaign_id")
-    by_code = Window.partitionBy("campaign")
-    by_ordinal = Window.partitionBy("campaign_id")
-    counted = (cal.withColumn("_codes", F.count(F.lit(1)).over(by_code))
-                  .withColumn("_ordinals", F.count(F.lit(1)).over(by_ordinal)))
-    message = F.concat(F.lit("campaign calendar repeats code or ordinal at campaign "),
-                       F.col("campaign").cast("string"))
-    checked = fail_when(counted, (F.col("_codes") > 1) | (F.col("_ordinals") > 1), message)
-    return checked.select("campaign", "campaign_id")
+    for key in keys:
+        counted = cal.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        message = F.concat(F.lit(f"campaign calendar repeats {key} "), F.col(key).cast("string"))
+        cal = fail_when(counted, (F.col("_rows") > 1) & F.col(key).isNotNull(), message).drop("_rows")
+    return cal.select("campaign", "campaign_id")
 
 
 def with_campaign_id(df: DataFrame, calendar: DataFrame, col: str, out: str = "campaign_id",
                      on_missing: str = "null") -> DataFrame:
     """Add ``out`` = the calendar ordinal of the code in ``col`` (null when unknown)."""
-    cal = F.broadcast(checked_calendar(calendar).select(
+    cal = F.broadcast(checked_calendar(calendar, ("campaign",)).select(
         F.col("campaign").alias("_code"), F.col("campaign_id").alias(out)))
     joined = df.join(cal, df[col] == cal["_code"], "left").drop("_code")
     return _on_missing(joined, F.col(col), F.col(out), on_missing)
@@ -48,7 +45,7 @@ def with_campaign(df: DataFrame, calendar: DataFrame, id_col: str, offset: int |
     ``offset`` is a number or the name of a column holding one.
     """
     step = F.col(offset) if isinstance(offset, str) else F.lit(offset)
-    cal = F.broadcast(checked_calendar(calendar).select(
+    cal = F.broadcast(checked_calendar(calendar, ("campaign_id",)).select(
         F.col("campaign_id").alias("_ordinal"), F.col("campaign").alias(out)))
     joined = df.join(cal, (df[id_col] + step) == cal["_ordinal"], "left").drop("_ordinal")
     return _on_missing(joined, F.col(id_col), F.col(out), on_missing)

@@ -38,8 +38,9 @@ from pyspark.sql import types as T
 
 from arbor.session import cut_lineage
 
-# Broadcast the bounded house-account lookup only below this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+# House accounts sponsor a large share of all rows; their rows are spread over
+# this many copies, at every size of the roster.
+HOUSE_COPIES = 16
 
 
 def _extend(joined: DataFrame, keep_cols: list[str]) -> DataFrame:
@@ -94,7 +95,6 @@ def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
         F.col(parent_col).isNull().alias("done"),
     )
     state = cut_lineage(state)
-    hot_broadcast = None
     for _ in range(max_rounds):
         pending = state.where(~F.col("done"))
         if pending.isEmpty():
@@ -113,20 +113,19 @@ def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
         if hot_max_id is None:
             joined = pending.join(target, cond(pending, target), "left")
         else:
-            hot_side = target.where(F.col("_t_id") <= hot_max_id)
-            if hot_broadcast is None:
-                hot_broadcast = hot_side.count() <= BROADCAST_ROW_LIMIT
-            if hot_broadcast:
-                hot_side = F.broadcast(hot_side)
+            copies = F.explode(F.sequence(F.lit(0), F.lit(HOUSE_COPIES - 1)))
+            hot_side = target.where(F.col("_t_id") <= hot_max_id).withColumn("_t_copy", copies)
             cold_side = target.where(F.col("_t_id") > hot_max_id)
-            hot = pending.where(F.col("tail") <= hot_max_id)
+            hot = (pending.where(F.col("tail") <= hot_max_id)
+                          .withColumn("_copy", F.pmod(F.xxhash64("id"), F.lit(HOUSE_COPIES)).cast("int")))
             cold = pending.where(F.col("tail") > hot_max_id)
-            joined = (hot.join(hot_side, cond(hot, hot_side), "left")
+            same_copy = hot["_copy"] == hot_side["_t_copy"]
+            joined = (hot.join(hot_side, cond(hot, hot_side) & same_copy, "left").drop("_copy", "_t_copy")
                       .unionByName(cold.join(cold_side, cond(cold, cold_side), "left")))
         advanced = _extend(joined, [*g, "id", "sponsor_id"])
         state = cut_lineage(finished.unionByName(advanced))
         # Each round appends partitions; merge them back without a shuffle.
-        parts = max(state.sparkSession.sparkContext.defaultParallelism, 1)
+        parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if state.rdd.getNumPartitions() > 2 * parts:
             state = state.coalesce(parts)
     else:

@@ -27,7 +27,6 @@ from arbor.sources.tables import read_account_volume, read_official_roster
 # Report parameters used when none are given.
 REPORT_CAMPAIGNS = (201819, 201907)
 REPORT_START_COUNT = 3
-DOWNLINE_MAX_LEVEL = 6
 REPORT_MAX_LEVEL = 4
 REPORT_STATUSES = ("ACTIVE", "NEW")
 COUNT_CAMPAIGN = 201905
@@ -181,12 +180,13 @@ LIMIT {REPORT_START_COUNT}
 """
 
 
-def _walk_sql(max_level: int, extra: str = "") -> str:
-    lo, hi = REPORT_CAMPAIGNS
+def _walk_sql(max_level: int | None, extra: str = "", campaigns: tuple[int, int] | None = REPORT_CAMPAIGNS) -> str:
+    chosen = "" if campaigns is None else "WHERE campaign BETWEEN {} AND {}".format(*campaigns)
+    depth = "" if max_level is None else f"AND w.level < {max_level}"
     return f"""
 WITH RECURSIVE cur AS ({CURRENT_ROSTER_SQL}),
 starts AS ({BUSIEST_SPONSORS_SQL}),
-m AS (SELECT * FROM cur WHERE campaign BETWEEN {lo} AND {hi}),
+m AS (SELECT * FROM cur {chosen}),
 walk(campaign, start_id, id, sponsor_id, account_name, account_key, qv, status,
      level, sponsor_name, root_name, path) AS (
   SELECT campaign, id, id, sponsor_id, account_name, account_key, qv, status, 1,
@@ -196,13 +196,13 @@ walk(campaign, start_id, id, sponsor_id, account_name, account_key, qv, status,
   SELECT m.campaign, w.start_id, m.id, m.sponsor_id, m.account_name, m.account_key, m.qv,
          m.status, w.level + 1, w.account_name, w.root_name, list_append(w.path, m.id)
   FROM m JOIN walk w ON m.campaign = w.campaign AND m.sponsor_id = w.id
-  WHERE w.level < {max_level})
+  WHERE NOT list_contains(w.path, m.id) {depth})
 {extra}"""
 
 
 def downline(spark: SparkSession, data_dir: str, start_ids=None,
              campaign_range: tuple[int, int] = REPORT_CAMPAIGNS,
-             max_level: int | None = DOWNLINE_MAX_LEVEL) -> DataFrame:
+             max_level: int | None = None) -> DataFrame:
     """Downline of chosen members in every campaign of a range, with lineage."""
     members = roster(spark, data_dir)
     starts = busiest_sponsors(members) if start_ids is None else start_ids
@@ -211,7 +211,7 @@ def downline(spark: SparkSession, data_dir: str, start_ids=None,
                        "sponsor_name", "root_name", lineage_text(F.col("path")).alias("lineage"))
 
 
-DOWNLINE_SQL = _walk_sql(DOWNLINE_MAX_LEVEL, """
+DOWNLINE_SQL = _walk_sql(None, """
 SELECT campaign, start_id, id, sponsor_id, account_name, CAST(level AS INTEGER) AS level,
        sponsor_name, root_name, '/' || array_to_string(path, '/') AS lineage
 FROM walk""")
@@ -219,7 +219,7 @@ FROM walk""")
 
 def downline_by_status(spark: SparkSession, data_dir: str, statuses=REPORT_STATUSES,
                        start_ids=None, campaign_range: tuple[int, int] = REPORT_CAMPAIGNS,
-                       max_level: int | None = DOWNLINE_MAX_LEVEL) -> DataFrame:
+                       max_level: int | None = None) -> DataFrame:
     """Downline rows of chosen statuses; the filter runs after the walk, so the
     descendants of a removed member stay with their full lineage."""
     members = roster(spark, data_dir)
@@ -230,7 +230,7 @@ def downline_by_status(spark: SparkSession, data_dir: str, statuses=REPORT_STATU
                        "root_name", lineage_text(F.col("path")).alias("lineage"))
 
 
-DOWNLINE_BY_STATUS_SQL = _walk_sql(DOWNLINE_MAX_LEVEL, f"""
+DOWNLINE_BY_STATUS_SQL = _walk_sql(None, f"""
 SELECT campaign, start_id, id, status, CAST(level AS INTEGER) AS level, sponsor_name, root_name,
        '/' || array_to_string(path, '/') AS lineage
 FROM walk WHERE status IN ({", ".join(f"'{s}'" for s in REPORT_STATUSES)})""")
@@ -238,7 +238,7 @@ FROM walk WHERE status IN ({", ".join(f"'{s}'" for s in REPORT_STATUSES)})""")
 
 def downline_sibling_order(spark: SparkSession, data_dir: str, start_ids=None,
                            campaign_range: tuple[int, int] = REPORT_CAMPAIGNS,
-                           max_level: int | None = DOWNLINE_MAX_LEVEL) -> DataFrame:
+                           max_level: int | None = None) -> DataFrame:
     """Downline rows numbered per campaign in depth-first order, siblings sorted."""
     members = roster(spark, data_dir)
     starts = busiest_sponsors(members) if start_ids is None else start_ids
@@ -249,7 +249,7 @@ def downline_sibling_order(spark: SparkSession, data_dir: str, start_ids=None,
             .select("campaign", "start_id", "id", "level", "position"))
 
 
-DOWNLINE_SIBLING_ORDER_SQL = _walk_sql(DOWNLINE_MAX_LEVEL, """,
+DOWNLINE_SIBLING_ORDER_SQL = _walk_sql(None, """,
 roots AS (SELECT campaign, id AS start_id, sponsor_id AS start_sponsor FROM m)
 SELECT w.campaign, w.start_id, w.id, CAST(w.level AS INTEGER) AS level,
        CAST(row_number() OVER (PARTITION BY w.campaign
@@ -303,8 +303,8 @@ ORDER BY campaign, topline_calculated, niveau, id""")
 
 
 def downline_level_volume(spark: SparkSession, data_dir: str, start_ids=None,
-                          campaign_range: tuple[int, int] = REPORT_CAMPAIGNS,
-                          max_level: int = REPORT_MAX_LEVEL) -> DataFrame:
+                          campaign_range: tuple[int, int] | None = None,
+                          max_level: int | None = None) -> DataFrame:
     """Volume profile of chosen members' downlines by level.
 
     Per campaign, start member and level: members reached, how many of them
@@ -313,9 +313,8 @@ def downline_level_volume(spark: SparkSession, data_dir: str, start_ids=None,
     """
     members = roster(spark, data_dir)
     starts = busiest_sponsors(members) if start_ids is None else start_ids
-    lo, hi = campaign_range
     rows = expand_downline(members, starts, campaign_range, max_level, carry=("account_key",))
-    vol = (volume(spark, data_dir).where(F.col("yyyycc").between(lo, hi))
+    vol = (volume(spark, data_dir)
            .select(F.col("account_key").alias("_ak"), F.col("yyyycc").alias("_c"), "qv_dtc"))
     joined = rows.join(vol, (rows["account_key"] == vol["_ak"]) & (rows["campaign"] == vol["_c"]),
                        "left")
@@ -326,13 +325,13 @@ def downline_level_volume(spark: SparkSession, data_dir: str, start_ids=None,
          .alias("qv_dtc"))
 
 
-DOWNLINE_LEVEL_VOLUME_SQL = _walk_sql(REPORT_MAX_LEVEL, f""",
+DOWNLINE_LEVEL_VOLUME_SQL = _walk_sql(None, f""",
 vol AS ({CURRENT_VOLUME_SQL})
 SELECT w.campaign, w.start_id, CAST(w.level AS INTEGER) AS level, CAST(count(*) AS BIGINT) AS members,
        CAST(count(v.qv_dtc) AS BIGINT) AS members_with_volume,
        CAST(coalesce(sum(v.qv_dtc), 0) AS DECIMAL(28, 2)) AS qv_dtc
 FROM walk w LEFT JOIN vol v ON w.account_key = v.account_key AND w.campaign = v.yyyycc
-GROUP BY 1, 2, 3""")
+GROUP BY 1, 2, 3""", campaigns=None)
 
 
 # ---------------------------------------------------------------- spot check

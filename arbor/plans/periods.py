@@ -3,8 +3,6 @@ year-to-date volume, calendar validation and SQL-callable period functions."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,48 +170,40 @@ GROUP BY a.account_key, a.yyyycc
 """
 
 
-def register_sql_functions(spark: SparkSession, calendar_view: str, labels_view: str,
-                           prefix: str = "") -> dict[str, str]:
+def register_sql_functions(spark: SparkSession, calendar_view: str, labels_view: str) -> None:
     """Make the period lookups and the generation head count callable from SQL.
 
-    Creates three temporary SQL functions over the given views and returns
-    their names: ``campaign_ordinal(code)``, ``campaign_at(ordinal, diff)``
-    and ``generation_head_count(generation, campaign)``.  Each is a scalar
-    subquery, which the optimizer turns into a join when it is applied to a
-    table.
+    Creates or replaces three temporary SQL functions over the given views:
+    ``get_campaign_id(code)``, ``get_campaign(ordinal, diff)`` and
+    ``gen_count_ar(generation, campaign)``.  Each is a scalar subquery, which
+    the optimizer turns into a join when it is applied to a table.
     """
-    names = {"ordinal": f"{prefix}campaign_ordinal", "at": f"{prefix}campaign_at",
-             "count": f"{prefix}generation_head_count"}
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {names['ordinal']}(code BIGINT)
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION get_campaign_id(code BIGINT)
                   RETURNS BIGINT
                   RETURN SELECT max(campaign_id) FROM {calendar_view} WHERE campaign = code""")
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {names['at']}(ordinal BIGINT, diff BIGINT)
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION get_campaign(ordinal BIGINT, diff BIGINT)
                   RETURNS BIGINT
                   RETURN SELECT max(campaign) FROM {calendar_view}
                          WHERE campaign_id = ordinal + diff""")
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {names['count']}(gen INT, code BIGINT)
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION gen_count_ar(gen INT, code BIGINT)
                   RETURNS BIGINT
                   RETURN SELECT count(1) FROM {labels_view}
                          WHERE generation = gen AND campaign = code""")
-    return names
 
 
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the SQL-callable period and head-count functions over the calendar."""
-    suffix = uuid.uuid4().hex[:8]
-    cal_view, labels_view = f"calendar_{suffix}", f"labels_{suffix}"
+    """Register the SQL-callable period and head-count functions and evaluate them over the calendar."""
     # The views are checked for unique codes and ordinals, so max() above
     # only ever sees one value.
-    checked_calendar(calendar(spark, data_dir)).createOrReplaceTempView(cal_view)
+    checked_calendar(calendar(spark, data_dir)).createOrReplaceTempView("period_lookup")
     labels = assign_toplines(roster(spark, data_dir)).select("campaign", "id", "generation")
-    labels.createOrReplaceTempView(labels_view)
-    names = register_sql_functions(spark, cal_view, labels_view, prefix=f"f{suffix}_")
-    return spark.sql(f"""
-        SELECT campaign,
-               {names['ordinal']}(campaign) AS campaign_id,
-               {names['at']}({names['ordinal']}(campaign), 1) AS next_campaign,
-               {names['count']}(1, campaign) AS first_generation
-        FROM {cal_view}""")
+    labels.createOrReplaceTempView("generation_labels")
+    register_sql_functions(spark, "period_lookup", "generation_labels")
+    return spark.sql("""
+        SELECT campaign, get_campaign_id(campaign) AS campaign_id,
+               get_campaign(get_campaign_id(campaign), 1) AS next_campaign,
+               gen_count_ar(1, campaign) AS first_generation
+        FROM period_lookup""")
 
 
 SQL_FUNCTIONS_SQL = f"""

@@ -90,3 +90,23 @@ def test_prior_and_root_columns(spark):
     got = sorted((r.id, r.prior_account_key, r.root_account_key, r.root_status) for r in rows)
     assert got == [(1002, None, 6002, "ACTIVE"), (1004, 6002, 6002, "ACTIVE"),
                    (1005, 6004, 6002, "ACTIVE")]
+
+
+def test_reports_return_all_levels(spark, out_dir):
+    from datetime import datetime
+
+    from arbor.plans import hierarchy
+    from arbor.sources.tables import read_account_volume, read_rep_roster
+
+    first = 20_000_001
+    empty = spark.createDataFrame([], "x int")
+    roster = [(201901, first + n, first + n - 1 if n else None, datetime(2019, 1, 1), "ACTIVE") for n in range(9)]
+    rows = spark.createDataFrame(roster, "campaign bigint, id bigint, sponsor_id bigint, extracted_at timestamp, status string")
+    rows.selectExpr("*", "id + 1 AS account_key", "'name' AS account_name", "CAST(1 AS decimal(18,2)) AS qv",
+                    "'title' AS badge_title").write.parquet(f"{out_dir}/rep_roster.parquet")
+    empty.selectExpr("CAST(x AS bigint) AS account_key", "CAST(x AS bigint) AS yyyycc", "CAST(x AS decimal(18,2)) AS qv_dtc",
+                     "CAST(NULL AS timestamp) AS loaded_at").write.parquet(f"{out_dir}/account_volume.parquet")
+    assert read_rep_roster(spark, out_dir).count() == 9 and read_account_volume(spark, out_dir).count() == 0
+    for report in (hierarchy.downline, hierarchy.downline_by_status, hierarchy.downline_sibling_order, hierarchy.downline_level_volume):
+        levels = sorted(r.level for r in report(spark, out_dir, start_ids=[first]).collect())
+        assert levels == list(range(1, 10)), report.__name__

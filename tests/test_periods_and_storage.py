@@ -46,10 +46,29 @@ def test_missing_code_can_fail(spark):
 
 def test_repeated_code_fails(spark):
     bad = cal(spark, CALENDAR + [(201901, 31)])
-    with pytest.raises(Exception, match="repeats code or ordinal"):
+    with pytest.raises(Exception, match="repeats campaign 201901"):
         with_campaign_id(codes(spark, [201901]), bad, "c").collect()
 
 
+def test_shared_ordinal_fails_only_lookups_by_ordinal(spark):
+    shared = cal(spark, CALENDAR + [(209901, CALENDAR[0][1])])
+    code, ordinal = CALENDAR[0]
+    assert with_campaign_id(codes(spark, [code]), shared, "c", "n").first().n == ordinal
+    with pytest.raises(Exception, match="repeats campaign_id"):
+        shift_campaign(codes(spark, [code]), shared, "c", 0).collect()
+
+
+def test_sql_functions_have_fixed_names(spark):
+    from arbor.plans.periods import register_sql_functions
+
+    cal(spark).createOrReplaceTempView("some_calendar")
+    spark.createDataFrame([(201901, 1), (201901, 2)], "campaign bigint, generation int").createOrReplaceTempView("some_labels")
+    register_sql_functions(spark, "some_calendar", "some_labels")
+    code, ordinal = CALENDAR[0]
+    row = spark.sql(f"SELECT get_campaign_id({code}), get_campaign({ordinal}, 0), gen_count_ar(1, 201901)").first()
+    assert tuple(row) == (ordinal, code, 1)
+
+
 def test_shift_round_trip(spark):
     rows = codes(spark, [c for c, _ in CALENDAR])
     there = shift_campaign(rows, cal(spark), "c", 2, "there")
