@@ -156,12 +156,17 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
-    """Rows of buckets that hold more than one group, with the bucket's size and hub."""
+    """What is left to compare in buckets that hold more than one group.
+
+    Gives all rows of small buckets, and those of larger ones that are not in their
+    hub's group yet, with the bucket's size and hub.
+    """
     buckets = (rows.groupBy("key")
                    .agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"),
                         F.min(F.struct(F.xxhash64("id", "key").alias("order"), "id", "label")).alias("chosen"))
-                   .where("low < high"))
-    return rows.join(buckets.select("key", "size", "chosen"), "key")
+                   .where("low < high").select(F.col("key").alias("bucket"), "size", "chosen"))
+    open_rows = (F.col("size") <= SMALL_BUCKET) | (F.col("label") != F.col("chosen.label"))
+    return rows.join(buckets, (F.col("key") == F.col("bucket")) & open_rows).drop("bucket")
 
 
 def similar_pairs(classes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -183,7 +188,7 @@ def similar_pairs(classes: DataFrame, docs: DataFrame, id_col: str, text_col: st
     small = mixed.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("key", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
     pairs = (small.join(other, "key").where("label < hub_label").select("id", "hub")
-                  .union(mixed.where(F.col("size") > SMALL_BUCKET).where("label != chosen.label")
+                  .union(mixed.where(F.col("size") > SMALL_BUCKET)
                               .select("id", F.col("chosen.id").alias("hub"))))
     pairs = pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
     pairs = pairs.join(first, ["id", "hub"], "left_anti")
