@@ -39,6 +39,8 @@ TERM = KINDS.index("term")
 NEAR_WORDS = 5
 NEAR_CHARS = 200
 MIN_EVIDENCE = 3
+# Distinct terms that a task counts before it sends the counts on.
+HELD_TERMS = 1 << 18
 GENERALISE_FROM = 0.9
 REMOVE_FROM = 0.97
 
@@ -132,16 +134,29 @@ def find_identifiers(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _term_documents(docs: DataFrame, text_col: str, wanted: np.ndarray) -> DataFrame:
-    """In how many documents each possibly revealing term occurs."""
+    """In how many documents each possibly revealing term occurs.
+
+    Each task adds up its documents first, so common terms send one row per task.
+    """
+    def counted(terms: np.ndarray, docs_with: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(terms), pa.array(docs_with)], names=["term", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, docs_with = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for _, data, offsets in steps(batch.column(0)):
                 words = segments(LOWER[data], offsets, _NOT_TERM)
                 hit = possible(wanted, words.hash)
                 pairs = np.unique(np.stack([words.row[hit].astype(np.int64), words.hash[hit].view(np.int64)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[1])], names=["term"])
-
-    return docs.select(text_col).mapInArrow(run, "term bigint").groupBy("term").agg(F.count("*").alias("term_docs"))
+                more = np.concatenate([docs_with, np.ones(pairs.shape[1], np.int64)])
+                terms, place = np.unique(np.concatenate([terms, pairs[1]]), return_inverse=True)
+                docs_with = np.bincount(place, more, len(terms)).astype(np.int64)
+                if len(terms) > HELD_TERMS:
+                    yield counted(terms, docs_with)
+                    terms, docs_with = terms[:0], docs_with[:0]
+        yield counted(terms, docs_with)
+
+    return docs.select(text_col).mapInArrow(run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
