@@ -32,11 +32,13 @@ from arbor.plans.common import CURRENT_ROSTER_SQL, TOPLINES_SQL
 from arbor.plans.hierarchy import GENERATIONS_SQL, output_folder
 from arbor.session import cut_lineage
 from arbor.sources.storage import write_partitions, write_table
-from arbor.sources.tables import (REP_ROSTER_SCHEMA, read_account_volume, read_calendar,
-                                  read_official_roster, read_rep_roster)
+from arbor.sources.tables import (ACCOUNT_VOLUME_SCHEMA, REP_ROSTER_SCHEMA, read_account_volume,
+                                  read_calendar, read_official_roster, read_rep_roster)
 
 ROSTER_COLUMNS = [f.name for f in REP_ROSTER_SCHEMA.fields]
 LABEL_COLUMNS = ["campaign", "id", "sponsor_id", "topline_id", "generation"]
+LABELLED_SCHEMA = T.StructType([*REP_ROSTER_SCHEMA.fields, T.StructField("topline_id", T.LongType()),
+                                T.StructField("generation", T.IntegerType())])
 VOLUME_COLUMNS = ["account_key", "yyyycc", "qv_dtc", "loaded_at"]
 # Cut-off times used by the incremental jobs when none is given.
 MERGE_CUTOFF = dt.datetime(2020, 1, 1)
@@ -50,10 +52,23 @@ def _calendar_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet.
+
+    A table that exists but cannot be read is an error, not a missing table.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path`` with its declared schema; no rows where nothing was written."""
+    if _read_or_none(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # ---------------------------------------------------------------- ingest
@@ -79,8 +94,7 @@ def roster_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _roster_back(spark: SparkSession, path: str) -> DataFrame:
-    back = spark.read.parquet(path)
-    return back.select(*[F.col(f.name).cast(f.dataType) for f in REP_ROSTER_SCHEMA.fields])
+    return read_stored(spark, path, REP_ROSTER_SCHEMA).select(*ROSTER_COLUMNS)
 
 
 def clean_volume(raw: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,9 +107,7 @@ def clean_volume(raw: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _volume_back(spark: SparkSession, path: str) -> DataFrame:
-    back = spark.read.parquet(path)
-    return back.select(F.col("account_key").cast("bigint"), F.col("yyyycc").cast("bigint"),
-                       F.col("qv_dtc").cast("decimal(18,2)"), F.col("loaded_at"))
+    return read_stored(spark, path, ACCOUNT_VOLUME_SCHEMA).select(*VOLUME_COLUMNS)
 
 
 def volume_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,10 +126,13 @@ def merge_volume(spark: SparkSession, table: str, arrived: DataFrame, codes: Dat
     Only the campaign partitions that received loads are read and rewritten;
     within them the latest load per (account_key, yyyycc) wins.  Merging the
     same loads again changes nothing.  Rows with unknown campaigns go to
-    ``quarantine`` (appended, or overwritten when each batch has its own
-    quarantine folder).
+    ``quarantine`` (appended where they are new, or overwritten when each
+    batch has its own quarantine folder).
     """
     good, bad = clean_volume(arrived, codes)
+    held = _read_or_none(spark, quarantine) if quarantine_mode == "append" else None
+    if held is not None:
+        bad = bad.subtract(held.select(bad.columns))
     bad.write.mode(quarantine_mode).parquet(quarantine)
     good = cut_lineage(good)
     touched = F.broadcast(good.select(F.col("yyyycc").alias("_t")).distinct())
@@ -158,23 +173,23 @@ def label_roster(members: DataFrame, house_max_id: int = 500) -> DataFrame:
 
 
 def _labelled_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    back = spark.read.parquet(path)
-    typed = {"campaign": "bigint", "id": "bigint", "sponsor_id": "bigint",
-             "topline_id": "bigint", "generation": "int"}
-    return back.select(*[F.col(c).cast(typed[c]) if c in typed else F.col(c) for c in columns])
+    return read_stored(spark, path, LABELLED_SCHEMA).select(*columns)
 
 
 def refresh_toplines(spark: SparkSession, roster_rows: DataFrame, table: str,
                      campaigns=None) -> None:
     """Label the current roster of ``campaigns`` (all when None) and replace
-    those campaign partitions of ``table``."""
-    members = current_roster(roster_rows)
+    those campaign partitions of ``table``.
+
+    Campaigns are chosen before the version dedup, so only their rows are
+    shuffled.
+    """
+    if isinstance(campaigns, DataFrame):
+        # One code per reporting period at most.
+        campaigns = [r[0] for r in campaigns.distinct().collect()]
     if campaigns is not None:
-        if isinstance(campaigns, DataFrame):
-            members = members.join(F.broadcast(campaigns), "campaign", "left_semi")
-        else:
-            members = members.where(F.col("campaign").isin(list(campaigns)))
-    write_partitions(label_roster(members), table, "campaign")
+        roster_rows = roster_rows.where(F.col("campaign").isin(list(campaigns)))
+    write_partitions(label_roster(current_roster(roster_rows)), table, "campaign")
 
 
 def topline_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -35,14 +35,6 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = "campaign"
     writer.parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a partitioned Parquet table back with its partition column first."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def _catalog_table(spark: SparkSession, name: str):
     if not spark.catalog.tableExists(name):
         return None

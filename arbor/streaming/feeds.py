@@ -7,13 +7,13 @@ micro-batch with ``foreachBatch``:
   (latest load per account and campaign wins; unknown campaigns quarantined).
 * ``stream_branch_volume``: the same upsert, then recompute the branch
   totals of the campaigns the batch touched.
-* ``stream_roster_labels``: append the batch's extracts to the seen roster,
+* ``stream_roster_labels``: add the batch's extracts to the seen roster,
   then relabel the campaigns the batch touched from all rows seen for them.
 
 Progress lives in the query's checkpoint folder, so a restarted query
 continues after the last committed batch.  Every batch operation is
-idempotent (a replayed batch yields the same tables; quarantined rows are
-kept per batch id and overwritten on replay), so a batch that ran but was
+idempotent (a replayed batch yields the same tables; quarantined rows and
+seen extracts are kept per batch id and overwritten on replay), so a batch that ran but was
 not yet recorded as committed can safely run again.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arbor.operators.subtree import zero
 from arbor.plans.common import own_volume
-from arbor.plans.refresh import merge_volume, refresh_toplines
+from arbor.plans.refresh import merge_volume, read_stored, refresh_toplines
 from arbor.sources.storage import write_partitions
 from arbor.sources.tables import ACCOUNT_VOLUME_SCHEMA, REP_ROSTER_SCHEMA
 
@@ -85,7 +85,7 @@ def stream_branch_volume(spark: SparkSession, source_dir: str, calendar: DataFra
         merge_volume(spark, f"{folder}/volume", batch, F.broadcast(codes),
                      f"{folder}/quarantine/epoch={epoch_id}", "overwrite")
         touched = F.broadcast(batch.select(F.col("yyyycc").alias("campaign")).distinct())
-        vol = spark.read.parquet(f"{folder}/volume").join(
+        vol = read_stored(spark, f"{folder}/volume", ACCOUNT_VOLUME_SCHEMA).join(
             touched.withColumnRenamed("campaign", "yyyycc"), "yyyycc", "left_semi")
         part = labels.join(touched, "campaign", "left_semi")
         write_partitions(branch_totals_for(part, vol), branches_path, "campaign")
@@ -100,9 +100,9 @@ def stream_roster_labels(spark: SparkSession, source_dir: str, folder: str,
     seen_path = f"{folder}/seen"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").partitionBy("campaign").parquet(seen_path)
+        batch.write.mode("overwrite").partitionBy("campaign").parquet(f"{seen_path}/epoch={epoch_id}")
         touched = batch.select("campaign").distinct()
-        seen = spark.read.schema(REP_ROSTER_SCHEMA).parquet(seen_path)
+        seen = spark.read.schema(REP_ROSTER_SCHEMA).parquet(seen_path).select(batch.columns)
         refresh_toplines(spark, seen.join(F.broadcast(touched), "campaign", "left_semi"),
                          f"{folder}/labelled", touched)
 

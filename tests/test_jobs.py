@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -14,8 +15,8 @@ from arbor.operators.labels import assign_toplines
 from arbor.operators.versions import current_roster
 from arbor.plans import quality, refresh
 from arbor.plans.common import TOPLINES_SQL
-from arbor.sources.tables import read_account_volume, read_calendar, read_rep_roster
-from arbor.streaming.feeds import stream_roster_labels, stream_volume_latest
+from arbor.sources.tables import SCHEMAS, read_account_volume, read_calendar, read_rep_roster
+from arbor.streaming.feeds import stream_branch_volume, stream_roster_labels, stream_volume_latest
 
 
 def test_name_key():
@@ -111,11 +112,36 @@ def test_volume_merge_is_idempotent(spark, small_dir, out_dir):
     once = spark.read.parquet(table).toPandas().sort_values(["account_key", "yyyycc"])
     refresh.merge_volume(spark, table, later, codes, f"{out_dir}/q")
     twice = spark.read.parquet(table).toPandas().sort_values(["account_key", "yyyycc"])
+    quarantined = spark.read.parquet(f"{out_dir}/q")
+    assert quarantined.where(F.col("loaded_at") > cutoff).count() == quarantined.where(
+        F.col("loaded_at") > cutoff).distinct().count() > 0
     pd.testing.assert_frame_equal(once.reset_index(drop=True), twice.reset_index(drop=True))
     full = refresh.volume_ingest(spark, small_dir, f"{out_dir}/full").count()
     assert len(once) == full
 
 
+def test_stored_table_jobs_accept_empty_tables(spark, small_dir, out_dir):
+    empty = f"{out_dir}/empty"
+    for name in ("rep_roster", "official_roster", "account_volume"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{empty}/{name}.parquet")
+    read_calendar(spark, small_dir).write.parquet(f"{empty}/campaign_calendar.parquet")
+    for job in (refresh.roster_ingest, refresh.volume_ingest, refresh.volume_merge,
+                refresh.topline_refresh, refresh.generation_refresh, refresh.write_campaigns,
+                refresh.incremental_topline_refresh, refresh.topline_refresh_resumable):
+        assert job(spark, empty, f"{out_dir}/{job.__name__}").isEmpty(), job.__name__
+
+
+def test_branch_volume_stream_starts_with_unknown_campaigns(spark, out_dir):
+    # made-up loads: the first file holds only a campaign that the calendar lacks
+    when = dt.datetime(2020, 1, 1)
+    for n, rows in enumerate([[(9, 1, Decimal(5), when)], [(9, 202001, Decimal(7), when)]]):
+        spark.createDataFrame(rows, SCHEMAS["account_volume"]).coalesce(1).write.parquet(f"{out_dir}/in/s{n}")
+    calendar = spark.createDataFrame([(202001,)], "campaign long")
+    labels = spark.createDataFrame([(202001, 1000, 9, 1000)], "campaign long, id long, account_key long, topline_id long")
+    stream_branch_volume(spark, f"{out_dir}/in/s*/*.parquet", calendar, labels, f"{out_dir}/st").awaitTermination()
+    assert [(r.topline_id, r.qv_dtc) for r in spark.read.parquet(f"{out_dir}/st/branches").collect()] == [(1000, 7)]
+
+
 def _arrivals(rows, time_col, folder):
     years = sorted(r[0] for r in rows.select(F.year(time_col)).distinct().collect())
     for n, y in enumerate(years):
