@@ -77,17 +77,22 @@ def link_replies(messages: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def _conversations(parents: DataFrame) -> DataFrame:
-    """(id, start, depth): follow replies by doubling the distance in each round."""
+    """(id, start, depth): follow replies by doubling the distance in each round.
+
+    Messages that have reached their start leave the join, so a few long conversations
+    do not make all others go through their rounds.
+    """
     state = stored(parents.select("id", F.coalesce("parent", "id").alias("start"),
-                                  F.col("parent").isNotNull().cast("int").alias("depth")), "replies")
-    while True:
-        ahead = state.select(F.col("id").alias("start"), F.col("start").alias("next"), F.col("depth").alias("more"))
-        moved = state.join(ahead, "start").select("id", F.col("next").alias("start"), (F.col("depth") + F.col("more")).alias("depth"),
-                                                  (F.col("more") > 0).alias("moved"))
-        moved = stored(moved, "replies")
-        if moved.where("moved").isEmpty():
-            return moved.drop("moved")
-        state = moved.drop("moved")
+                                  F.col("parent").isNotNull().cast("int").alias("depth"),
+                                  F.col("parent").isNull().alias("done")), "replies")
+    while not state.where("not done").isEmpty():
+        ahead = state.select(F.col("id").alias("start"), F.col("start").alias("next"), F.col("depth").alias("more"),
+                             F.col("done").alias("arrived"))
+        moved = (state.where("not done").join(ahead, "start")
+                      .select("id", F.col("next").alias("start"), (F.col("depth") + F.col("more")).alias("depth"),
+                              F.col("arrived").alias("done")))
+        state = stored(state.where("done").unionByName(moved), "replies")
+    return state.drop("done")
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", scope_col: str | None = None,
