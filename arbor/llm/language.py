@@ -118,8 +118,9 @@ def train(training: DataFrame, text_col: str = "text", lang_col: str = "lang", o
     weights = term_weights(training, text_col)
     order = F.xxhash64(text_col) if order is None else order
 
-    # A hash threshold thins large languages evenly before the exact cut.
-    sizes = training.groupBy(lang_col).agg(F.count("*").alias("_n"))
+    # A hash threshold thins large languages evenly before the exact cut.  There is one
+    # size per language, as in the model, so they are broadcast and only the sample moves.
+    sizes = F.broadcast(training.groupBy(lang_col).agg(F.count("*").alias("_n")))
     chance = (F.shiftrightunsigned(order, 11) / F.lit(float(1 << 53)))
     thinned = (training.select(lang_col, text_col, order.alias("_order"), chance.alias("_chance"))
                        .join(sizes, lang_col).where(F.col("_chance") * F.col("_n") < 2 * SAMPLE_PER_LANGUAGE))
