@@ -22,10 +22,9 @@ Scale
   joined back once by the caller, if at all.
 * Each round joins unfinished rows (keyed by ``tail``) with all rows (keyed
   by ``id``).  Company house accounts (ids up to ``hot_max_id``) sponsor a
-  large share of all members, so those lookups go through a broadcast of the
-  house rows, whose number is bounded by ``hot_max_id + 1`` per campaign and
-  is counted before it is broadcast.  Any other hot sponsor is split by
-  adaptive execution's skew-join handling.
+  large share of all members, so their rows are repeated ``HOUSE_COPIES``
+  times and each recruit looks up one of the copies.  Any other hot sponsor
+  is split by adaptive execution's skew-join handling.
 * Every round's state is checkpointed, so a lost executor replays one round,
   not the loop.
 """

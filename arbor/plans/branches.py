@@ -24,12 +24,15 @@ CHANGE_OFFSET = -1
 
 
 def labelled_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current roster members with topline_id, generation, qv and own_qv_dtc."""
-    members = roster_columns(spark, data_dir, "account_key", "qv")
+    """Current roster members with topline_id, generation, qv and own_qv_dtc.
+
+    Volume is attached before the roster is materialised, so the labels are
+    joined on once, whether or not a member has an account key.
+    """
+    members = roster(spark, data_dir).select("campaign", "id", "sponsor_id", "account_key", "qv")
+    members = cut_lineage(own_volume(members, volume(spark, data_dir)))
     labels = assign_toplines(members).select("campaign", "id", "topline_id", "generation")
-    base = members.select("campaign", "id", "account_key", "qv").join(
-        labels, ["campaign", "id"], "inner")
-    return own_volume(base, volume(spark, data_dir))
+    return members.drop("sponsor_id").join(labels, ["campaign", "id"], "inner")
 
 
 def branch_totals(labelled: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from arbor.operators.labels import (assign_generations, assign_toplines, generat
 from arbor.operators.ranking import consecutive_positions
 from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, roster,
                                 roster_columns, volume)
-from arbor.session import checkpoint_dir
+from arbor.session import checkpoint_dir, runs_in_one_process
 from arbor.sources.tables import read_account_volume, read_official_roster
 
 # Report parameters used when none are given.
@@ -36,11 +36,15 @@ COUNT_GENERATION = 2
 def output_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's output.
 
-    It lies under the configured checkpoint folder, or under the session's
-    warehouse folder when no checkpoint folder is set; both are shared
-    locations on a cluster.
+    It lies under the configured checkpoint folder, which a cluster must set
+    because all executors write there.  A session that runs in one process
+    may go without one and uses its warehouse folder.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not runs_in_one_process(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/arbor-output/{name}-{uuid.uuid4().hex}"
 
 

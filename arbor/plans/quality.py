@@ -23,6 +23,9 @@ LATE_DAYS = 30
 ON_TIME_DAYS = 14
 # Relative standard deviation asked of the distinct-count sketches.
 SKETCH_RSD = 0.01
+# Size of a full branch-reach sketch (2^14 buckets, error about 0.8 %); sketches of
+# small branches hold only the members they have seen.
+REACH_SKETCH_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -237,5 +240,5 @@ def approx_branch_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct members ever in each branch, and the campaigns it led."""
     labels = assign_toplines(roster(spark, data_dir)).where(F.col("topline_id").isNotNull())
     return labels.groupBy("topline_id").agg(
-        F.approx_count_distinct("id", SKETCH_RSD).cast("bigint").alias("reach"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(REACH_SKETCH_LG_K))).cast("bigint").alias("reach"),
         F.count_distinct("campaign").cast("bigint").alias("campaigns"))

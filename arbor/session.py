@@ -63,6 +63,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process, so that they share local folders."""
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder; set ``fallback`` only when none is set.
 

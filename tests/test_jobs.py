@@ -154,8 +154,9 @@ def test_volume_stream_matches_batch_and_survives_restart(spark, small_dir, out_
     cal = read_calendar(spark, small_dir)
     stream_volume_latest(spark, src, cal, f"{out_dir}/st").awaitTermination()
     stream_volume_latest(spark, src, cal, f"{out_dir}/st").awaitTermination()
-    got = spark.read.parquet(f"{out_dir}/st/volume").count()
-    assert got == refresh.volume_ingest(spark, small_dir, f"{out_dir}/batch").count()
+    want = refresh.volume_ingest(spark, small_dir, f"{out_dir}/batch")
+    got = spark.read.schema(want.schema).parquet(f"{out_dir}/st/volume").select(want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_roster_label_stream_matches_batch(spark, small_dir, out_dir, duck):
