@@ -16,8 +16,10 @@ near copies in linear work.  Copies that drifted too far from the hub can still
 be linked with each other.  Such a pair shares much of what sets it apart from
 the hub, so these classes get further bucket keys: minhashes of the shingles the
 hub lacks and of the hub's shingles they lack.  Buckets that still mix groups are
-then compared once more, small ones completely, larger ones with a second hub.
-No bucket is capped or skipped, and none is expanded into all its pairs.
+then compared completely: texts edited independently from one template may be near
+some members and far from any hub.  Small buckets are joined with themselves; larger
+ones are dealt into cells of bounded size that hold every pair, and a cell counts the
+common shingles of all its pairs at once.  No bucket is capped or skipped.
 
 *Confirmation.*  Every link is confirmed on the full shingle sets.
 
@@ -45,8 +47,15 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 COLLECTIONS = 16
 PER_COLLECTION = 3
-# Buckets up to this size are compared completely in the second pass.
+# Buckets up to this size are compared pair by pair in the second pass.
 SMALL_BUCKET = 8
+# Larger ones are cut into cells of about this many shingles, each class adding
+# CLASS_WEIGHT for its row in the table of pairs.
+CELL_WEIGHT = 1 << 20
+CLASS_WEIGHT = 512
+# Shingles in up to this many sets of a cell are counted pair by pair.
+FEW_SETS = 16
+_COLUMNS = 4096
 # Minhashes of what a class has, and of what it lacks, relative to its hub.
 DIFFERENCE_KEYS = 8
 
@@ -156,17 +165,68 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
-    """What is left to compare in buckets that hold more than one group.
+    """The rows of buckets that hold more than one group, with the bucket's size and weight.
 
-    Gives all rows of small buckets, and those of larger ones that are not in their
-    hub's group yet, with the bucket's size and hub.
+    Of buckets with the same members one is enough.
     """
     buckets = (rows.groupBy("key")
-                   .agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"),
-                        F.min(F.struct(F.xxhash64("id", "key").alias("order"), "id", "label")).alias("chosen"))
-                   .where("low < high").select(F.col("key").alias("bucket"), "size", "chosen"))
-    open_rows = (F.col("size") <= SMALL_BUCKET) | (F.col("label") != F.col("chosen.label"))
-    return rows.join(buckets, (F.col("key") == F.col("bucket")) & open_rows).drop("bucket")
+                   .agg(F.count("*").alias("size"), F.sum(F.col("n_shingles") + CLASS_WEIGHT).alias("weight"),
+                        F.min("label").alias("low"), F.max("label").alias("high"),
+                        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
+                   .where("low < high")
+                   .groupBy("size", "weight", "members").agg(F.min("key").alias("key")).drop("members"))
+    return rows.join(buckets, "key")
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Deal each bucket's rows into cells so that every pair of its classes meets in one."""
+    parts = F.when(F.col("weight") <= CELL_WEIGHT, 1).otherwise(F.ceil(2 * F.col("weight") / CELL_WEIGHT)).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda n: (n != F.col("part")) | (F.col("parts") == 1))
+    return (rows.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+                .select("key", "id", "part", F.explode(others).alias("other"))
+                .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id"))
+
+
+def common_values(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many values each two of the sets share, which lie in ``values`` one after the other."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, code, times = np.unique(values, return_inverse=True, return_counts=True)
+    both = np.zeros((len(sizes), len(sizes)), np.float32)
+    often = times > FEW_SETS
+    column = (np.cumsum(often) - 1)[code]
+    often = often[code]
+    for first in range(0, int(column.max(initial=-1)) + 1, _COLUMNS):
+        here = np.flatnonzero(often & (column >= first) & (column < first + _COLUMNS))
+        held = np.zeros((len(sizes), _COLUMNS), np.float32)
+        held[owner[here], column[here] - first] = 1
+        both += held @ held.T
+    rare = np.flatnonzero(~often)
+    rare = rare[np.argsort(code[rare], kind="stable")]
+    for step in range(1, FEW_SETS):
+        same = np.flatnonzero(code[rare[step:]] == code[rare[:-step]])
+        one, two = owner[rare[same]], owner[rare[same + step]]
+        np.add.at(both, (one, two), 1)
+        np.add.at(both, (two, one), 1)
+    return both.astype(np.int64)
+
+
+def _linked(cell: pa.Table) -> pa.Table:
+    """Links that join each class of a cell to the first one of its group."""
+    sets = cell["shingles"].combine_chunks()
+    sizes = np.asarray(sets.value_lengths()).astype(np.int64)
+    both = common_values(np.asarray(sets.flatten()), sizes)
+    similar = 100 * both >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(similar, True)
+    place = np.arange(len(sizes))
+    first = place
+    while True:
+        nearer = np.where(similar, first, len(sizes)).min(axis=1)
+        nearer = nearer[nearer]
+        if (nearer == first).all():
+            break
+        first = nearer
+    moved = np.flatnonzero(first != place)
+    return pa.table({"a": cell["id"].take(pa.array(moved)), "b": cell["id"].take(pa.array(first[moved]))})
 
 
 def similar_pairs(classes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -182,17 +242,20 @@ def similar_pairs(classes: DataFrame, docs: DataFrame, id_col: str, text_col: st
 
     further = (first.select("id", "hub", F.explode("differences").alias("difference"))
                     .select("id", F.xxhash64("hub", "difference").alias("key")))
-    labelled = (rows.union(further).join(connected_components(links), "id", "left")
-                    .select("id", "key", F.coalesce("component", "id").alias("label")))
+    labelled = (rows.union(further).join(classes.select("id", "n_shingles"), "id")
+                    .join(connected_components(links), "id", "left")
+                    .select("id", "key", "n_shingles", F.coalesce("component", "id").alias("label")))
     mixed = stored(_mixed(labelled), "mixed-buckets")
     small = mixed.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("key", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
-    pairs = (small.join(other, "key").where("label < hub_label").select("id", "hub")
-                  .union(mixed.where(F.col("size") > SMALL_BUCKET)
-                              .select("id", F.col("chosen.id").alias("hub"))))
+    pairs = small.join(other, "key").where("label < hub_label").select("id", "hub")
     pairs = pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
     pairs = pairs.join(first, ["id", "hub"], "left_anti")
-    return links.union(_compared(pairs, sets).where("similar").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    near = _compared(pairs, sets).where("similar").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+    kind = classes.schema["id"].dataType.simpleString()
+    cells = _cells(mixed.where(F.col("size") > SMALL_BUCKET)).join(sets, "id")
+    return links.union(near).union(cells.groupBy("key", "low", "high").applyInArrow(_linked, f"a {kind}, b {kind}"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

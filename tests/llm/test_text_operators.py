@@ -67,6 +67,21 @@ def test_copies_far_from_the_hub_are_linked_with_each_other(spark):
     assert all(group[n] == group[1000 + n] for n, _ in rows[:60])
 
 
+def test_independent_edits_of_one_template_match_all_pairs(spark, monkeypatch):
+    base = words(12, 304)
+    rows = []
+    for n in range(500):
+        draw = random.Random(n)
+        rows.append((n, " ".join(f"edit{n}x{k}" if draw.random() < 0.03 else w for k, w in enumerate(base))))
+    sets = [shingle_set(text) for _, text in rows]
+    links = [(a, b) for a, b in combinations(range(500), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = {n: n for n in range(500)} | dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for weight in (near_dedup.CELL_WEIGHT, 1 << 16):  # whole buckets, and buckets cut into cells
+        monkeypatch.setattr(near_dedup, "CELL_WEIGHT", weight)
+        assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(frame).collect()} == group
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(1, 40)] + [(100, 100 + n) for n in range(1, 30)]
     found = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
