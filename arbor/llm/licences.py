@@ -2,7 +2,7 @@
 
 Notice lines are compared with short standard notices by the cosine of their sparse
 TF-IDF vectors.  Each distinct line is scored once, however many files repeat it, and
-document frequencies of the notices' words are counted over all files.  A file without
+document frequencies of all their words are counted over all files.  A file without
 a notice takes the licence of the licence file (``LICENSE``, ``COPYING``) in its own
 or its nearest ancestor directory.
 
@@ -49,24 +49,23 @@ def notice_scores(files: DataFrame, lines: DataFrame, text_col: str) -> DataFram
     notices = (spark.createDataFrame([(n, *row) for n, row in enumerate(NOTICES)], "notice int, licence string, text string")
                     .select("notice", "licence", F.explode(_terms(F.col("text"))).alias("term"))
                     .groupBy("notice", "licence", "term").agg(F.count("*").alias("times")))
-    words = sorted({r["term"] for r in notices.select("term").distinct().collect()})
-    # The words of NOTICES are few and fixed, so this table may be broadcast.
-    held = files.select(F.explode(F.array_intersect(_terms(F.col(text_col)), F.array(*map(F.lit, words)))).alias("term"))
+    line_terms = (lines.select("line").distinct().select("line", F.explode(_terms(F.col("line"))).alias("term"))
+                       .groupBy("line", "term").agg(F.count("*").alias("times")))
     total = files.count()
-    rarity = stored(spark.createDataFrame([(w,) for w in words], "term string")
-                         .join(held.groupBy("term").agg(F.count("*").alias("n")), "term", "left")
-                         .select("term", (1 + F.log((1 + F.lit(total)) / (1 + F.coalesce("n", F.lit(0))))).alias("idf")), "rarity")
+    rarity = stored(files.select(F.explode(F.array_distinct(_terms(F.col(text_col)))).alias("term"))
+                         .groupBy("term").agg(F.count("*").alias("n"))
+                         .join(notices.select("term").union(line_terms.select("term")).distinct(), "term", "left_semi")
+                         .select("term", (1 + F.log((1 + F.lit(total)) / (1 + F.col("n")))).alias("idf")), "rarity")
+    # Only words of NOTICES can be missing from every file.
     unseen = F.lit(1.0) + F.log(F.lit(1.0 + total))
 
     def weighted(terms: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
-        rows = (terms.join(F.broadcast(rarity), "term", "left")
+        rows = (terms.join(rarity, "term", "left")
                      .withColumn("weight", F.col("times") * F.coalesce("idf", unseen)))
         return rows, rows.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
 
     notice_rows, notice_norms = weighted(notices, "notice")
     notice_rows = notice_rows.join(notice_norms, "notice").select("notice", "licence", "term", (F.col("weight") / F.col("norm")).alias("share"))
-    line_terms = (lines.select("line").distinct().select("line", F.explode(_terms(F.col("line"))).alias("term"))
-                       .groupBy("line", "term").agg(F.count("*").alias("times")))
     rows, norms = weighted(line_terms, "line")
     return (rows.join(F.broadcast(notice_rows), "term")
                 .groupBy("line", "notice", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))

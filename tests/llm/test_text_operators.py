@@ -259,6 +259,16 @@ def test_licences_are_read_and_inherited(spark):
     assert licences.scan_licences(frame.limit(0)).count() == 0
 
 
+def test_a_licence_does_not_depend_on_the_number_of_files(spark):
+    texts = ["This article is licensed under CC BY 4.0."] + [f"this article is number {n}" for n in range(19)]
+    cosines = []
+    for copies in (5, 500):
+        rows = [(n * 20 + k, f"{n}/{k}.txt", t) for n in range(copies) for k, t in enumerate(texts)]
+        found = licences.scan_licences(spark.createDataFrame(rows, "file_id bigint, path string, text string"))
+        cosines.append(found.where("file_id = 0 and licence = 'CC-BY-4.0'").first().cosine)
+    assert abs(cosines[0] - cosines[1]) < 0.02
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
     import corpus_pipeline
 
