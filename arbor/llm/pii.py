@@ -9,8 +9,8 @@ that to P(value | term).  The share of the value's information the term gives aw
 
     PMI(value; term) / -log2 p  =  1 + log2 P(value | term) / -log2 p
 
-Terms near the value that give away ``GENERALISE_FROM`` of it are replaced by a
-general word, those from ``REMOVE_FROM`` on are removed.  Copies of one passage
+Terms that give away ``GENERALISE_FROM`` of a value are replaced by a general word
+wherever they stand, those from ``REMOVE_FROM`` on are removed.  Copies of one passage
 count as a single piece of evidence, and ``MIN_EVIDENCE`` passages are needed, so
 the ordinary words around a value that occurs once stay.
 
@@ -176,14 +176,44 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFra
                  .where(F.col("share") >= GENERALISE_FROM))
 
 
+def _term_places(docs: DataFrame, id_col: str, text_col: str, wanted: np.ndarray) -> DataFrame:
+    """Where each possibly revealing term stands, other than inside a direct identifier."""
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType),
+                           *T.StructType.fromDDL("term bigint, start int, end int").fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in steps(batch.column(1)):
+                words = segments(LOWER[data], offsets, _NOT_TERM)
+                hit = possible(wanted, words.hash)
+                rows = words.row[hit]
+                # Characters before each byte; continuation bytes start none.
+                chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                start, end = (chars[at[hit]] - chars[offsets[rows]] for at in (words.start, words.end))
+                free = np.ones(len(hit), bool)
+                for row in np.unique(rows):
+                    text = data[offsets[row]:offsets[row + 1]].tobytes().decode()
+                    inside = np.zeros(len(text) + 1, np.int64)
+                    for low, _, high in direct_identifiers(text):
+                        inside[low + 1:high + 1] = 1
+                    inside = np.cumsum(inside)
+                    own = slice(*np.searchsorted(rows, [row, row + 1]))
+                    free[own] = inside[end[own]] == inside[start[own]]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(first + rows[free])), pa.array(words.hash[hit][free].view(np.int64)),
+                    pa.array(start[free].astype(np.int32)), pa.array(end[free].astype(np.int32))], names=schema.names)
+
+    return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``spans`` of (start, kind, end, removed), in order.
 
     ``kind`` indexes KINDS; ``removed`` is false where a general word is enough.
     """
     found = stored(find_identifiers(docs, id_col, text_col), "identifiers")
-    terms = found.select("id", F.explode("near").alias("n")).select("id", "n.value", F.explode("n.terms").alias("t"))
-    revealed = (terms.select("id", "value", "t.*").join(revealing_terms(found, docs, text_col), ["value", "term"])
+    shares = stored(revealing_terms(found, docs, text_col).groupBy("term").agg(F.max("share").alias("share")), "revealing-terms")
+    revealed = (_term_places(docs, id_col, text_col, hash_bitmap(shares, "term")).join(shares, "term")
                      .groupBy("id", "start", "end").agg(F.max("share").alias("share"))
                      .groupBy("id").agg(F.collect_list(F.struct(
                          "start", F.lit(TERM).alias("kind"), "end", (F.col("share") >= REMOVE_FROM).alias("removed"))).alias("more")))

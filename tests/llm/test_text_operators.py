@@ -216,6 +216,17 @@ def test_terms_that_reveal_a_person_are_found(spark, docs, no_docs):
     assert pii.personal_data(no_docs).count() == 0 and pii.personal_data(docs).count() == 11
 
 
+def test_revealing_terms_are_found_wherever_they_stand(spark):
+    # Made-up addresses and names.
+    rows = [(n, f"{' '.join(words(n, 4))} write to Quillon at q.tester@example.com for {' '.join(words(n + 50, 4))}") for n in range(12)]
+    rows += [(20, f"é Quillon {' '.join(words(70, 30))} q.tester@example.com"), (21, "Only quillon, and quillon@example.net")]
+    rows += [(100 + n, f"write to nobody at all for {' '.join(words(n + 99, 6))}") for n in range(300)]
+    texts = dict(rows)
+    found = pii.personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    terms = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == pii.TERM] for r in found.collect()}
+    assert (terms[20], terms[21]) == (["Quillon"], ["quillon"]) and "Quillon" in terms[0]
+
+
 def test_archives_round_trip_and_do_not_depend_on_partitions(spark, out_dir):
     rows = [(n, f"http://example.com/{n}", "<p>" + " ".join(words(n % 40, 50))) for n in range(90)]
     rows += [(200, None, None), (201, "http://example.com/a b", ""), (202, "http://example.com/é", "é" * 70_000)]
