@@ -10,16 +10,10 @@ once, and every *pair* of collections forms a table key: 16 collections of 3 giv
 similarity 0.75 agrees on two collections or more with probability 0.998, at
 0.85 with 0.99999.
 
-*Groups of any size.*  Equal shingle sets are folded into one class first.  In
-each table bucket all classes are compared with one hub, which settles groups of
-near copies in linear work.  Copies that drifted too far from the hub can still
-be linked with each other.  Such a pair shares much of what sets it apart from
-the hub, so these classes get further bucket keys: minhashes of the shingles the
-hub lacks and of the hub's shingles they lack.  Buckets that still mix groups are
-then compared completely: texts edited independently from one template may be near
-some members and far from any hub.  Small buckets are joined with themselves; larger
-ones are dealt into cells of bounded size that hold every pair, and a cell counts the
-common shingles of all its pairs at once.  No bucket is capped or skipped.
+*Groups of any size.*  Equal shingle sets are folded into one class first, and the classes of
+a table bucket form a star around one of them (see ``linking``): one comparison per class
+settles groups of near copies, and what stays apart is compared completely.  No bucket is
+capped or skipped.
 
 *Confirmation.*  Every link is confirmed on the full shingle sets.
 
@@ -31,33 +25,17 @@ id are one document and share its result; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from arbor.llm.components import connected_components
-from arbor.llm.segments import ASCII_SPACES, LOWER, mix, segments, shingles, steps
+from arbor.llm.linking import SAME_SET, hashed_sets, similar_links, with_groups
+from arbor.llm.segments import mix
 from arbor.llm.storage import read_table, stored
 
-SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 COLLECTIONS = 16
 PER_COLLECTION = 3
-# Buckets up to this size are compared pair by pair in the second pass.
-SMALL_BUCKET = 8
-# Larger ones are cut into cells of about this many shingles, each class adding
-# CLASS_WEIGHT for its row in the table of pairs.
-CELL_WEIGHT = 1 << 20
-CLASS_WEIGHT = 512
-# Shingles in up to this many sets of a cell are counted pair by pair.
-FEW_SETS = 16
-_COLUMNS = 4096
-# Minhashes of what a class has, and of what it lacks, relative to its hub.
-DIFFERENCE_KEYS = 8
 
 _RANDOM = np.random.default_rng(11)
 _FLIP, _FACTOR = (_RANDOM.integers(1, 1 << 63, (COLLECTIONS, PER_COLLECTION), dtype=np.uint64)
@@ -75,59 +53,9 @@ def _collections(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: shingle count, a 128-bit hash of its shingle set, its collections."""
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType),
-                           T.StructField("n_shingles", T.LongType()),
-                           T.StructField("set_a", T.LongType()),
-                           T.StructField("set_b", T.LongType()),
-                           T.StructField("collections", T.ArrayType(T.LongType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in steps(batch.column(1)):
-                rows = len(offsets) - 1
-                words = segments(LOWER[data], offsets, ASCII_SPACES)
-                hashes, at = shingles(words, rows, SHINGLE_WORDS)
-                full = np.flatnonzero(np.diff(at))
-                sums = np.zeros((2, rows), np.uint64)
-                values = np.zeros((rows, COLLECTIONS), np.uint64)
-                if len(full):
-                    sums[0, full] = np.add.reduceat(hashes, at[full])
-                    sums[1, full] = np.add.reduceat(mix(hashes), at[full])
-                    values[full] = _collections(hashes, at[full])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, rows), pa.array(np.diff(at)),
-                    *(pa.array(s.view(np.int64)) for s in sums),
-                    pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * COLLECTIONS,
-                                             pa.array(values.view(np.int64).ravel())),
-                ], names=schema.names)
-
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
-
-
-def shingle_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The full set of shingle hashes of each document."""
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType),
-                           T.StructField("shingles", T.ArrayType(T.LongType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in steps(batch.column(1)):
-                rows = len(offsets) - 1
-                words = segments(LOWER[data], offsets, ASCII_SPACES)
-                hashes, at = shingles(words, rows, SHINGLE_WORDS)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, rows),
-                    pa.ListArray.from_arrays(at.astype(np.int32), pa.array(hashes.view(np.int64))),
-                ], names=schema.names)
-
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
-
-
 def _buckets(classes: DataFrame) -> DataFrame:
     """(id, key) for every pair of collections that both occur in another class too."""
-    single = classes.select("id", F.posexplode("collections").alias("i", "value"))
+    single = classes.select("id", F.posexplode("signature").alias("i", "value"))
     shared = single.groupBy("i", "value").count().where("count > 1").drop("count")
     held = (single.join(shared, ["i", "value"]).groupBy("id")
                   .agg(F.sort_array(F.collect_list(F.struct("i", "value"))).alias("held")))
@@ -137,143 +65,19 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return held.where(F.size("held") > 1).select("id", F.explode(keys).alias("key"))
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per pair of sets: are they similar, and minhashes of what each has alone."""
-    numbers = np.arange(2 * DIFFERENCE_KEYS, dtype=np.uint64).reshape(2, -1)
-    for batch in batches:
-        sides = [(c.offsets.to_numpy(), c.values.to_numpy().view(np.uint64)) for c in batch.columns[2:4]]
-        similar, keys = [], []
-        for row in range(batch.num_rows):
-            own, other = (values[at[row]:at[row + 1]] for at, values in sides)
-            both = len(np.intersect1d(own, other, assume_unique=True))
-            similar.append(100 * both >= SIMILARITY_PERCENT * (len(own) + len(other) - both))
-            alone = [np.setdiff1d(own, other, True), np.setdiff1d(other, own, True)]
-            keys.append(np.concatenate([mix((x[:, None] * _FACTOR.ravel()[:DIFFERENCE_KEYS]).min(axis=0) + n)
-                                        for x, n in zip(alone, numbers) if len(x)] or [numbers[0, :0]]).view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:2], pa.array(similar, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
-            names=["id", "hub", "similar", "differences"])
-
-
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (id, hub), compared on both full shingle sets."""
-    kind = pairs.schema["id"].dataType.simpleString()
-    return (pairs.join(sets.withColumnRenamed("shingles", "own"), "id")
-                 .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("other")), "hub")
-                 .select("id", "hub", "own", "other")
-                 .mapInArrow(_compare, f"id {kind}, hub {kind}, similar boolean, differences array<bigint>"))
-
-
-def _mixed(rows: DataFrame) -> DataFrame:
-    """The rows of buckets that hold more than one group, with the bucket's size and weight.
-
-    Of buckets with the same members one is enough.
-    """
-    buckets = (rows.groupBy("key")
-                   .agg(F.count("*").alias("size"), F.sum(F.col("n_shingles") + CLASS_WEIGHT).alias("weight"),
-                        F.min("label").alias("low"), F.max("label").alias("high"),
-                        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
-                   .where("low < high")
-                   .groupBy("size", "weight", "members").agg(F.min("key").alias("key")).drop("members"))
-    return rows.join(buckets, "key")
-
-
-def _cells(rows: DataFrame) -> DataFrame:
-    """Deal each bucket's rows into cells so that every pair of its classes meets in one."""
-    parts = F.when(F.col("weight") <= CELL_WEIGHT, 1).otherwise(F.ceil(2 * F.col("weight") / CELL_WEIGHT)).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda n: (n != F.col("part")) | (F.col("parts") == 1))
-    return (rows.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-                .select("key", "id", "part", F.explode(others).alias("other"))
-                .select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id"))
-
-
-def common_values(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many values each two of the sets share, which lie in ``values`` one after the other."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    _, code, times = np.unique(values, return_inverse=True, return_counts=True)
-    both = np.zeros((len(sizes), len(sizes)), np.float32)
-    often = times > FEW_SETS
-    column = (np.cumsum(often) - 1)[code]
-    often = often[code]
-    for first in range(0, int(column.max(initial=-1)) + 1, _COLUMNS):
-        here = np.flatnonzero(often & (column >= first) & (column < first + _COLUMNS))
-        held = np.zeros((len(sizes), _COLUMNS), np.float32)
-        held[owner[here], column[here] - first] = 1
-        both += held @ held.T
-    rare = np.flatnonzero(~often)
-    rare = rare[np.argsort(code[rare], kind="stable")]
-    for step in range(1, FEW_SETS):
-        same = np.flatnonzero(code[rare[step:]] == code[rare[:-step]])
-        one, two = owner[rare[same]], owner[rare[same + step]]
-        np.add.at(both, (one, two), 1)
-        np.add.at(both, (two, one), 1)
-    return both.astype(np.int64)
-
-
-def _linked(cell: pa.Table) -> pa.Table:
-    """Links that join each class of a cell to the first one of its group."""
-    sets = cell["shingles"].combine_chunks()
-    sizes = np.asarray(sets.value_lengths()).astype(np.int64)
-    both = common_values(np.asarray(sets.flatten()), sizes)
-    similar = 100 * both >= SIMILARITY_PERCENT * (sizes[:, None] + sizes - both)
-    np.fill_diagonal(similar, True)
-    place = np.arange(len(sizes))
-    first = place
-    while True:
-        nearer = np.where(similar, first, len(sizes)).min(axis=1)
-        nearer = nearer[nearer]
-        if (nearer == first).all():
-            break
-        first = nearer
-    moved = np.flatnonzero(first != place)
-    return pa.table({"a": cell["id"].take(pa.array(moved)), "b": cell["id"].take(pa.array(first[moved]))})
-
-
-def similar_pairs(classes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Confirmed links (a, b) that connect every group of similar classes."""
-    rows = stored(_buckets(classes), "buckets")
-    wanted = rows.select(F.col("id").alias(id_col)).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, id_col, "left_semi"), id_col, text_col), "shingle-sets")
-
-    hubs = rows.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    first = rows.join(hubs.drop("last"), "key").where("id > hub").select("id", "hub").distinct()
-    first = stored(_compared(first, sets), "compared")
-    links = first.where("similar").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-
-    further = (first.select("id", "hub", F.explode("differences").alias("difference"))
-                    .select("id", F.xxhash64("hub", "difference").alias("key")))
-    labelled = (rows.union(further).join(classes.select("id", "n_shingles"), "id")
-                    .join(connected_components(links), "id", "left")
-                    .select("id", "key", "n_shingles", F.coalesce("component", "id").alias("label")))
-    mixed = stored(_mixed(labelled), "mixed-buckets")
-    small = mixed.where(F.col("size") <= SMALL_BUCKET)
-    other = small.select("key", F.col("id").alias("hub"), F.col("label").alias("hub_label"))
-    pairs = small.join(other, "key").where("label < hub_label").select("id", "hub")
-    pairs = pairs.select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub")).distinct()
-    pairs = pairs.join(first, ["id", "hub"], "left_anti")
-    near = _compared(pairs, sets).where("similar").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-
-    kind = classes.schema["id"].dataType.simpleString()
-    cells = _cells(mixed.where(F.col("size") > SMALL_BUCKET)).join(sets, "id")
-    return links.union(near).union(cells.groupBy("key", "low", "high").applyInArrow(_linked, f"a {kind}, b {kind}"))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept``.
 
     ``kept`` holds for one document of each group, the one with the smallest id.
     """
-    signed = stored(signatures(docs, id_col, text_col), "signatures")
-    same_set = ["set_a", "set_b", "n_shingles"]
-    classes = stored(signed.where("n_shingles > 0").groupBy(*same_set)
-                           .agg(F.min("id").alias("id"), F.first("collections").alias("collections")), "classes")
-    groups = connected_components(similar_pairs(classes, docs, id_col, text_col))
-    member_of = (classes.join(groups, "id", "left")
-                        .select(*same_set, F.coalesce("component", "id").alias("component_id")))
-    return (signed.join(member_of, same_set, "left")
-                  .select(F.col("id").alias(id_col), "n_shingles",
-                          F.coalesce("component_id", "id").alias("component_id"))
-                  .withColumn("kept", F.col(id_col) == F.col("component_id")))
+    signed = stored(hashed_sets(docs, id_col, text_col, _collections, COLLECTIONS), "signatures")
+    classes = stored(signed.where("n_shingles > 0").groupBy(*SAME_SET)
+                           .agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
+    rows = stored(_buckets(classes), "buckets")
+    hubs = rows.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
+    stars = stored(rows.join(hubs, "key").where("id > hub").select("id", "hub").distinct(), "stars")
+    links = similar_links(stars, docs, id_col, text_col, SIMILARITY_PERCENT)
+    return with_groups(signed, classes, links, id_col).withColumn("kept", F.col(id_col) == F.col("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

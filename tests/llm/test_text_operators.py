@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arbor.llm import decontaminate, language, licences, line_dedup, near_dedup, pieces, pii, quality, quotes, warc
+from arbor.llm import decontaminate, language, licences, line_dedup, linking, near_dedup, pieces, pii, quality, quotes, warc
 from arbor.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, source string, kept string"
@@ -77,8 +77,8 @@ def test_independent_edits_of_one_template_match_all_pairs(spark, monkeypatch):
     links = [(a, b) for a, b in combinations(range(500), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     group = {n: n for n in range(500)} | dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     frame = spark.createDataFrame(rows, "doc_id bigint, text string")
-    for weight in (near_dedup.CELL_WEIGHT, 1 << 16):  # whole buckets, and buckets cut into cells
-        monkeypatch.setattr(near_dedup, "CELL_WEIGHT", weight)
+    for weight in (linking.CELL_WEIGHT, 1 << 16):  # whole buckets, and buckets cut into cells
+        monkeypatch.setattr(linking, "CELL_WEIGHT", weight)
         assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(frame).collect()} == group
 
 
