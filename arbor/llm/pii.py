@@ -162,11 +162,11 @@ def _term_documents(docs: DataFrame, text_col: str, wanted: np.ndarray) -> DataF
 def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     """(value, term, share): how much of each value's information a term near it gives away."""
     near = found.select("id", F.explode("near").alias("n")).select("id", "n.*")
-    # One row per distinct passage, so copies add no evidence.
-    evidence = near.groupBy("value", "passage").agg(F.first("terms.term").alias("terms"))
-    pairs = stored(evidence.select("value", F.explode(F.array_distinct("terms")).alias("term"))
-                           .groupBy("value", "term").agg(F.count("*").alias("together"))
-                           .where(F.col("together") >= MIN_EVIDENCE), "value-terms")
+    # One row per distinct passage, so copies add no evidence; shares are counted in documents.
+    evidence = near.groupBy("value", "passage").agg(F.first("terms.term").alias("terms"), F.count_distinct("id").alias("docs"))
+    pairs = stored(evidence.select("value", "docs", F.explode(F.array_distinct("terms")).alias("term"))
+                           .groupBy("value", "term").agg(F.count("*").alias("passages"), F.sum("docs").alias("together"))
+                           .where(F.col("passages") >= MIN_EVIDENCE), "value-terms")
     values = near.groupBy("value").agg(F.count_distinct("id").alias("value_docs"))
     total = F.lit(float(max(found.count(), 2)))
     information = F.greatest(-F.log2(F.col("value_docs") / total), F.lit(1e-9))
@@ -250,8 +250,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def written(s: Column) -> Column:
         return F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])
 
+    def of_kind(kind: int) -> Column:
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
     direct = F.filter("spans", lambda s: s["kind"] != TERM)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-              for k, name in enumerate(KINDS[:TERM])]
+    counts = [F.size(of_kind(k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS[:TERM])]
     return found.select("doc_id", *counts, F.sha2(F.array_join(F.transform(direct, written), ","), 256).alias("base_sha256"),
                         F.array_join(F.transform("spans", written), ",").alias("spans"))
