@@ -191,7 +191,7 @@ def n_best(word: bytes, vocabulary: Vocabulary, n: int) -> list[tuple[int, list[
                 ids.append(piece)
             found.append((-cost, ids))
         for before, piece, score in arriving[at]:
-            tick += 1
+            tick -= 1  # of equal paths the newest goes on, so that the search does not spread over all of them
             heapq.heappush(queue, (-(forward[before] + done + score), tick, before, done + score, (piece, tail)))
     return found
 
@@ -237,7 +237,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
                 opens[at[:-1][full]] = True
                 word_at = np.append(np.flatnonzero(opens), len(text))
                 hashes = range_hash(running_hash(text), word_at[:-1], word_at[1:])
-                _, sample, group = np.unique(hashes, return_index=True, return_inverse=True)
+                hashes, sample, group = np.unique(hashes, return_index=True, return_inverse=True)
                 length = np.diff(word_at)[sample]
                 distinct = text[_ragged(word_at[sample], length)]
                 best = best_pieces(distinct, np.concatenate([[0], np.cumsum(length)]), vocabulary)
@@ -256,24 +256,31 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
                     others.append(alternatives(places, held, piece_at[words[r]:words[r + 1] + 1] - piece_at[words[r]], known)
                                   if held else [])
                 lists = pa.ListArray.from_arrays(piece_at[words].astype(np.int32), pa.array(ids.astype(np.int32)))
-                back, back_at = decoded_bytes(lists, vocabulary)
-                wrong = np.concatenate([[0], np.cumsum(back != data)]) if len(back) == len(data) else np.arange(len(data) + 1)
+                back, size = _piece_bytes(best.ids, vocabulary)
+                back_at = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(best.count)])]
+                same = range_hash(running_hash(back), back_at[:-1], back_at[1:]) == hashes
+                wrong = np.concatenate([[0], np.cumsum(~same[group])])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, rows), lists, pa.array((score_at[words[1:]] - score_at[words[:-1]]) / _UNIT),
                     pa.array(others, arrow_alternatives),
-                    pa.array((wrong[offsets[1:]] == wrong[offsets[:-1]]) & (np.diff(back_at) == np.diff(offsets))),
+                    pa.array(wrong[words[1:]] == wrong[words[:-1]]),
                 ], names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
+def _piece_bytes(pieces: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces one after the other, and how many each has."""
+    size = np.array([len(p) for p in vocabulary.pieces])
+    flat = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
+    return flat[_ragged((np.cumsum(size) - size)[pieces], size[pieces])], size[pieces]
+
+
 def decoded_bytes(ids: pa.ListArray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and row offsets of the texts that lists of piece ids stand for."""
-    size = np.array([len(p) for p in vocabulary.pieces])
-    flat, at = np.frombuffer(b"".join(vocabulary.pieces), np.uint8), ids.offsets.to_numpy()
-    pieces = ids.values.to_numpy()[at[0]:at[-1]]
-    out = flat[_ragged((np.cumsum(size) - size)[pieces], size[pieces])]
-    ends = np.concatenate([[0], np.cumsum(size[pieces])])[at - at[0]]
+    at = ids.offsets.to_numpy()
+    out, size = _piece_bytes(ids.values.to_numpy()[at[0]:at[-1]], vocabulary)
+    ends = np.concatenate([[0], np.cumsum(size)])[at - at[0]]
     full = np.diff(ends) > 0
     return np.delete(out, ends[:-1][full]), ends - np.concatenate([[0], np.cumsum(full)])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -294,3 +295,10 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
         held = after
     assert counts[-1] > 0.6 * docs.count()
     assert corpus_pipeline.encode_pieces(spark, held, small_dir).where("exact").count() == counts[-1]
+
+
+def test_long_runs_of_one_character_are_searched_quickly(vocabulary):
+    start = time.process_time()
+    found = pieces.n_best(b"-" * 10_000, vocabulary, 3)
+    assert len(found) == 3 and found[0][0] >= found[1][0] >= found[2][0]
+    assert time.process_time() - start < 5
