@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arbor.llm.bitmap import hash_bitmap, possible
 from arbor.llm.components import connected_components
 from arbor.llm.segments import ASCII_SPACES, LOWER, mix, segments, shingles, steps
 from arbor.llm.storage import stored
@@ -179,6 +180,22 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and texts of the wanted documents.
+
+    A bitmap of fixed size first drops texts that cannot be wanted, which spares their shuffle.
+    """
+    code = F.xxhash64(id_col).alias("code")
+    flags = hash_bitmap(wanted.select(code), "code")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select([0, 1]).take(pa.array(possible(flags, batch.column(2).to_numpy().view(np.uint64))))
+
+    texts = docs.select(id_col, text_col)
+    return docs.select(id_col, text_col, code).mapInArrow(run, texts.schema).join(wanted, id_col, "left_semi")
+
+
 def similar_links(stars: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int, pairs: DataFrame | None = None) -> DataFrame:
     """Confirmed links (a, b) that connect all similar classes among the candidates.
 
@@ -187,8 +204,8 @@ def similar_links(stars: DataFrame, docs: DataFrame, id_col: str, text_col: str,
     """
     pairs = stars.limit(0) if pairs is None else pairs
     every = stars.union(pairs)
-    wanted = every.select("id").union(every.select("hub")).select(F.col("id").alias(id_col)).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, id_col, "left_semi"), id_col, text_col), "shingle-sets")
+    wanted = stored(every.select("id").union(every.select("hub")).select(F.col("id").alias(id_col)).distinct(), "wanted")
+    sets = stored(shingle_sets(_texts_of(docs, wanted, id_col, text_col), id_col, text_col), "shingle-sets")
 
     nearest = pairs.groupBy("id").agg(F.min("hub").alias("hub"))
     links = stored(_confirmed(stars.union(nearest).distinct(), sets, percent), "links")
