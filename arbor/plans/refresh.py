@@ -31,7 +31,7 @@ from arbor.operators.versions import current_roster, current_volume
 from arbor.plans.common import CURRENT_ROSTER_SQL, TOPLINES_SQL
 from arbor.plans.hierarchy import GENERATIONS_SQL, output_folder
 from arbor.session import cut_lineage
-from arbor.sources.storage import write_partitions, write_table
+from arbor.sources.storage import catalog_table, replace_in_table, write_partitions, write_table
 from arbor.sources.tables import (ACCOUNT_VOLUME_SCHEMA, REP_ROSTER_SCHEMA, read_account_volume,
                                   read_calendar, read_official_roster, read_rep_roster)
 
@@ -189,7 +189,26 @@ def refresh_toplines(spark: SparkSession, roster_rows: DataFrame, table: str,
         campaigns = [r[0] for r in campaigns.distinct().collect()]
     if campaigns is not None:
         roster_rows = roster_rows.where(F.col("campaign").isin(list(campaigns)))
-    write_partitions(label_roster(current_roster(roster_rows)), table, "campaign")
+    write_partitions(cut_lineage(label_roster(current_roster(roster_rows))), table, "campaign", campaigns)
+
+
+def refresh_table_labels(spark: SparkSession, name: str, campaigns=None, house_max_id: int = 500) -> None:
+    """Give the members of catalog table ``name`` their topline_id and generation, in that table.
+
+    The table holds one row per campaign and member and is partitioned by campaign; its other
+    columns and the campaigns not chosen stay as they are.  A missing table is an error and
+    creates none; when labelling fails, the table is untouched.
+    """
+    if catalog_table(spark, name) is None:
+        raise ValueError(f"there is no table {name}")
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if partitions != ["campaign"]:
+        raise ValueError(f"table {name} must be partitioned by campaign")
+    members = spark.table(name)
+    if campaigns is not None:
+        members = members.where(F.col("campaign").isin(list(campaigns)))
+    labels = assign_toplines(members, house_max_id).select("campaign", "id", "topline_id", "generation")
+    replace_in_table(members.drop("topline_id", "generation").join(labels, ["campaign", "id"]), name)
 
 
 def topline_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -207,7 +226,7 @@ def generation_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     official = read_official_roster(spark, data_dir).dropDuplicates()
     if campaigns is not None:
         official = official.where(F.col("campaign").isin(list(campaigns)))
-    write_partitions(assign_generations(official), f"{out}/generations", "campaign")
+    write_partitions(cut_lineage(assign_generations(official)), f"{out}/generations", "campaign", campaigns)
     return _labelled_back(spark, f"{out}/generations",
                           ["campaign", "id", "sponsor_id", "generation"])
 

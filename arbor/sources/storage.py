@@ -14,17 +14,57 @@ did anything.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from arbor.session import cut_lineage
 
 TABLE_TYPES = {"MANAGED", "EXTERNAL"}
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str = "campaign") -> None:
-    """Replace the partitions present in ``df`` at ``path``; keep all others."""
+def write_partitions(df: DataFrame, path: str, partition_col: str = "campaign", replaced: Iterable | None = None) -> None:
+    """Replace the partitions present in ``df`` at ``path``; keep all others.
+
+    ``replaced`` names partitions that ``df`` stands for as a whole: those without rows in it
+    become empty.
+    """
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
+    if replaced is None:
+        return
+    spark, chosen = df.sparkSession, F.col(partition_col).isin(list(replaced))
+    held = {r[0] for r in df.where(chosen).select(partition_col).distinct().collect()}
+    try:
+        stored = spark.read.parquet(path).where(chosen).select(partition_col).distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        stored = []
+    for value in sorted(r[0] for r in stored if r[0] not in held):
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
+def replace_in_table(df: DataFrame, name: str) -> None:
+    """Replace the partitions of catalog table ``name`` that ``df`` has rows of; keep all others.
+
+    ``df`` may come from the table itself: it is computed and stored in full before the table
+    is touched, and the new files take their place only when all of them are written.
+    """
+    spark = df.sparkSession
+    rows = cut_lineage(df.select(spark.table(name).columns))
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    spark.catalog.refreshTable(name)
 
 
 def write_table(df: DataFrame, path: str, partition_col: str | None = "campaign") -> None:
@@ -35,7 +75,8 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = "campaign"
     writer.parquet(path)
 
 
-def _catalog_table(spark: SparkSession, name: str):
+def catalog_table(spark: SparkSession, name: str):
+    """The table of that name in any case, or None; views don't count."""
     if not spark.catalog.tableExists(name):
         return None
     table = spark.catalog.getTable(name)
@@ -49,7 +90,7 @@ def drop_table_if_exists(spark: SparkSession, name: str) -> bool:
 
     Views are left alone.  Returns whether a table was dropped.
     """
-    if _catalog_table(spark, name) is None:
+    if catalog_table(spark, name) is None:
         return False
     spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": name})
     return True
@@ -60,7 +101,7 @@ def truncate_table_if_exists(spark: SparkSession, name: str) -> bool:
 
     Views are left alone.  Returns whether a table was emptied.
     """
-    if _catalog_table(spark, name) is None:
+    if catalog_table(spark, name) is None:
         return False
     spark.sql("TRUNCATE TABLE IDENTIFIER(:t)", args={"t": name})
     return True

@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from arbor.plans import branches, hierarchy, history, periods, quality, refresh, structure
+from arbor.plans import (branches, closing, hierarchy, history, payouts, periods, quality, recovery, refresh, spells,
+                         structure)
 from arbor.plans.common import TOPLINES_SQL
 
 CASES = {
@@ -85,6 +86,10 @@ CASES = {
                                     refresh.INCREMENTAL_TOPLINE_REFRESH_SQL),
     "topline_refresh_resumable": (refresh.topline_refresh_resumable,
                                   refresh.TOPLINE_REFRESH_RESUMABLE_SQL),
+    "volume_recovery": (recovery.volume_recovery, recovery.VOLUME_RECOVERY_SQL),
+    "branch_figures_bridge": (closing.branch_figures_bridge, closing.BRANCH_FIGURES_BRIDGE_SQL),
+    "commission_run": (payouts.commission_run, payouts.COMMISSION_RUN_SQL),
+    "member_history": (spells.member_history, spells.MEMBER_HISTORY_SQL),
 }
 
 
@@ -124,7 +129,8 @@ def test_report_matches_reference_sql(spark, duck, small_dir, name):
 
 
 DIRTY_SENSITIVE = ["toplines", "generations", "roster_versions", "volume_restatements",
-                   "account_key_changes", "orphan_members", "unmatched_volume", "roster_ingest"]
+                   "account_key_changes", "orphan_members", "unmatched_volume", "roster_ingest",
+                   "volume_recovery", "branch_figures_bridge", "commission_run", "member_history"]
 
 
 @pytest.fixture(scope="module")
