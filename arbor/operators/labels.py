@@ -25,8 +25,8 @@ Generation labelling (official roster)
     On the upline chain this is: the *nearest* labelled seed, plus the
     distance to it.
 
-Both are computed from one upline walk (``arbor.operators.upline``), so no
-rule needs its own recursion.
+Both are found by the same walk (``arbor.operators.upline.marked_upline``),
+which carries single values and not the chains.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbor.operators.upline import chain_columns, upline
+from arbor.operators.upline import chain_columns, marked_upline, upline
 
 HOUSE_MAX_ID = 500
 # Company house accounts that carry generation 0 in the official roster.
@@ -111,24 +111,16 @@ def assign_toplines(members: DataFrame, house_max_id: int = HOUSE_MAX_ID,
     edges = members.select("campaign", "id", "sponsor_id")
     if campaigns is not None:
         edges = edges.where(F.col("campaign").isin(list(campaigns)))
-    walk = upline(unique_members(edges), hot_max_id=house_max_id)
-    return toplines_from_upline(walk, house_max_id)
-
-
-def generation_columns(house_ids: tuple[int, ...] = NAMED_HOUSE_IDS,
-                       no_sponsor_ids: tuple[int, ...] = NO_SPONSOR_IDS) -> Column:
-    """Official generation from the upline columns (nearest seed, first label wins)."""
-    chain, sponsors = chain_columns()
-    gen_one_sponsors = list(no_sponsor_ids) + list(house_ids)
-
-    def seed_generation(c: Column, s: Column) -> Column:
-        return (F.when(s.isin(gen_one_sponsors), F.lit(1))
-                 .when(c.isin(list(house_ids)), F.lit(0))
-                 .when(s.isNull(), F.lit(1)))
-
-    seeds = F.zip_with(chain, sponsors, seed_generation)
-    nearest = F.array_position(F.transform(seeds, lambda x: x.isNotNull()), True).cast("int")
-    return F.when(nearest > 0, F.element_at(seeds, nearest) + nearest - 1).cast("int")
+    is_root = F.col("sponsor_id").isNull() | (F.col("sponsor_id") <= house_max_id)
+    seed = F.when((F.col("id") > house_max_id) & is_root, F.col("id"))
+    found, looped = marked_upline(unique_members(edges), seed, farthest=True, hot_max_id=house_max_id)
+    reached = F.col("mark").isNotNull()
+    labels = found.select("campaign", "id", "sponsor_id", F.when(reached, F.col("mark")).when(is_root, F.col("id")).alias("topline_id"),
+                          F.when(reached, F.col("distance") + 1).when(is_root, 1).cast("int").alias("generation"))
+    if looped.isEmpty():
+        return labels
+    # Whether a loop holds a seed, and what lies before it, takes the whole chain of these few.
+    return labels.unionByName(toplines_from_upline(upline(looped, hot_max_id=house_max_id), house_max_id))
 
 
 def assign_generations(members: DataFrame, house_ids: tuple[int, ...] = NAMED_HOUSE_IDS,
@@ -142,9 +134,13 @@ def assign_generations(members: DataFrame, house_ids: tuple[int, ...] = NAMED_HO
     edges = members.select("campaign", "id", "sponsor_id")
     if campaigns is not None:
         edges = edges.where(F.col("campaign").isin(list(campaigns)))
-    walk = upline(unique_members(edges), hot_max_id=hot_max_id)
-    return walk.select("campaign", "id", "sponsor_id",
-                       generation_columns(house_ids, no_sponsor_ids).alias("generation"))
+    first = (F.when(F.col("sponsor_id").isin([*no_sponsor_ids, *house_ids]), 1)
+              .when(F.col("id").isin(list(house_ids)), 0)
+              .when(F.col("sponsor_id").isNull(), 1))
+    found, looped = marked_upline(unique_members(edges), first, farthest=False, hot_max_id=hot_max_id)
+    # A chain that runs in a loop and has met no label never will.
+    return found.select("campaign", "id", "sponsor_id", (F.col("mark") + F.col("distance")).cast("int").alias("generation")).unionByName(
+        looped.select("*", F.lit(None).cast("int").alias("generation")))
 
 
 def generation_counts(labelled: DataFrame) -> DataFrame:

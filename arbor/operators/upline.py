@@ -73,6 +73,68 @@ def _extend(joined: DataFrame, keep_cols: list[str]) -> DataFrame:
                          new_done.alias("done"))
 
 
+def join_next(pending: DataFrame, target: DataFrame, group_cols: list[str], hot_max_id: int | None) -> DataFrame:
+    """Left join of each pending row to the row its ``tail`` points at.
+
+    Columns of ``target`` start with ``_t_``.  House accounts are pointed at by so many rows
+    that theirs are joined in copies.
+    """
+    def cond(left: DataFrame, right: DataFrame) -> Column:
+        c = left["tail"] == right["_t_id"]
+        for col in group_cols:
+            c = c & (left[col] == right[f"_t_{col}"])
+        return c
+
+    if hot_max_id is None:
+        return pending.join(target, cond(pending, target), "left")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(HOUSE_COPIES - 1)))
+    hot_side = target.where(F.col("_t_id") <= hot_max_id).withColumn("_t_copy", copies)
+    cold_side = target.where(F.col("_t_id") > hot_max_id)
+    hot = (pending.where(F.col("tail") <= hot_max_id)
+                  .withColumn("_copy", F.pmod(F.xxhash64("id"), F.lit(HOUSE_COPIES)).cast("int")))
+    cold = pending.where(F.col("tail") > hot_max_id)
+    same_copy = hot["_copy"] == hot_side["_t_copy"]
+    return (hot.join(hot_side, cond(hot, hot_side) & same_copy, "left").drop("_copy", "_t_copy")
+               .unionByName(cold.join(cold_side, cond(cold, cold_side), "left")))
+
+
+def marked_upline(edges: DataFrame, mark: Column, farthest: bool, hot_max_id: int | None = 500) -> tuple[DataFrame, DataFrame]:
+    """The nearest or farthest marked member on each chain ``[id] + up``, without the chain.
+
+    ``mark`` is a value, null on unmarked rows.  Returns (rows with ``mark`` and ``distance``,
+    the hops to the member that has it; rows whose chain runs into a loop).  A row carries four
+    values through the rounds, however deep it stands: the mark, its distance, where its chain
+    goes on and after how many hops.  Every round finishes some of the rows that can end, so when
+    none did, the rest are loops and what hangs below them; their whole chains are among them.
+    """
+    ends = F.col("tail").isNull()
+    if not farthest:
+        ends = ends | F.col("mark").isNotNull()
+    state = edges.select("campaign", "id", "sponsor_id", mark.alias("mark"), F.lit(0).alias("distance"),
+                         F.col("sponsor_id").alias("tail"), F.lit(1).alias("hops")).withColumn("done", ends)
+    state = cut_lineage(state)
+    left = state.where(~F.col("done")).count()
+    while left:
+        pending = state.where(~F.col("done"))
+        joined = join_next(pending, state.select([F.col(c).alias(f"_t_{c}") for c in state.columns if c != "sponsor_id"]), ["campaign"], hot_max_id)
+        found, beyond = F.col("_t_id").isNotNull(), F.col("_t_mark").isNotNull()
+        takes = beyond if farthest else beyond & F.col("mark").isNull()
+        joined = joined.select(
+            "campaign", "id", "sponsor_id", F.when(takes, F.col("_t_mark")).otherwise(F.col("mark")).alias("mark"),
+            F.when(takes, F.col("hops") + F.col("_t_distance")).otherwise(F.col("distance")).alias("distance"),
+            F.when(found, F.col("_t_tail")).otherwise(F.col("tail")).alias("tail"),
+            (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), F.coalesce("_t_done", F.lit(True)).alias("done"))
+        state = cut_lineage(state.where("done").unionByName(joined))
+        parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if state.rdd.getNumPartitions() > 2 * parts:
+            state = state.coalesce(parts)
+        before, left = left, state.where(~F.col("done")).count()
+        if left == before:
+            break
+    kept = ["campaign", "id", "sponsor_id"]
+    return state.where("done").select(*kept, "mark", "distance"), state.where(~F.col("done")).select(kept)
+
+
 def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
            id_col: str = "id", parent_col: str = "sponsor_id",
            hot_max_id: int | None = 500, max_rounds: int = 64) -> DataFrame:
@@ -103,24 +165,7 @@ def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
                               F.col("id").alias("_t_id"), F.col("up").alias("_t_up"),
                               F.col("tail").alias("_t_tail"), F.col("done").alias("_t_done"))
 
-        def cond(left: DataFrame, right: DataFrame) -> Column:
-            c = left["tail"] == right["_t_id"]
-            for col in g:
-                c = c & (left[col] == right[f"_t_{col}"])
-            return c
-
-        if hot_max_id is None:
-            joined = pending.join(target, cond(pending, target), "left")
-        else:
-            copies = F.explode(F.sequence(F.lit(0), F.lit(HOUSE_COPIES - 1)))
-            hot_side = target.where(F.col("_t_id") <= hot_max_id).withColumn("_t_copy", copies)
-            cold_side = target.where(F.col("_t_id") > hot_max_id)
-            hot = (pending.where(F.col("tail") <= hot_max_id)
-                          .withColumn("_copy", F.pmod(F.xxhash64("id"), F.lit(HOUSE_COPIES)).cast("int")))
-            cold = pending.where(F.col("tail") > hot_max_id)
-            same_copy = hot["_copy"] == hot_side["_t_copy"]
-            joined = (hot.join(hot_side, cond(hot, hot_side) & same_copy, "left").drop("_copy", "_t_copy")
-                      .unionByName(cold.join(cold_side, cond(cold, cold_side), "left")))
+        joined = join_next(pending, target, g, hot_max_id)
         advanced = _extend(joined, [*g, "id", "sponsor_id"])
         state = cut_lineage(finished.unionByName(advanced))
         # Each round appends partitions; merge them back without a shuffle.
