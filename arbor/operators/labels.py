@@ -84,14 +84,16 @@ def topline_columns(house_max_id: int = HOUSE_MAX_ID) -> tuple[Column, Column]:
     return topline, generation
 
 
+def loop_message(seed: Column) -> Column:
+    return F.concat(F.lit("sponsor cycle through seed "), seed.cast("string"), F.lit(" in campaign "), F.col("campaign").cast("string"))
+
+
 def seed_cycle_check(df: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
     """Fail when a seed sits on a sponsor cycle (its walk would never end)."""
     is_seed = (F.col("id") > house_max_id) & (
         F.col("sponsor_id").isNull() | (F.col("sponsor_id") <= house_max_id))
     on_cycle = F.col("tail").isNotNull() & (F.col("tail") == F.col("id"))
-    message = F.concat(F.lit("sponsor cycle through seed "), F.col("id").cast("string"),
-                       F.lit(" in campaign "), F.col("campaign").cast("string"))
-    return fail_when(df, is_seed & on_cycle, message)
+    return fail_when(df, is_seed & on_cycle, loop_message(F.col("id")))
 
 
 def toplines_from_upline(walk: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> DataFrame:
@@ -115,9 +117,10 @@ def assign_toplines(members: DataFrame, house_max_id: int = HOUSE_MAX_ID,
     seed = F.when((F.col("id") > house_max_id) & is_root, F.col("id"))
     found, looped = marked_upline(unique_members(edges), seed, farthest=True, hot_max_id=house_max_id)
     reached = F.col("mark").isNotNull()
+    found = fail_when(found, reached & F.coalesce(F.col("tail") == F.col("id"), F.lit(False)), loop_message(F.col("mark")))
     labels = found.select("campaign", "id", "sponsor_id", F.when(reached, F.col("mark")).when(is_root, F.col("id")).alias("topline_id"),
                           F.when(reached, F.col("distance") + 1).when(is_root, 1).cast("int").alias("generation"))
-    if looped.isEmpty():
+    if looped is None:
         return labels
     # Whether a loop holds a seed, and what lies before it, takes the whole chain of these few.
     return labels.unionByName(toplines_from_upline(upline(looped, hot_max_id=house_max_id), house_max_id))
@@ -139,8 +142,8 @@ def assign_generations(members: DataFrame, house_ids: tuple[int, ...] = NAMED_HO
               .when(F.col("sponsor_id").isNull(), 1))
     found, looped = marked_upline(unique_members(edges), first, farthest=False, hot_max_id=hot_max_id)
     # A chain that runs in a loop and has met no label never will.
-    return found.select("campaign", "id", "sponsor_id", (F.col("mark") + F.col("distance")).cast("int").alias("generation")).unionByName(
-        looped.select("*", F.lit(None).cast("int").alias("generation")))
+    labels = found.select("campaign", "id", "sponsor_id", (F.col("mark") + F.col("distance")).cast("int").alias("generation"))
+    return labels if looped is None else labels.unionByName(looped.select("*", F.lit(None).cast("int").alias("generation")))
 
 
 def generation_counts(labelled: DataFrame) -> DataFrame:

@@ -98,16 +98,21 @@ def join_next(pending: DataFrame, target: DataFrame, group_cols: list[str], hot_
                .unionByName(cold.join(cold_side, cond(cold, cold_side), "left")))
 
 
-def marked_upline(edges: DataFrame, mark: Column, farthest: bool, hot_max_id: int | None = 500) -> tuple[DataFrame, DataFrame]:
+def marked_upline(edges: DataFrame, mark: Column, farthest: bool,
+                  hot_max_id: int | None = 500) -> tuple[DataFrame, DataFrame | None]:
     """The nearest or farthest marked member on each chain ``[id] + up``, without the chain.
 
-    ``mark`` is a value, null on unmarked rows.  Returns (rows with ``mark`` and ``distance``,
-    the hops to the member that has it; rows whose chain runs into a loop).  A row carries four
-    values through the rounds, however deep it stands: the mark, its distance, where its chain
-    goes on and after how many hops.  Every round finishes some of the rows that can end, so when
-    none did, the rest are loops and what hangs below them; their whole chains are among them.
+    ``mark`` is a value, null on unmarked rows.  Returns (rows with ``mark``, ``distance``, the
+    hops to the member that has it, and ``tail``; rows left over).  A row carries four values
+    through the rounds, however deep it stands: the mark, its distance, where its chain goes on
+    and after how many hops.
+
+    A row whose chain leads back to itself stands on a loop and is finished (``tail`` is its own
+    id); a mark it has found is on the loop too.  Hops double, so this shows loops of one, two,
+    four ... members.  Every round finishes some of the rows that can end: when none did, the
+    rest are other loops and what hangs below them, left over with their whole chains.
     """
-    ends = F.col("tail").isNull()
+    ends = F.col("tail").isNull() | (F.col("tail") == F.col("id"))
     if not farthest:
         ends = ends | F.col("mark").isNotNull()
     state = edges.select("campaign", "id", "sponsor_id", mark.alias("mark"), F.lit(0).alias("distance"),
@@ -119,11 +124,12 @@ def marked_upline(edges: DataFrame, mark: Column, farthest: bool, hot_max_id: in
         joined = join_next(pending, state.select([F.col(c).alias(f"_t_{c}") for c in state.columns if c != "sponsor_id"]), ["campaign"], hot_max_id)
         found, beyond = F.col("_t_id").isNotNull(), F.col("_t_mark").isNotNull()
         takes = beyond if farthest else beyond & F.col("mark").isNull()
+        comes_back = F.coalesce(F.col("_t_tail") == F.col("id"), F.lit(False))
         joined = joined.select(
             "campaign", "id", "sponsor_id", F.when(takes, F.col("_t_mark")).otherwise(F.col("mark")).alias("mark"),
             F.when(takes, F.col("hops") + F.col("_t_distance")).otherwise(F.col("distance")).alias("distance"),
             F.when(found, F.col("_t_tail")).otherwise(F.col("tail")).alias("tail"),
-            (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), F.coalesce("_t_done", F.lit(True)).alias("done"))
+            (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), (comes_back | F.coalesce("_t_done", F.lit(True))).alias("done"))
         state = cut_lineage(state.where("done").unionByName(joined))
         parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if state.rdd.getNumPartitions() > 2 * parts:
@@ -132,7 +138,9 @@ def marked_upline(edges: DataFrame, mark: Column, farthest: bool, hot_max_id: in
         if left == before:
             break
     kept = ["campaign", "id", "sponsor_id"]
-    return state.where("done").select(*kept, "mark", "distance"), state.where(~F.col("done")).select(kept)
+    if not left:
+        return state.select(*kept, "mark", "distance", "tail"), None
+    return state.where("done").select(*kept, "mark", "distance", "tail"), state.where(~F.col("done")).select(kept)
 
 
 def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
