@@ -4,15 +4,21 @@ Each line hash gathers a HyperLogLog sketch of the sites it stands on.  Sketches
 merge by aggregation, so a line on a third of all pages is still cheap.  Lines
 whose estimate is too close to the threshold to call are counted exactly.
 
-Copied documents carry their lines to many sites too, but that is no boilerplate:
-such lines always stand with the same neighbours.  A second sketch therefore counts
-the different documents around a line, told apart by their longest other line.
+Copied documents carry their lines to many sites too, but that is no boilerplate.
+Two rules keep them apart, and the sites are counted over what they leave:
+
+* documents with the same set of lines count as one document on one site;
+* a document counts only if at least ``OWN_SHARE`` of its text stands in lines that
+  are not spread widely, as pages do that have a text of their own around the boilerplate.
+
 Removing copies is left to document-level deduplication.
 
 Only DataFrame functions run here; no row passes through Python.  Defined cases:
 null texts stay null; blank lines and lines on unnamed (null) sites are never
-counted; a document may end up with an empty text but is never dropped; repeated
-lines inside one document count once.
+counted; repeated lines inside one document count once; very long texts are one row of
+line hashes; repeated rows are copies.  A document of one boilerplate line ends up with an
+empty text but is never dropped; one of several boilerplate lines and nothing else is a
+copied text and stays whole.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,8 +29,8 @@ from pyspark.sql import functions as F
 from arbor.llm.storage import read_table, stored
 
 MIN_SITES = 10
-# Share of a line's documents that must differ in their longest other line.
-MIN_VARIETY = 0.5
+# Least share of a page's text that must be its own for the page to count.
+OWN_SHARE = 0.1
 SKETCH_BITS = 10
 # Three standard errors of a sketch with 2**SKETCH_BITS registers.
 _DOUBT = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
@@ -35,32 +41,40 @@ def _line_hash(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """One row per distinct line of each document: line hash, site, longest other line."""
+    """One row per distinct line of each document: its hash and length, and of the document
+    the site, a hash of its set of lines, their number and their total length."""
     filled = F.filter(F.split(text_col, "\n"), lambda x: F.trim(x) != "")
-    hashed = F.array_distinct(F.transform(filled, lambda x: F.struct(F.length(x).alias("n"), _line_hash(x).alias("line"))))
-    longest = F.array_max("lines")
-    second = F.array_max(F.filter("lines", lambda x: x["line"] != F.col("longest.line")))
+    hashed = F.array_sort(F.array_distinct(F.transform(
+        filled, lambda x: F.struct(_line_hash(x).alias("line"), F.length(F.trim(x)).alias("length")))))
     return (docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), hashed.alias("lines"))
-                .withColumn("longest", longest).withColumn("second", second)
-                .select("id", "site", "longest", "second", F.explode("lines.line").alias("line"))
-                .select("id", "site", "line", F.coalesce(
-                    F.when(F.col("line") == F.col("longest.line"), F.col("second.line")).otherwise(F.col("longest.line")),
-                    F.lit(0)).alias("around")))
+                .select("id", "site", F.xxhash64("lines").alias("page"), F.size("lines").alias("page_lines"),
+                        F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["length"]).alias("page_length"),
+                        F.explode("lines").alias("entry"))
+                .select("id", "site", "page", "page_lines", "page_length", "entry.*"))
+
+
+def _widely_spread(lines: DataFrame, min_sites: int) -> DataFrame:
+    """(line, sites) of the lines whose sketch does not rule out ``min_sites`` sites."""
+    return (lines.where("site is not null").groupBy("line")
+                 .agg(F.count("*").alias("rows"), F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"))
+                 .where(F.col("rows") >= min_sites)
+                 .select("line", F.hll_sketch_estimate("sketch").alias("sites"))
+                 .where(F.col("sites") >= min_sites * (1 - _DOUBT)))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines that stand on at least ``min_sites`` sites, among varied documents."""
-    spread = (lines.where("site is not null").groupBy("line")
-                   .agg(F.count("*").alias("n"), F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"),
-                        F.hll_sketch_agg("around", SKETCH_BITS).alias("around"))
-                   .where(F.col("n") >= min_sites)
-                   .select("line", F.hll_sketch_estimate("sites").alias("sites"),
-                           (F.hll_sketch_estimate("around") >= MIN_VARIETY * F.col("n")).alias("varied"))
-                   .where(F.col("varied") & (F.col("sites") >= min_sites * (1 - _DOUBT))))
-    spread = stored(spread, "line-spread")
+    """Hashes of the lines that stand on at least ``min_sites`` sites, copies left out."""
+    shared = lines.where("site is not null").join(_widely_spread(lines, min_sites), "line", "left_semi")
+    pages = (shared.groupBy("id", "site", "page", "page_length")
+                   .agg(F.sum("length").alias("shared_length"), F.collect_set("line").alias("lines"))
+                   .where(F.col("shared_length") <= (1 - OWN_SHARE) * F.col("page_length")))
+    # Any row of a group of copies has the same lines; the first site stands for all.
+    single = pages.groupBy("page").agg(F.min(F.struct("site", "lines")).alias("one"))
+    counted = stored(single.select("one.site", F.explode("one.lines").alias("line")), "page-lines")
+    spread = stored(_widely_spread(counted, min_sites), "line-spread")
     doubtful = spread.where(F.col("sites") <= min_sites * (1 + _DOUBT)).select("line")
-    exact = (lines.join(doubtful, "line", "left_semi").groupBy("line")
-                  .agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites))
+    exact = (counted.join(doubtful, "line", "left_semi").groupBy("line")
+                    .agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites))
     return spread.where(F.col("sites") > min_sites * (1 + _DOUBT)).select("line").union(exact.select("line"))
 
 
@@ -69,7 +83,10 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with boilerplate lines cut from the text and ``lines_removed`` added."""
     lines = stored(document_lines(docs, id_col, text_col, site_col), "lines")
     doomed = (lines.join(boilerplate_lines(lines, min_sites), "line", "left_semi")
-                   .groupBy(F.col("id").alias(id_col)).agg(F.collect_set("line").alias("_doomed")))
+                   .groupBy(F.col("id").alias(id_col), "page")
+                   .agg(F.collect_set("line").alias("_doomed"), F.first("page_lines").alias("_lines"))
+                   .where((F.col("_lines") == 1) | (F.size("_doomed") < F.col("_lines")))
+                   .groupBy(id_col).agg(F.array_distinct(F.flatten(F.collect_list("_doomed"))).alias("_doomed")))
     every = F.split(text_col, "\n")
     kept = F.filter(every, lambda x: ~F.array_contains("_doomed", _line_hash(x)))
     return (docs.drop("lines_removed").join(doomed, id_col, "left")

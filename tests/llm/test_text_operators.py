@@ -160,6 +160,18 @@ def test_sites_near_the_threshold_are_counted_exactly(spark):
     assert found == [spark.range(1).select(F.xxhash64(F.lit("ten sites"))).first()[0]]
 
 
+def test_whole_footers_go_from_pages_and_from_their_copies(spark):
+    # Made-up pages: a footer longer than the page's own text, and one page copied more often than all others together.
+    footer = "Copyright Example Corp, all rights reserved everywhere\nShare this page"
+    rows = [(n, f"{' '.join(words(n, 5))}\n{footer}", f"s{n % 20}") for n in range(100)]
+    rows += [(1000 + n, f"{' '.join(words(999, 5))}\n{footer}", f"s{n % 20}") for n in range(300)]
+    article = [" ".join(words(2000 + k, 12)) for k in range(4)]
+    rows += [(2000 + n, "\n".join(article), f"s{n % 20}") for n in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    cut = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_boilerplate(frame).collect()}
+    assert cut == {i: (text, 0) if i >= 2000 else (text.split("\n")[0], 2) for i, text, _ in rows}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return pieces.default_vocabulary()
