@@ -283,6 +283,24 @@ def test_licences_are_read_and_inherited(spark):
     assert licences.scan_licences(frame.limit(0)).count() == 0
 
 
+def test_licence_variants_are_told_apart(spark):
+    full = dict(licences.templates()[-12:])
+    gnu = licences.GNU_HEADER.format(name="GNU General Public License", version="2")
+    # Made-up copyright holders.
+    cases = [("MIT", "MIT License"), ("GPL-2.0", "GNU General Public License, version 2"), ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
+             ("All-Rights-Reserved", "Copyright 2021 Example Corp. All rights reserved."), ("LGPL-3.0", "// SPDX-License-Identifier: LGPL-3.0-only"),
+             ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."), ("ISC", "License: ISC"),
+             ("GPL-2.0", "# parser.py - reads things\n# Copyright (C) 2020 A. Nobody\n#\n# " + "\n# ".join(re.findall(".{1,70}(?: |$)", gnu)) + "\n\ncode"),
+             ("BSD-2-Clause", "Copyright (c) 2019, Example Corp.\n" + full["BSD-2-Clause"].split("\n", 2)[2]), ("BSD-3-Clause", full["BSD-3-Clause"]),
+             *[(n, full[n].replace("\n", "\n   ")) for n in ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Apache-2.0", "ISC")]]
+    rows = [(n, f"{n}/{'LICENSE' if text.count(chr(10)) > 15 else 'x.py'}", text) for n, (_, text) in enumerate(cases)]
+    rows += [(100 + n, f"{n}/y.txt", " ".join(words(n, 40)) + " of the 2 or 3") for n in range(50)]
+    frame = spark.createDataFrame(rows, "file_id bigint, path string, text string")
+    found = {r.file_id: r.licence for r in licences.scan_licences(frame).collect()}
+    assert [found[n] for n in range(len(cases))] == [licence for licence, _ in cases]
+    assert all(re.search(licences.HINTS, text) for _, text in licences.templates())
+
+
 def test_a_licence_does_not_depend_on_the_number_of_files(spark):
     texts = ["This article is licensed under CC BY 4.0."] + [f"this article is number {n}" for n in range(19)]
     cosines = []
