@@ -1,79 +1,119 @@
 """Build conversations from messages that quote each other.
 
 Replies carry earlier messages as quoted lines (``> text``, ``> > older text``).  Each
-message is split into its own text and its quoted lines by level.  Quoted lines are
-normalised, hashed and joined to the first message that wrote them; the message quoted
-most at the lowest level is the one replied to.  Following the replies gives the
-conversations, listed in order without the quotes.
-
-A line counts for the first message of its scope that wrote it, so a phrase that
-everybody uses joins to one row, not to all.  Defined cases: a null text is a message
-without text; a quote of an unknown message falls back to the next older level, then to
-none, which starts a conversation; a message never answers itself or a later one;
-messages of one scope with equal order are ordered by id.
+message is split into its own text and its quoted passages by level.  A passage is
+normalised and hashed together with the older levels it carries, and joined to the latest
+earlier message that consists of the same texts.  So a reply to the second "Yes." finds the
+right one by what that one quoted.  Of several matches the lowest quote level counts, then
+the one that agrees on most levels.  Following the replies gives the conversations, listed
+in order without the quotes.
+
+Where only a part of a message is quoted, its single lines are looked up in the same way,
+and the message with most of them counts.  A lookup returns one message, so a phrase that
+everybody uses does not join all its writers to all its quotes.
+
+Only DataFrame functions run here.  Defined cases: a null text is a message without text; a
+quote of an unknown message falls back to the next older level, then to none, which starts a
+conversation; a message never answers itself or a later one; messages of one scope with
+equal order are ordered by id; very long texts are one row of lines; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from arbor.llm.storage import stored
 from arbor.operators.ranking import consecutive_positions
 
-_QUOTE = re.compile(r"(?:[ \t]*>)+")
-_LINES = "own string, quoted array<struct<level: int, line: string>>"
+_MARK = r"^(?:[ \t]*>)+"
+_ROW_BITS = 33
 
 
-def split_quotes(text: str | None) -> tuple[str | None, list[tuple[int, str]]]:
-    """A message's own text, and its quoted lines with their levels."""
-    if text is None:
-        return None, []
-    own, quoted = [], []
-    for line in text.split("\n"):
-        mark = _QUOTE.match(line)
-        if mark:
-            quoted.append((mark[0].count(">"), line[mark.end():].strip()))
-        else:
-            own.append(line)
-    return "\n".join(own).strip("\n"), quoted
+def _hashed(text: Column) -> Column:
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
 
 
 def parse_messages(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    schema = T.StructType([T.StructField("id", messages.schema[id_col].dataType), *T.StructType.fromDDL(_LINES).fields])
-    lines = pa.list_(pa.struct([("level", pa.int32()), ("line", pa.string())]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            split = [split_quotes(t.as_py()) for t in batch.column(1)]
-            quoted = [[{"level": level, "line": line} for level, line in q] for _, q in split]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([own for own, _ in split], pa.string()),
-                                              pa.array(quoted, lines)], names=schema.names)
-
-    return messages.select(id_col, text_col).mapInArrow(run, schema)
-
-
-def _hashed(line: str):
-    return F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), r"\s+", " "))
+    """(id, own, quoted): the own text, and the quoted lines that are not blank with their levels."""
+    lines = F.transform(F.split(text_col, "\n"), lambda line: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, _MARK, 0), "[^>]", "")).alias("level"), line.alias("line")))
+    own = F.array_join(F.transform(F.filter("lines", lambda q: q["level"] == 0), lambda q: q["line"]), "\n")
+    quoted = F.transform(F.filter("lines", lambda q: q["level"] > 0), lambda q: F.struct(
+        q["level"].alias("level"), F.trim(F.regexp_replace(F.regexp_replace(q["line"], _MARK, ""), r"\s+", " ")).alias("line")))
+    return (messages.select(F.col(id_col).alias("id"), lines.alias("lines"))
+                    .select("id", F.btrim(own, F.lit("\n")).alias("own"),
+                            F.coalesce(F.filter(quoted, lambda q: q["line"] != ""), F.array()).alias("quoted")))
+
+
+def _passages(parsed: DataFrame) -> DataFrame:
+    """(id, own, levels, texts): hash of the own text; quote levels in order and a hash of the text on each."""
+    levels = F.array_sort(F.array_distinct("quoted.level"))
+    text = F.transform("levels", lambda n: _hashed(F.array_join(
+        F.transform(F.filter("quoted", lambda q: q["level"] == n), lambda q: q["line"]), " ")))
+    return (parsed.withColumn("levels", levels)
+                  .select("id", F.when(F.trim(F.regexp_replace("own", r"\s+", " ")) != "", _hashed(F.col("own"))).alias("own"),
+                          "levels", text.alias("texts")))
+
+
+def latest_writers(written: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with ``writer``, the latest row of ``written`` before it with the same scope and key.
+
+    Both have scope, key and place.  Rows are sorted over all tasks by key and place, so a key
+    that a third of all messages share is spread too; what a task needs from the tasks before
+    it is one writer for the key it starts with.
+    """
+    rows = written.select("scope", "key", "place", F.col("place").alias("written")).unionByName(quoted, allowMissingColumns=True)
+    # A message's quotes come before its own text, so it never finds itself.
+    ordered = rows.orderBy("scope", "key", "place", F.col("written").isNotNull()).withColumn("row", F.monotonically_increasing_id())
+    ordered = stored(ordered.withColumn("part", F.shiftright("row", _ROW_BITS)), "ordered-passages")
+    before = Window.partitionBy("scope", "key", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    parts = Window.partitionBy("scope", "key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ordered.groupBy("scope", "key", "part").agg(F.max("written").alias("last"))
+                      .withColumn("carried", F.last("last", True).over(parts)).where("carried is not null").drop("last"))
+    return (ordered.withColumn("near", F.last("written", True).over(before)).where("written is null")
+                   .join(carried, ["scope", "key", "part"], "left")
+                   .withColumn("writer", F.coalesce("near", "carried")).where("writer is not null")
+                   .select(*quoted.columns, "writer"))
 
 
 def link_replies(messages: DataFrame, parsed: DataFrame) -> DataFrame:
     """(id, parent) of every message that quotes an earlier one."""
     placed = messages.select("id", "scope", F.struct("order", "id").alias("place"))
-    own = (parsed.select("id", F.explode(F.split("own", "\n")).alias("line")).where(F.trim("line") != "")
-                 .select("id", _hashed("line").alias("line")))
-    first = own.join(placed, "id").groupBy("scope", "line").agg(F.min("place").alias("writer"))
-    quoted = (parsed.select("id", F.explode("quoted").alias("q")).where("q.line != ''")
-                    .select("id", "q.level", _hashed("q.line").alias("line")).distinct())
-    votes = (quoted.join(placed, "id").join(first, ["scope", "line"]).where("writer < place")
-                   .groupBy("id", "level", "writer").agg(F.count("*").alias("lines")))
-    best = F.max_by("writer.id", F.struct(-F.col("level"), "lines", "writer"))
-    return votes.groupBy("id").agg(best.alias("parent"))
+    passages = stored(_passages(parsed).join(placed, "id"), "passages")
+
+    def chain(texts: Column, first: Column, n: Column) -> Column:
+        return F.xxhash64(F.slice(texts, first, n))
+
+    every = F.concat(F.array("own"), "texts")
+    written = (passages.where("own is not null")
+                       .select("scope", "place", F.explode(F.transform(F.sequence(F.lit(1), F.size(every)),
+                                                                       lambda n: chain(every, F.lit(1), n))).alias("key")))
+    # From the lowest level: with any number of older levels.  From each other one: alone, and with all older ones.
+    depth = F.size("levels")
+    spans = F.array_distinct(F.concat(
+        F.transform(F.sequence(F.lit(1), depth), lambda n: F.struct(F.lit(1).alias("first"), n.alias("n"))),
+        F.transform(F.sequence(F.lit(1), depth), lambda k: F.struct(k.alias("first"), F.lit(1).alias("n"))),
+        F.transform(F.sequence(F.lit(1), depth), lambda k: F.struct(k.alias("first"), (depth - k + 1).alias("n")))))
+    quoted = (passages.where(depth > 0).select("id", "scope", "place", "levels", "texts", F.explode(spans).alias("span"))
+                      .select("id", "scope", "place", F.element_at("levels", F.col("span.first")).alias("level"),
+                              F.col("span.n").alias("agreed"), (F.col("span.first") == 1).alias("lowest"),
+                              chain(F.col("texts"), F.col("span.first"), F.col("span.n")).alias("key")))
+    whole = stored(latest_writers(written, quoted), "whole-quotes")
+
+    # Messages whose lowest level is no whole message: look for its lines.
+    partial = parsed.where(F.size("quoted") > 0).join(whole.where("lowest").select("id"), "id", "left_anti")
+    lines = stored(partial.select("id", F.explode("quoted").alias("q")).select("id", "q.level", _hashed(F.col("q.line")).alias("key"))
+                          .distinct().join(placed, "id"), "partial-quotes")
+    own_lines = (parsed.select("id", F.explode(F.split("own", "\n")).alias("line")).select("id", _hashed(F.col("line")).alias("key"))
+                       .join(lines.select("key").distinct(), "key", "left_semi").join(placed, "id"))
+    parts = latest_writers(own_lines, lines).groupBy("id", "level", "writer").agg(F.count("*").alias("agreed"))
+
+    found = (whole.select("id", "level", "writer", "agreed", F.lit(True).alias("whole"))
+                  .unionByName(parts.withColumn("whole", F.lit(False))))
+    best = F.max_by("writer.id", F.struct(-F.col("level"), "whole", "agreed", "writer"))
+    return found.groupBy("id").agg(best.alias("parent"))
 
 
 def _conversations(parents: DataFrame) -> DataFrame:

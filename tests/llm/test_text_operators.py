@@ -272,6 +272,20 @@ def test_replies_are_linked_through_quotes(spark):
     assert quotes.conversations(frame.limit(0)).count() == 0
 
 
+def test_replies_to_repeated_texts_find_the_right_message(spark):
+    # Made-up mails; "Yes." is written by many, and each reply to it also carries the question before it.
+    rows = []
+    for n in range(40):
+        question = f"Is part {n} done?"
+        rows += [(10 * n, n, "a", question), (10 * n + 1, 100 + n, "b", f"> {question}\nYes."),
+                 (10 * n + 2, 200 + n, "a", f"> > {question}\n> Yes.\nThanks.")]
+    rows += [(1000, 150, "c", "> Yes.\nWhich one?"), (1001, 120, "c", "> Yes.\nSo soon?")]
+    frame = spark.createDataFrame(rows, "message_id bigint, sent int, role string, text string")
+    parent = {r.message_id: r.reply_to for r in quotes.conversations(frame).collect()}
+    want = {i: None if i % 10 == 0 else i - 1 for i, *_ in rows[:120]} | {1000: 391, 1001: 201}
+    assert parent == want
+
+
 def test_licences_are_read_and_inherited(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.txt", "nothing"), (3, "a/b/c/COPYING", "Licensed under the "
             "Apache License, Version 2.0"), (4, "a/b/c/d/y.txt", None), (5, "z.txt", "text"), (6, None, "All rights reserved."),
