@@ -191,14 +191,19 @@ def register_sql_functions(spark: SparkSession, calendar_view: str, labels_view:
                          WHERE generation = gen AND campaign = code""")
 
 
-def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the SQL-callable period and head-count functions and evaluate them over the calendar."""
+def _register_over(spark: SparkSession, data_dir: str) -> None:
+    """The three functions over the calendar and current labels of ``data_dir``."""
     # The views are checked for unique codes and ordinals, so max() above
     # only ever sees one value.
     checked_calendar(calendar(spark, data_dir)).createOrReplaceTempView("period_lookup")
     labels = assign_toplines(roster(spark, data_dir)).select("campaign", "id", "generation")
     labels.createOrReplaceTempView("generation_labels")
     register_sql_functions(spark, "period_lookup", "generation_labels")
+
+
+def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the SQL-callable period and head-count functions and evaluate them over the calendar."""
+    _register_over(spark, data_dir)
     return spark.sql("""
         SELECT campaign, get_campaign_id(campaign) AS campaign_id,
                get_campaign(get_campaign_id(campaign), 1) AS next_campaign,
@@ -213,3 +218,26 @@ SELECT c.campaign, c.campaign_id, n.campaign AS next_campaign,
          AS first_generation
 FROM campaign_calendar c LEFT JOIN campaign_calendar n ON n.campaign_id = c.campaign_id + 1
 """
+
+
+def generation_growth(spark: SparkSession, data_dir: str, offset: int = -1) -> DataFrame:
+    """Head count of each generation next to the one ``offset`` periods away, in SQL over the three functions."""
+    _register_over(spark, data_dir)
+    return spark.sql("""
+        WITH generations AS (SELECT DISTINCT campaign, generation FROM generation_labels WHERE generation IS NOT NULL),
+        periods AS (SELECT campaign, get_campaign(get_campaign_id(campaign), :offset) AS other_campaign
+                    FROM (SELECT DISTINCT campaign FROM generations))
+        SELECT g.campaign, g.generation, gen_count_ar(g.generation, g.campaign) AS members, p.other_campaign,
+               CASE WHEN p.other_campaign IS NOT NULL THEN gen_count_ar(g.generation, p.other_campaign) END AS other_members
+        FROM generations g JOIN periods p ON p.campaign = g.campaign""", {"offset": offset})
+
+
+GENERATION_GROWTH_SQL = f"""
+WITH t AS ({TOPLINES_SQL}),
+n AS (SELECT campaign, generation, count(*) AS members FROM t WHERE generation IS NOT NULL GROUP BY ALL)
+SELECT n.campaign, n.generation, n.members, o.campaign AS other_campaign,
+       CASE WHEN o.campaign IS NOT NULL THEN coalesce(m.members, 0) END AS other_members
+FROM n LEFT JOIN campaign_calendar c ON c.campaign = n.campaign
+       LEFT JOIN campaign_calendar o ON o.campaign_id = c.campaign_id - 1
+       LEFT JOIN n m ON m.campaign = o.campaign AND m.generation = n.generation
+"""

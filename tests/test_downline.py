@@ -110,3 +110,19 @@ def test_reports_return_all_levels(spark, out_dir):
     for report in (hierarchy.downline, hierarchy.downline_by_status, hierarchy.downline_sibling_order, hierarchy.downline_level_volume):
         levels = sorted(r.level for r in report(spark, out_dir, start_ids=[first]).collect())
         assert levels == list(range(1, 10)), report.__name__
+
+
+def test_downlines_are_ranges_of_the_index(spark):
+    from arbor.operators.intervals import downline_range, interval_numbers
+    from arbor.operators.upline import upline
+
+    # 1 > (2 > (4, 5 > 6), 3); 7 below an absent sponsor; 8 and 9 sponsor each other, 10 hangs below them; 11 sponsors itself.
+    sponsors = {1: None, 2: 1, 3: 1, 4: 2, 5: 2, 6: 5, 7: 99, 8: 9, 9: 8, 10: 9, 11: 11}
+    rows = [(c, i, s) for c in (201901, 201902) for i, s in sponsors.items()]
+    index = interval_numbers(upline(spark.createDataFrame(rows, "campaign bigint, id bigint, sponsor_id bigint"))).cache()
+    found = {r.id: (r.level, r.position, r.last_position) for r in index.where("campaign = 201901").collect()}
+    assert found == {7: (1, 1, 1), 1: (1, 2, 7), 2: (2, 3, 6), 4: (3, 4, 4), 5: (3, 5, 6), 6: (4, 6, 6), 3: (2, 7, 7),
+                     **{i: (None, None, None) for i in (8, 9, 10, 11)}}
+    assert index.count() == len(rows)
+    below = {i: {r.id for r in downline_range(index, 201902, i).collect()} for i in (1, 2, 6, 8)}
+    assert below == {1: {2, 3, 4, 5, 6}, 2: {4, 5, 6}, 6: set(), 8: set()}

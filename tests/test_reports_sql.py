@@ -10,8 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from arbor.plans import (branches, closing, hierarchy, history, payouts, periods, quality, recovery, refresh, spells,
-                         structure)
+from arbor.plans import (branches, closing, hierarchy, history, intervals, payouts, periods, quality, recovery, refresh,
+                         spells, structure)
 from arbor.plans.common import TOPLINES_SQL
 
 CASES = {
@@ -90,6 +90,8 @@ CASES = {
     "branch_figures_bridge": (closing.branch_figures_bridge, closing.BRANCH_FIGURES_BRIDGE_SQL),
     "commission_run": (payouts.commission_run, payouts.COMMISSION_RUN_SQL),
     "member_history": (spells.member_history, spells.MEMBER_HISTORY_SQL),
+    "downline_index": (intervals.downline_index, intervals.DOWNLINE_INDEX_SQL),
+    "generation_growth": (periods.generation_growth, periods.GENERATION_GROWTH_SQL),
 }
 
 
@@ -130,7 +132,8 @@ def test_report_matches_reference_sql(spark, duck, small_dir, name):
 
 DIRTY_SENSITIVE = ["toplines", "generations", "roster_versions", "volume_restatements",
                    "account_key_changes", "orphan_members", "unmatched_volume", "roster_ingest",
-                   "volume_recovery", "branch_figures_bridge", "commission_run", "member_history"]
+                   "volume_recovery", "branch_figures_bridge", "commission_run", "member_history",
+                   "downline_index", "generation_growth"]
 
 
 @pytest.fixture(scope="module")
