@@ -50,11 +50,21 @@ CALENDAR_SCHEMA = T.StructType([
     T.StructField("end_date", T.DateType()),
 ])
 
+# Website and billing activity per member and campaign.
+MEMBER_ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("campaign", T.LongType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("logins", T.LongType()),
+    T.StructField("brochures", T.LongType()),
+    T.StructField("overdue", MONEY),
+])
+
 SCHEMAS = {
     "rep_roster": REP_ROSTER_SCHEMA,
     "official_roster": OFFICIAL_ROSTER_SCHEMA,
     "account_volume": ACCOUNT_VOLUME_SCHEMA,
     "campaign_calendar": CALENDAR_SCHEMA,
+    "member_activity": MEMBER_ACTIVITY_SCHEMA,
 }
 
 
@@ -81,3 +91,7 @@ def read_account_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_calendar")
+
+
+def read_member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "member_activity")
