@@ -22,7 +22,9 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files as package_files
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +70,7 @@ MIN_COSINE = 0.7
 # Words on a smaller share of the files count as about this rare, so weights don't depend on the number of files.
 RARE_SHARE = 0.001
 # Every template has one of these words; blocks and lines without them are not compared.
-HINTS = r"(?i)licen[cs]e|permission|redistribut|rights reserved|creative commons|\bcc0|\bcc[ -]by"
+HINTS = ["licence", "license", "permission", "redistribut", "rights reserved", "creative commons", "cc0", "cc by", "cc-by"]
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 # Names and years of copyright holders say nothing about the licence.
 _HOLDER = r"(?im)(copyright\s+)?(\(c\)|©|copyright\s+(?=[0-9]{4}))[^\n]*?(all rights reserved|$)"
@@ -93,18 +95,28 @@ def templates() -> list[tuple[str, str]]:
     return found + sorted(full.items())
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda t: t != "")
+
+
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.regexp_replace(text, _HOLDER, "$3")), "[^a-z0-9]+"), lambda t: t != "")
+    return _words(F.regexp_replace(text, _HOLDER, "$3"))
+
+
+def _hints(text: Column) -> Column:
+    return reduce(or_, [F.lower(text).contains(word) for word in HINTS])
 
 
 def _passages(files: DataFrame, id_col: str, path_col: str, text_col: str) -> DataFrame:
     """(id, path, kind, passage, text): what is compared of each file."""
     def hinted(parts: Column, kind: int) -> Column:
-        return F.transform(F.filter(parts, lambda x: x.rlike(HINTS)), lambda x: F.struct(F.lit(kind).alias("kind"), F.trim(x).alias("text")))
+        return F.transform(F.filter(parts, _hints), lambda x: F.struct(F.lit(kind).alias("kind"), F.trim(x).alias("text")))
 
     text = F.col(text_col)
     whole = F.when(_is_licence_file(F.col(path_col)), F.array(F.struct(F.lit(WHOLE_FILE).alias("kind"), text.alias("text"))))
-    parts = F.concat(F.coalesce(whole, F.array()), hinted(F.split(text, r"\n\s*\n"), BLOCK), hinted(F.split(text, "\n"), LINE))
+    # Most texts have no such word at all and are not split.
+    within = F.when(_hints(text), F.concat(hinted(F.split(text, r"\n\s*\n"), BLOCK), hinted(F.split(text, "\n"), LINE)))
+    parts = F.concat(F.coalesce(whole, F.array()), F.coalesce(within, F.array()))
     return (files.where(text.isNotNull())
                  .select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.explode(F.array_distinct(parts)).alias("part"))
                  .select("id", "path", "part.kind", F.md5("part.text").alias("passage"), "part.text"))
@@ -120,7 +132,7 @@ def closest_templates(files: DataFrame, passages: DataFrame, text_col: str) -> D
                            .select("passage", F.explode(_terms(F.col("text"))).alias("term"))
                            .groupBy("passage", "term").agg(F.count("*").alias("times")), "passage-terms")
     total = files.count()
-    rarity = stored(files.select(F.explode(F.array_distinct(_terms(F.col(text_col)))).alias("term"))
+    rarity = stored(files.select(F.explode(F.array_distinct(_words(F.col(text_col)))).alias("term"))
                          .groupBy("term").agg(F.count("*").alias("n"))
                          .join(known.select("term").union(terms.select("term")).distinct(), "term", "left_semi")
                          .select("term", (1 - F.log(F.col("n") / F.lit(total) + RARE_SHARE)).alias("idf")), "rarity")

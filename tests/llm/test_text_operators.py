@@ -312,7 +312,7 @@ def test_licence_variants_are_told_apart(spark):
     frame = spark.createDataFrame(rows, "file_id bigint, path string, text string")
     found = {r.file_id: r.licence for r in licences.scan_licences(frame).collect()}
     assert [found[n] for n in range(len(cases))] == [licence for licence, _ in cases]
-    assert all(re.search(licences.HINTS, text) for _, text in licences.templates())
+    assert all(any(h in text.lower() for h in licences.HINTS) for _, text in licences.templates())
 
 
 def test_a_licence_does_not_depend_on_the_number_of_files(spark):
