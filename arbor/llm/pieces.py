@@ -37,10 +37,12 @@ from arbor.llm.storage import read_table
 N_BEST = 4
 MODEL_FILE = "piece_bpe_32k.model"
 _STEP_BYTES = 1 << 22
+# The lattice takes some hundred times the memory of its words, so it covers about this many bytes at once.
+_LATTICE_BYTES = 1 << 18
 _UNIT = 1_000_000  # scores are whole millionths, so sums compare exactly
 _SPACE, _NEWLINE = 32, 10
 _FILTER_BITS = 22
-_WORDS_KEPT = 100_000
+_WORDS_KEPT = 30_000
 
 
 def _ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -166,6 +168,14 @@ def best_pieces(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -
                 np.minimum.reduceat(loss, offsets[:-1]) if words else loss)
 
 
+def best_in_runs(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> Best:
+    """``best_pieces`` of run after run of words, so that memory does not grow with their number."""
+    ends = np.unique(np.searchsorted(offsets, np.append(np.arange(0, len(data), _LATTICE_BYTES), len(data))))
+    runs = [best_pieces(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], vocabulary)
+            for low, high in zip(ends[:-1], ends[1:])]
+    return Best(*map(np.concatenate, zip(*runs))) if runs else best_pieces(data, offsets, vocabulary)
+
+
 def n_best(word: bytes, vocabulary: Vocabulary, n: int) -> list[tuple[int, list[int]]]:
     """The ``n`` best segmentations of one word: (score, piece ids), best first."""
     forward, arriving = [0] + [None] * len(word), [[] for _ in range(len(word) + 1)]
@@ -240,7 +250,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
                 hashes, sample, group = np.unique(hashes, return_index=True, return_inverse=True)
                 length = np.diff(word_at)[sample]
                 distinct = text[_ragged(word_at[sample], length)]
-                best = best_pieces(distinct, np.concatenate([[0], np.cumsum(length)]), vocabulary)
+                best = best_in_runs(distinct, np.concatenate([[0], np.cumsum(length)]), vocabulary)
 
                 count = best.count[group]
                 ids = best.ids[_ragged((np.cumsum(best.count) - best.count)[group], count)]

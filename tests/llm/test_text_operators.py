@@ -346,3 +346,12 @@ def test_long_runs_of_one_character_are_searched_quickly(vocabulary):
     found = pieces.n_best(b"-" * 10_000, vocabulary, 3)
     assert len(found) == 3 and found[0][0] >= found[1][0] >= found[2][0]
     assert time.process_time() - start < 5
+
+
+def test_words_are_cut_into_runs_without_changing_their_pieces(vocabulary, monkeypatch):
+    words = [b" " + w for w in ("the quick brown fox jumps over ünïcödé and " + "-" * 300 + " ▁ end").encode().split(b" ")]
+    data, offsets = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
+    whole = pieces.best_pieces(data, offsets, vocabulary)
+    for size in (1, 7, 64, 1 << 20):
+        monkeypatch.setattr(pieces, "_LATTICE_BYTES", size)
+        assert all(np.array_equal(a, b) for a, b in zip(pieces.best_in_runs(data, offsets, vocabulary), whole))
