@@ -45,15 +45,17 @@ FREQUENT = 32
 # Sets up to this size index pairs of frequent tokens.
 SHORT_SET = 64
 # Tokens that a task packs at once, and those that meet in one group.
-PACKED = 1 << 21
-GROUPED = 1 << 21
+PACKED = 1 << 19
+GROUPED = 1 << 20
+# Sets that a task remembers, to leave out their copies.
+REMEMBERED = 1 << 17
 
 _HALF = np.uint64(1 << 63)
 _LOW = np.uint64(32)
 
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(set hash, tokens, offsets) of the sets in runs of about PACKED tokens, copies within a run left out."""
+    """(set hash, tokens, offsets) of the sets in runs of about PACKED tokens, most copies left out."""
     seen: set[int] = set()
     names, parts, held = [], [], 0
     for batch in batches:
@@ -67,7 +69,9 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
                     held += len(parts[-1])
             if held >= PACKED:
                 yield np.array(names), np.concatenate(parts), np.cumsum([0, *map(len, parts)])
-                seen, names, parts, held = set(), [], [], 0
+                names, parts, held = [], [], 0
+            if len(seen) >= REMEMBERED:
+                seen.clear()
     if parts:
         yield np.array(names), np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 

@@ -6,6 +6,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from arbor.llm import ngram_join
@@ -77,3 +79,13 @@ def test_prefixes_hold_a_common_token_of_similar_sets():
     for size in range(1, 300):
         least = next(n for n in range(size + 1) if 100 * n >= 80 * size)
         assert ngram_join.prefix_length(size) == size - least + 1
+
+
+def test_copies_are_left_out_across_runs(monkeypatch):
+    monkeypatch.setattr(ngram_join, "PACKED", 1)
+    texts = ["a b c d e f", "g h", None, "a b c d e f", "", "G  h", "i j k l m"]
+    batches = [pa.RecordBatch.from_arrays([pa.array([t], pa.string())], names=["text"]) for t in texts]
+    runs = list(ngram_join._distinct_sets(iter(batches)))
+    assert [np.diff(at).tolist() for _, _, at in runs] == [[2], [1], [1]]
+    monkeypatch.setattr(ngram_join, "REMEMBERED", 1)
+    assert len(list(ngram_join._distinct_sets(iter(batches)))) == 5
