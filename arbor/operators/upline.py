@@ -20,26 +20,44 @@ Scale
 -----
 * Only three narrow columns travel through the loop; wide member columns are
   joined back once by the caller, if at all.
+* Every link of a chain has a recruit, so only members with recruits take part
+  in the rounds.  All others take over their sponsor's result at the end, in
+  one join.
 * Each round joins unfinished rows (keyed by ``tail``) with all rows (keyed
   by ``id``).  Company house accounts (ids up to ``hot_max_id``) sponsor a
-  large share of all members, so their rows are repeated ``HOUSE_COPIES``
-  times and each recruit looks up one of the copies.  Any other hot sponsor
-  is split by adaptive execution's skew-join handling.
-* Every round's state is checkpointed, so a lost executor replays one round,
-  not the loop.
+  large share of all members but are few, so their rows are sent to every
+  task.  Any other hot sponsor is split by adaptive execution's skew-join
+  handling.
+* Every round stores the rows it advanced, so a lost executor replays one
+  round, not the loop; finished rows are not written again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arbor.session import cut_lineage
 
-# House accounts sponsor a large share of all rows; their rows are spread over
-# this many copies, at every size of the roster.
-HOUSE_COPIES = 16
+
+def with_leads(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """``rows``, materialised, with ``leads``: whether the member has recruits in its group."""
+    rows = cut_lineage(rows)
+    sponsors = rows.where(F.col("sponsor_id").isNotNull()).select(*group_cols, F.col("sponsor_id").alias("id")).distinct()
+    named = rows.join(sponsors.withColumn("leads", F.lit(True)), [*group_cols, "id"], "left")
+    return cut_lineage(named.select(*rows.columns, F.coalesce("leads", F.lit(False)).alias("leads")))
+
+
+def together(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def as_target(rows: DataFrame) -> DataFrame:
+    """``rows`` as the side that ``join_next`` looks up."""
+    return rows.select([F.col(c).alias(f"_t_{c}") for c in rows.columns if c != "sponsor_id"])
 
 
 def _extend(joined: DataFrame, keep_cols: list[str]) -> DataFrame:
@@ -77,7 +95,7 @@ def join_next(pending: DataFrame, target: DataFrame, group_cols: list[str], hot_
     """Left join of each pending row to the row its ``tail`` points at.
 
     Columns of ``target`` start with ``_t_``.  House accounts are pointed at by so many rows
-    that theirs are joined in copies.
+    that theirs, few in each group, go to every task.
     """
     def cond(left: DataFrame, right: DataFrame) -> Column:
         c = left["tail"] == right["_t_id"]
@@ -87,15 +105,10 @@ def join_next(pending: DataFrame, target: DataFrame, group_cols: list[str], hot_
 
     if hot_max_id is None:
         return pending.join(target, cond(pending, target), "left")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(HOUSE_COPIES - 1)))
-    hot_side = target.where(F.col("_t_id") <= hot_max_id).withColumn("_t_copy", copies)
-    cold_side = target.where(F.col("_t_id") > hot_max_id)
-    hot = (pending.where(F.col("tail") <= hot_max_id)
-                  .withColumn("_copy", F.pmod(F.xxhash64("id"), F.lit(HOUSE_COPIES)).cast("int")))
-    cold = pending.where(F.col("tail") > hot_max_id)
-    same_copy = hot["_copy"] == hot_side["_t_copy"]
-    return (hot.join(hot_side, cond(hot, hot_side) & same_copy, "left").drop("_copy", "_t_copy")
-               .unionByName(cold.join(cold_side, cond(cold, cold_side), "left")))
+    house = F.broadcast(target.where(F.col("_t_id") <= hot_max_id))
+    others = target.where(F.col("_t_id") > hot_max_id)
+    hot, cold = pending.where(F.col("tail") <= hot_max_id), pending.where(F.col("tail") > hot_max_id)
+    return hot.join(house, cond(hot, house), "left").unionByName(cold.join(others, cond(cold, others), "left"))
 
 
 def marked_upline(edges: DataFrame, mark: Column, farthest: bool,
@@ -115,32 +128,33 @@ def marked_upline(edges: DataFrame, mark: Column, farthest: bool,
     ends = F.col("tail").isNull() | (F.col("tail") == F.col("id"))
     if not farthest:
         ends = ends | F.col("mark").isNotNull()
-    state = edges.select("campaign", "id", "sponsor_id", mark.alias("mark"), F.lit(0).alias("distance"),
-                         F.col("sponsor_id").alias("tail"), F.lit(1).alias("hops")).withColumn("done", ends)
-    state = cut_lineage(state)
-    left = state.where(~F.col("done")).count()
-    while left:
-        pending = state.where(~F.col("done"))
-        joined = join_next(pending, state.select([F.col(c).alias(f"_t_{c}") for c in state.columns if c != "sponsor_id"]), ["campaign"], hot_max_id)
+    rows = edges.select("campaign", "id", "sponsor_id", mark.alias("mark"), F.lit(0).alias("distance"),
+                        F.col("sponsor_id").alias("tail"), F.lit(1).alias("hops")).withColumn("done", ends)
+    columns = rows.columns
+    rows = with_leads(rows, ["campaign"])
+
+    def advanced(pending: DataFrame, target: DataFrame) -> DataFrame:
+        joined = join_next(pending, as_target(target), ["campaign"], hot_max_id)
         found, beyond = F.col("_t_id").isNotNull(), F.col("_t_mark").isNotNull()
         takes = beyond if farthest else beyond & F.col("mark").isNull()
         comes_back = F.coalesce(F.col("_t_tail") == F.col("id"), F.lit(False))
-        joined = joined.select(
+        return cut_lineage(joined.select(
             "campaign", "id", "sponsor_id", F.when(takes, F.col("_t_mark")).otherwise(F.col("mark")).alias("mark"),
             F.when(takes, F.col("hops") + F.col("_t_distance")).otherwise(F.col("distance")).alias("distance"),
             F.when(found, F.col("_t_tail")).otherwise(F.col("tail")).alias("tail"),
-            (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), (comes_back | F.coalesce("_t_done", F.lit(True))).alias("done"))
-        state = cut_lineage(state.where("done").unionByName(joined))
-        parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if state.rdd.getNumPartitions() > 2 * parts:
-            state = state.coalesce(parts)
-        before, left = left, state.where(~F.col("done")).count()
-        if left == before:
-            break
+            (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), (comes_back | F.coalesce("_t_done", F.lit(True))).alias("done")))
+
+    leading, others = rows.where("leads").select(columns), rows.where("NOT leads").select(columns)
+    finished, pending = [leading.where("done")], leading.where("NOT done")
+    left, before = pending.count(), None
+    while left and left != before:
+        moved = advanced(pending, together([*finished, pending]))
+        finished, pending = [*finished, moved.where("done")], moved.where("NOT done")
+        before, left = left, pending.count()
+    last = advanced(others.where("NOT done"), together([*finished, pending]))
     kept = ["campaign", "id", "sponsor_id"]
-    if not left:
-        return state.select(*kept, "mark", "distance", "tail"), None
-    return state.where("done").select(*kept, "mark", "distance", "tail"), state.where(~F.col("done")).select(kept)
+    found = together([*finished, others.where("done"), last.where("done")]).select(*kept, "mark", "distance", "tail")
+    return found, together([pending, last.where("NOT done")]).select(kept) if left else None
 
 
 def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
@@ -155,34 +169,26 @@ def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),
     member: null, an id with no row, or the repeated id of a cycle).
     """
     g = list(group_cols)
-    state = edges.select(
-        *[F.col(c) for c in g],
-        F.col(id_col).cast("bigint").alias("id"),
-        F.col(parent_col).cast("bigint").alias("sponsor_id"),
-        F.array().cast(T.ArrayType(T.LongType())).alias("up"),
-        F.col(parent_col).cast("bigint").alias("tail"),
-        F.col(parent_col).isNull().alias("done"),
-    )
-    state = cut_lineage(state)
+    rows = with_leads(edges.select(*g, F.col(id_col).cast("bigint").alias("id"), F.col(parent_col).cast("bigint").alias("sponsor_id")), g)
+    rows = rows.select("*", F.array().cast(T.ArrayType(T.LongType())).alias("up"), F.col("sponsor_id").alias("tail"),
+                       F.col("sponsor_id").isNull().alias("done"))
+    leading, others = rows.where("leads").drop("leads"), rows.where("NOT leads").drop("leads")
+    finished, pending = [leading.where("done")], leading.where("NOT done")
     for _ in range(max_rounds):
-        pending = state.where(~F.col("done"))
         if pending.isEmpty():
             break
-        finished = state.where(F.col("done"))
-        target = state.select(*[F.col(c).alias(f"_t_{c}") for c in g],
-                              F.col("id").alias("_t_id"), F.col("up").alias("_t_up"),
-                              F.col("tail").alias("_t_tail"), F.col("done").alias("_t_done"))
-
-        joined = join_next(pending, target, g, hot_max_id)
-        advanced = _extend(joined, [*g, "id", "sponsor_id"])
-        state = cut_lineage(finished.unionByName(advanced))
-        # Each round appends partitions; merge them back without a shuffle.
-        parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if state.rdd.getNumPartitions() > 2 * parts:
-            state = state.coalesce(parts)
+        joined = join_next(pending, as_target(together([*finished, pending])), g, hot_max_id)
+        moved = cut_lineage(_extend(joined, [*g, "id", "sponsor_id"]))
+        finished, pending = [*finished, moved.where("done")], moved.where("NOT done")
     else:
         raise RuntimeError(f"upline walk did not finish within {max_rounds} rounds")
-    return state.select(*g, "id", "sponsor_id", "up", "tail")
+    # Nobody's chain leads through a member without recruits, so nothing can repeat here.
+    joined = join_next(others.where("NOT done"), as_target(together(finished)), g, hot_max_id)
+    found = F.col("_t_id").isNotNull()
+    last = joined.select(*g, "id", "sponsor_id", F.when(found, F.concat(F.array("_t_id"), "_t_up")).otherwise(F.col("up")).alias("up"),
+                         F.when(found, F.col("_t_tail")).otherwise(F.col("tail")).alias("tail"))
+    kept = [*g, "id", "sponsor_id", "up", "tail"]
+    return together([part.select(kept) for part in (*finished, others.where("done"), cut_lineage(last))])
 
 
 def chain_columns(up: str = "up", tail: str = "tail", id_col: str = "id") -> tuple[Column, Column]:

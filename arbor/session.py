@@ -5,12 +5,14 @@ state.  Two things keep that safe on a large cluster:
 
 * adaptive execution with skew-join splitting, so a sponsor with a very large
   share of the rows is split across tasks instead of landing in one;
-* reliable checkpoints in the folder the cluster names in
-  ``spark.checkpoint.dir``, so a lost executor does not replay the whole loop.
+* rounds stored in the folder the cluster names in ``spark.checkpoint.dir``,
+  so a lost executor does not replay the whole loop.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,17 +87,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` and cut its lineage.
 
-    With a checkpoint folder configured the rows are written there (a
-    reliable checkpoint that survives executor loss).  Without one the rows
-    are persisted to memory and disk; the lineage is then kept so lost
+    With a checkpoint folder configured the rows are written there once, as
+    Parquet: they survive lost executors, take a fraction of the space of
+    checkpointed rows, and later steps read only the columns they need.  Like
+    other checkpoints they stay until that folder is cleared.  Without one the
+    rows are persisted to memory and disk; the lineage is then kept so lost
     blocks can still be recomputed.
     """
+    folder = checkpoint_dir(df.sparkSession)
+    if folder:
+        path = f"{folder.rstrip('/')}/rows-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(df.sparkSession):
-        # Persisting first lets the checkpoint write read the computed
-        # blocks instead of running the plan a second time.
-        saved = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return saved
     kept.count()
     return kept

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
+from arbor.operators import upline as walks
 from arbor.operators.labels import (assign_generations, assign_toplines, generation_count,
                                     generation_counts)
 from arbor.operators.subtree import cycle_members, descendant_totals
@@ -221,3 +222,13 @@ def test_hot_sponsors_and_depth_together(spark):
     assert labels[9039] == (1000, 42)
     sizes = {r.id: r.descendants for r in descendant_totals(upline(df)).collect()}
     assert sizes[1000] == 3040 and sizes[1] == 3000 and sizes[2000] == 40
+
+
+def test_only_members_with_recruits_are_walked(spark, monkeypatch):
+    advanced = []
+    monkeypatch.setattr(walks, "join_next", lambda pending, *rest, real=walks.join_next: advanced.append(pending.count()) or real(pending, *rest))
+    # A line of four members, the last of whom has twenty recruits of their own.
+    rows = [(1, 1001, None), (1, 1002, 1001), (1, 1003, 1002), (1, 1004, 1003), *((1, n, 1004) for n in range(2000, 2020))]
+    labels = assign_toplines(spark.createDataFrame(rows, "campaign bigint, id bigint, sponsor_id bigint"))
+    assert {(r.topline_id, r.generation) for r in labels.where("id >= 2000").collect()} == {(1001, 5)}
+    assert advanced[0] == 3 and advanced.count(20) == 1
