@@ -14,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbor.operators.upline import upline
+from arbor.session import cut_lineage
+
+
 def zero() -> "F.Column":
     """Decimal zero in the type of volume sums."""
     return F.lit(0).cast("decimal(28,2)")
@@ -32,6 +36,22 @@ def descendant_totals(walk: DataFrame, value_col: str | None = None) -> DataFram
     return pairs.groupBy("campaign", F.col("ancestor").alias("id")).agg(*aggs)
 
 
+def downline_values(members: DataFrame, value_col: str) -> DataFrame:
+    """Per (campaign, id) with recruits: the sum of ``value_col`` over the whole downline, as ``below``.
+
+    Every member of a downline is a direct recruit of its top or of another member in it.  So the
+    recruits' values are summed per sponsor first, and only members with recruits are paired with
+    their ancestors.  On a sponsor loop a member is its own downline's recruit; it does not count.
+    """
+    direct = (members.where(F.col("sponsor_id").isNotNull()).groupBy("campaign", F.col("sponsor_id").alias("id"))
+                     .agg(F.sum(value_col).alias("_direct")))
+    leading = cut_lineage(members.select("campaign", "id", "sponsor_id", value_col).join(direct, ["campaign", "id"]))
+    walk = upline(leading.select("campaign", "id", "sponsor_id")).drop("sponsor_id").join(leading.drop("sponsor_id"), ["campaign", "id"])
+    pairs = walk.select("campaign", "id", "tail", value_col, "_direct", F.posexplode(F.concat(F.array("id"), "up")).alias("_hops", "_above"))
+    itself = F.when((F.col("_hops") == 0) & (F.col("tail") == F.col("id")), F.col(value_col)).otherwise(zero())
+    return pairs.groupBy("campaign", F.col("_above").alias("id")).agg(F.sum(F.col("_direct") - itself).alias("below"))
+
+
 def recruit_counts(members: DataFrame) -> DataFrame:
     """Per (campaign, sponsor_id): number of members naming that sponsor."""
     return (members.where(F.col("sponsor_id").isNotNull())

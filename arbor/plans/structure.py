@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arbor.operators.labels import assign_toplines
 from arbor.operators.periods import match_periods
-from arbor.operators.subtree import (cycle_members, descendant_totals, leg_totals,
+from arbor.operators.subtree import (cycle_members, descendant_totals, downline_values, leg_totals,
                                      recruit_counts, zero)
 from arbor.operators.upline import upline
 from arbor.plans.common import (CURRENT_ROSTER_SQL, CURRENT_VOLUME_SQL, TOPLINES_SQL, calendar,
@@ -71,15 +71,11 @@ def member_group_volume(members: DataFrame, current_vol: DataFrame) -> DataFrame
                           current_vol)
     with_own = cut_lineage(with_own.withColumn(
         "own", F.coalesce(F.col("own_qv_dtc"), zero()).cast("decimal(28,2)")))
-    walk = upline(with_own.select("campaign", "id", "sponsor_id"))
-    own_by_id = with_own.select("campaign", "id", "own")
-    walk_own = walk.join(own_by_id, ["campaign", "id"], "inner")
-    below = descendant_totals(walk_own, "own").select(
-        "campaign", "id", F.col("descendant_value").alias("_below"))
+    below = downline_values(with_own, "own")
     return (with_own.join(below, ["campaign", "id"], "left")
                     .select("campaign", "id", "sponsor_id",
                             F.col("own").alias("own_qv_dtc"),
-                            (F.col("own") + F.coalesce("_below", zero())).cast("decimal(28,2)")
+                            (F.col("own") + F.coalesce("below", zero())).cast("decimal(28,2)")
                             .alias("group_qv_dtc")))
 
 

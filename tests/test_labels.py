@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from arbor.operators import upline as walks
 from arbor.operators.labels import (assign_generations, assign_toplines, generation_count,
                                     generation_counts)
-from arbor.operators.subtree import cycle_members, descendant_totals
+from arbor.operators.subtree import cycle_members, descendant_totals, downline_values
 from arbor.operators.upline import upline
 
 EDGE_SCHEMA = T.StructType([T.StructField("campaign", T.LongType()),
@@ -232,3 +232,12 @@ def test_only_members_with_recruits_are_walked(spark, monkeypatch):
     labels = assign_toplines(spark.createDataFrame(rows, "campaign bigint, id bigint, sponsor_id bigint"))
     assert {(r.topline_id, r.generation) for r in labels.where("id >= 2000").collect()} == {(1001, 5)}
     assert advanced[0] == 3 and advanced.count(20) == 1
+
+
+def test_downline_values_on_trees_and_loops(spark):
+    # 1 leads 2, which leads 3 and 4; 5 and 6 sponsor each other, 7 hangs below 6; 8 sponsors itself.
+    rows = [(1, None), (2, 1), (3, 2), (4, 2), (5, 6), (6, 5), (7, 6), (8, 8)]
+    members = spark.createDataFrame([(9, i, s) for i, s in rows], "campaign bigint, id bigint, sponsor_id bigint").selectExpr(
+        "*", "CAST(pow(10, id) AS DECIMAL(28, 2)) AS own")
+    below = {r.id: int(r.below) for r in downline_values(members, "own").collect()}
+    assert below == {1: 11100, 2: 11000, 5: 10**6 + 10**7, 6: 10**5 + 10**7, 8: 0}
