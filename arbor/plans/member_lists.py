@@ -15,20 +15,27 @@ from pyspark.sql import functions as F
 from arbor.operators.labels import assign_toplines
 from arbor.operators.periods import with_campaign_id
 from arbor.plans.common import calendar, own_volume, roster_columns, volume
+from arbor.session import cut_lineage
 
 INACTIVE_PERIODS = 2
 WELCOME_PERIODS = 2
 
 
-def member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current roster with the columns that ``member_activity`` reports."""
+    return roster_columns(spark, data_dir, "account_key", "account_name", "status", "qv")
+
+
+def member_activity(spark: SparkSession, data_dir: str, members: DataFrame | None = None, chosen: DataFrame | None = None) -> DataFrame:
     """Current roster rows with topline, own volume, ordinal and an active flag.
 
     A member is active in a campaign when its own volume there is positive.
+    ``chosen`` limits the result to some rows of ``members``; their labels
+    still come from the whole roster.
     """
-    members = roster_columns(spark, data_dir, "account_key", "account_name", "status", "qv")
+    members = activity_members(spark, data_dir) if members is None else members
     labels = assign_toplines(members).select("campaign", "id", "topline_id", "generation")
-    rows = members.select("campaign", "id", "sponsor_id", "account_key", "account_name",
-                          "status", "qv").join(labels, ["campaign", "id"], "inner")
+    rows = (members if chosen is None else chosen).join(labels, ["campaign", "id"], "inner")
     rows = own_volume(rows, volume(spark, data_dir))
     rows = with_campaign_id(rows, calendar(spark, data_dir), "campaign", "ordinal")
     return rows.withColumn("active", F.coalesce(F.col("own_qv_dtc") > 0, F.lit(False)))
@@ -71,14 +78,18 @@ def newcomer_welcome(spark: SparkSession, data_dir: str,
     list while this campaign's ordinal is less than ``periods`` after the
     first one.  The row carries the sponsor's name for the call.
     """
-    rows = member_activity(spark, data_dir)
-    first = (rows.groupBy("id").agg(F.min("campaign").alias("first_campaign")))
-    first = with_campaign_id(first, calendar(spark, data_dir), "first_campaign", "_first_ordinal")
-    rows = rows.join(first, "id", "inner")
-    period = F.col("ordinal") - F.col("_first_ordinal") + 1
-    welcome = rows.where(period.between(1, periods)).withColumn("welcome_period", period.cast("int"))
-    names = rows.select(F.col("campaign").alias("_c"), F.col("id").alias("_sid"),
-                        F.col("account_name").alias("sponsor_name"))
+    members, periods_known = activity_members(spark, data_dir), calendar(spark, data_dir)
+    first = members.groupBy("id").agg(F.min("campaign").alias("first_campaign"))
+    first = with_campaign_id(first, periods_known, "first_campaign", "_first_ordinal")
+    # Few rows are newcomers': they are picked before names and volume are joined.
+    listed = with_campaign_id(members.select("campaign", "id"), periods_known, "campaign", "_ordinal").join(first, "id", "inner")
+    period = F.col("_ordinal") - F.col("_first_ordinal") + 1
+    listed = listed.where(period.between(1, periods)).select("campaign", "id", "first_campaign", period.cast("int").alias("welcome_period"))
+    newcomers = cut_lineage(members.join(listed, ["campaign", "id"], "inner"))
+    welcome = member_activity(spark, data_dir, members, newcomers)
+    sponsors = newcomers.select("campaign", F.col("sponsor_id").alias("id")).distinct()
+    names = members.select("campaign", "id", "account_name").join(sponsors, ["campaign", "id"], "left_semi").select(
+        F.col("campaign").alias("_c"), F.col("id").alias("_sid"), F.col("account_name").alias("sponsor_name"))
     welcome = welcome.join(names, (welcome["campaign"] == names["_c"])
                            & (welcome["sponsor_id"] == names["_sid"]), "left")
     return welcome.select("campaign", "id", "account_name", "status", "sponsor_id",
