@@ -50,7 +50,9 @@ def inactive_members(spark: SparkSession, data_dir: str,
     the roster or with volume ends it.  ``last_active_campaign`` is the latest
     earlier campaign with positive volume (null if none).
     """
-    rows = member_activity(spark, data_dir).where(F.col("ordinal").isNotNull())
+    listed = cut_lineage(member_activity(spark, data_dir).where(F.col("ordinal").isNotNull()))
+    # Names and the like are joined to the members found, so that the streaks sort narrow rows.
+    rows = listed.select("campaign", "id", "ordinal", "active")
     by_member = Window.partitionBy("id").orderBy("ordinal")
     rows = rows.withColumn("_prev", F.lag("ordinal").over(by_member))
     starts_run = F.col("active") | F.col("_prev").isNull() | (F.col("ordinal") != F.col("_prev") + 1)
@@ -65,7 +67,8 @@ def inactive_members(spark: SparkSession, data_dir: str,
          .cast("int"))
     rows = rows.withColumn("last_active_campaign", F.max(F.when(F.col("active"), F.col("campaign")))
                            .over(by_member.rowsBetween(Window.unboundedPreceding, -1)))
-    return (rows.where(F.col("inactive_periods") >= min_periods)
+    found = rows.where(F.col("inactive_periods") >= min_periods).select("campaign", "id", "inactive_periods", "last_active_campaign")
+    return (listed.join(found, ["campaign", "id"])
                 .select("campaign", "id", "sponsor_id", "topline_id", "account_name", "status",
                         "inactive_periods", "last_active_campaign"))
 
