@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbor.operators.upline import upline
+from arbor.operators.upline import marked_upline
 from arbor.plans.common import CURRENT_ROSTER_SQL, calendar, roster, roster_columns
 from arbor.plans.quality import UNMATCHED_VOLUME_SQL, unmatched_volume
 from arbor.session import cut_lineage
@@ -60,12 +60,14 @@ def reattach(members: DataFrame, house_max_id: int = 500) -> DataFrame:
         done = absent.select("campaign", "id", "sponsor_id", F.lit(None).cast("bigint").alias("found"),
                              F.lit("none").alias("outcome"), F.lit(0).alias("steps_up"))
 
-    # An orphan ends its own group's chains, so the last member of a chain tells the group.
+    # An orphan ends its own group's chains, so the orphan on a chain tells the group.
     found = done.where("outcome = 'member'").select("campaign", F.col("found").alias("id")).distinct()
-    top = F.when(F.size("up") > 0, F.element_at("up", -1)).otherwise(F.col("id"))
     campaigns = found.select("campaign").distinct()
-    tops = upline(links.join(campaigns, "campaign", "left_semi")).join(found, ["campaign", "id"], "left_semi")
-    done = done.join(tops.select("campaign", F.col("id").alias("found"), top.alias("top")), ["campaign", "found"], "left")
+    orphans = absent.select("campaign", "id", F.col("id").alias("orphan"))
+    marked, _ = marked_upline(links.join(campaigns, "campaign", "left_semi").join(orphans, ["campaign", "id"], "left"), F.col("orphan"),
+                              farthest=True, hot_max_id=house_max_id)
+    tops = marked.select("campaign", F.col("id").alias("found"), F.col("mark").alias("top"))
+    done = done.join(tops, ["campaign", "found"], "left")
     outcome = F.when((F.col("outcome") == "member") & (F.col("top") == F.col("id")), "none").otherwise(F.col("outcome"))
     return done.withColumn("outcome", outcome).select(
         "campaign", "id", "sponsor_id", F.when(F.col("outcome") != "none", F.col("found")).alias("proposed_sponsor_id"),
