@@ -38,7 +38,7 @@ def _starts_frame(members: DataFrame, start_ids) -> DataFrame:
 
 def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | None = None,
              max_level: int | None = None, carry: tuple[str, ...] = (),
-             name_col: str = "account_name", prior_cols: tuple[str, ...] = (),
+             name_col: str | None = "account_name", prior_cols: tuple[str, ...] = (),
              root_cols: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
     """Expand the downline of ``start_ids`` in every campaign of ``campaign_range``.
 
@@ -51,11 +51,14 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
     ``prior_cols`` a ``prior_<col>`` column holds the parent row's value (null
     on start rows), and for each of ``root_cols`` a ``root_<col>`` column holds
     the start row's value.  ``where`` filters rows after the walk, so a
-    removed member's descendants stay, with their full lineage.
+    removed member's descendants stay, with their full lineage.  With
+    ``name_col`` None no names are carried, and the three name columns are
+    left out.
     """
     if max_level is not None and max_level < 1:
         raise ValueError("max_level must be at least 1")
-    cols = ["campaign", "id", "sponsor_id", name_col, *carry, *prior_cols, *root_cols]
+    named = [] if name_col is None else [name_col]
+    cols = ["campaign", "id", "sponsor_id", *named, *carry, *prior_cols, *root_cols]
     m = members.select(*dict.fromkeys(cols))
     if campaign_range is not None:
         lo, hi = campaign_range
@@ -67,13 +70,13 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
     extra = list(dict.fromkeys([*carry, *prior_cols, *root_cols]))
     frontier = (m.join(starts, m["id"] == starts["_start"], "left_semi")
                  .select("campaign", F.col("id").alias("start_id"), "id", "sponsor_id",
-                         name_col, *[c for c in extra if c != name_col],
+                         *named, *[c for c in extra if c != name_col],
                          *[F.lit(None).cast(m.schema[c].dataType).alias(f"prior_{c}")
                            for c in prior_cols],
                          *[F.col(c).alias(f"root_{c}") for c in root_cols],
                          F.lit(1).alias("level"),
-                         F.lit(None).cast("string").alias("sponsor_name"),
-                         F.col(name_col).alias("root_name"),
+                         *[F.lit(None).cast("string").alias("sponsor_name") for _ in named],
+                         *[F.col(c).alias("root_name") for c in named],
                          F.col("sponsor_id").alias("root_sponsor_id"),
                          F.array(F.col("id")).alias("path")))
     frontier = cut_lineage(frontier)
@@ -84,8 +87,8 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
             break
         parent = frontier.select(
             F.col("campaign").alias("_p_campaign"), F.col("id").alias("_p_id"),
-            F.col("start_id"), F.col(name_col).alias("_p_name"),
-            F.col("root_name"), F.col("root_sponsor_id"), F.col("path").alias("_p_path"),
+            F.col("start_id"), *[F.col(c).alias("_p_name") for c in named],
+            *["root_name" for _ in named], F.col("root_sponsor_id"), F.col("path").alias("_p_path"),
             *[F.col(c).alias(f"_p_{c}") for c in prior_cols],
             *[F.col(f"root_{c}") for c in root_cols])
         child = m.join(parent, (m["campaign"] == parent["_p_campaign"])
@@ -96,12 +99,12 @@ def downline(members: DataFrame, start_ids, campaign_range: tuple[int, int] | No
         child = fail_when(child, on_path, message)
         level += 1
         frontier = cut_lineage(child.select(
-            "campaign", "start_id", "id", "sponsor_id", name_col,
+            "campaign", "start_id", "id", "sponsor_id", *named,
             *[c for c in extra if c != name_col],
             *[F.col(f"_p_{c}").alias(f"prior_{c}") for c in prior_cols],
             *[F.col(f"root_{c}") for c in root_cols],
-            F.lit(level).alias("level"), F.col("_p_name").alias("sponsor_name"),
-            "root_name", "root_sponsor_id",
+            F.lit(level).alias("level"), *[F.col("_p_name").alias("sponsor_name") for _ in named],
+            *["root_name" for _ in named], "root_sponsor_id",
             F.concat(F.col("_p_path"), F.array(F.col("id"))).alias("path")))
         levels.append(frontier)
     result = levels[0]

@@ -317,7 +317,7 @@ def downline_level_volume(spark: SparkSession, data_dir: str, start_ids=None,
     """
     members = roster(spark, data_dir)
     starts = busiest_sponsors(members) if start_ids is None else start_ids
-    rows = expand_downline(members, starts, campaign_range, max_level, carry=("account_key",))
+    rows = expand_downline(members, starts, campaign_range, max_level, carry=("account_key",), name_col=None)
     vol = (volume(spark, data_dir)
            .select(F.col("account_key").alias("_ak"), F.col("yyyycc").alias("_c"), "qv_dtc"))
     joined = rows.join(vol, (rows["account_key"] == vol["_ak"]) & (rows["campaign"] == vol["_c"]),

@@ -126,3 +126,10 @@ def test_downlines_are_ranges_of_the_index(spark):
     assert index.count() == len(rows)
     below = {i: {r.id for r in downline_range(index, 201902, i).collect()} for i in (1, 2, 6, 8)}
     assert below == {1: {2, 3, 4, 5, 6}, 2: {4, 5, 6}, 6: set(), 8: set()}
+
+
+def test_downline_without_names(spark):
+    rows = downline(members(spark), [1001], carry=("account_key",), name_col=None)
+    assert not {"account_name", "sponsor_name", "root_name"} & set(rows.columns)
+    assert {(r.id, r.level, r.account_key) for r in rows.collect()} == {
+        (1001, 1, 6001), (1002, 2, 6002), (1003, 2, 6003), (1004, 3, 6004), (1006, 3, 6006), (1005, 4, 6005), (1007, 5, 6007)}
