@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbor.operators.ranking import consecutive_positions
-from arbor.session import cut_lineage
 
 
 def interval_numbers(walk: DataFrame) -> DataFrame:
@@ -24,8 +23,9 @@ def interval_numbers(walk: DataFrame) -> DataFrame:
     chain = F.concat(F.array("id"), F.col("up"))
     rows = walk.select("campaign", "id", "tail", chain.alias("chain"))
     loops = F.coalesce(F.array_contains("chain", F.col("tail")), F.lit(False))
-    numbered = cut_lineage(consecutive_positions(
-        rows.where(~loops).withColumn("level", F.size("chain")), ["campaign"], [F.col("tail").asc_nulls_last(), F.reverse("chain")]))
+    # The numbering has stored its rows: reading them twice costs less than storing the chains again.
+    numbered = consecutive_positions(
+        rows.where(~loops).withColumn("level", F.size("chain")), ["campaign"], [F.col("tail").asc_nulls_last(), F.reverse("chain")])
     following = numbered.select("campaign", (F.col("position") - 1).alias("position"), F.col("level").alias("next_level"))
     ended = F.col("level") - F.coalesce("next_level", F.lit(1)) + 1
     ends = (numbered.join(following, ["campaign", "position"], "left").where(ended > 0)

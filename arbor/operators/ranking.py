@@ -12,8 +12,9 @@ tasks, and the numbering is stitched together from per-partition counts:
    groups x partitions - and turn the counts into starting offsets;
 4. join the offsets back and add the index inside the partition.  The
    offsets table is small next to the rows but grows with the number of
-   groups, so the join strategy is left to Spark's size-checked planning
-   (adaptive execution broadcasts it when its measured size allows).
+   groups, so the join strategy is left to Spark.  The table is stored first:
+   Spark then knows its size when it plans, and need not shuffle the rows
+   before it finds that the offsets can be broadcast.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def consecutive_positions(df: DataFrame, group_cols: list[str], order: list[Colu
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    offsets = offsets.select(*group_cols, "_part", "_first", "_offset")
+    offsets = cut_lineage(offsets.select(*group_cols, "_part", "_first", "_offset"))
     joined = tagged.join(offsets, [*group_cols, "_part"], "inner")
     return (joined.withColumn(out, (F.col("_offset") + F.col("_row") - F.col("_first") + 1)
                               .cast("bigint"))

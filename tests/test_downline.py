@@ -133,3 +133,10 @@ def test_downline_without_names(spark):
     assert not {"account_name", "sponsor_name", "root_name"} & set(rows.columns)
     assert {(r.id, r.level, r.account_key) for r in rows.collect()} == {
         (1001, 1, 6001), (1002, 2, 6002), (1003, 2, 6003), (1004, 3, 6004), (1006, 3, 6006), (1005, 4, 6005), (1007, 5, 6007)}
+
+
+def test_numbered_rows_are_not_shuffled_for_their_offsets(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS g", "id AS k")
+    numbered = consecutive_positions(rows, ["g"], [F.col("k")])
+    assert "Exchange hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.position for r in numbered.where("g = 1").collect()) == list(range(1, 34))
