@@ -28,8 +28,8 @@ Scale
   large share of all members but are few, so their rows are sent to every
   task.  Any other hot sponsor is split by adaptive execution's skew-join
   handling.
-* Every round stores the rows it advanced, so a lost executor replays one
-  round, not the loop; finished rows are not written again.
+* Every round stores its rows, so a lost executor replays one round, not the
+  loop.  Whole chains are long, so finished ones are not written again.
 """
 
 from __future__ import annotations
@@ -44,8 +44,10 @@ from arbor.session import cut_lineage
 
 
 def with_leads(rows: DataFrame, group_cols: list[str]) -> DataFrame:
-    """``rows``, materialised, with ``leads``: whether the member has recruits in its group."""
-    rows = cut_lineage(rows)
+    """``rows``, materialised, with ``leads``: whether the member has recruits in its group.
+
+    Both sides of the join read the same shuffle of ``rows``, so these are not stored before.
+    """
     sponsors = rows.where(F.col("sponsor_id").isNotNull()).select(*group_cols, F.col("sponsor_id").alias("id")).distinct()
     named = rows.join(sponsors.withColumn("leads", F.lit(True)), [*group_cols, "id"], "left")
     return cut_lineage(named.select(*rows.columns, F.coalesce("leads", F.lit(False)).alias("leads")))
@@ -138,23 +140,22 @@ def marked_upline(edges: DataFrame, mark: Column, farthest: bool,
         found, beyond = F.col("_t_id").isNotNull(), F.col("_t_mark").isNotNull()
         takes = beyond if farthest else beyond & F.col("mark").isNull()
         comes_back = F.coalesce(F.col("_t_tail") == F.col("id"), F.lit(False))
-        return cut_lineage(joined.select(
+        return joined.select(
             "campaign", "id", "sponsor_id", F.when(takes, F.col("_t_mark")).otherwise(F.col("mark")).alias("mark"),
             F.when(takes, F.col("hops") + F.col("_t_distance")).otherwise(F.col("distance")).alias("distance"),
             F.when(found, F.col("_t_tail")).otherwise(F.col("tail")).alias("tail"),
-            (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), (comes_back | F.coalesce("_t_done", F.lit(True))).alias("done")))
+            (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), (comes_back | F.coalesce("_t_done", F.lit(True))).alias("done"))
 
-    leading, others = rows.where("leads").select(columns), rows.where("NOT leads").select(columns)
-    finished, pending = [leading.where("done")], leading.where("NOT done")
-    left, before = pending.count(), None
+    state, others = rows.where("leads").select(columns), rows.where("NOT leads").select(columns)
+    left, before = state.where("NOT done").count(), None
     while left and left != before:
-        moved = advanced(pending, together([*finished, pending]))
-        finished, pending = [*finished, moved.where("done")], moved.where("NOT done")
-        before, left = left, pending.count()
-    last = advanced(others.where("NOT done"), together([*finished, pending]))
+        # One table holds all members with recruits, so a round reads a single table however many went before.
+        state = cut_lineage(state.where("done").unionByName(advanced(state.where("NOT done"), state)))
+        before, left = left, state.where("NOT done").count()
+    last = cut_lineage(advanced(others.where("NOT done"), state))
     kept = ["campaign", "id", "sponsor_id"]
-    found = together([*finished, others.where("done"), last.where("done")]).select(*kept, "mark", "distance", "tail")
-    return found, together([pending, last.where("NOT done")]).select(kept) if left else None
+    found = together([part.where("done") for part in (state, others, last)]).select(*kept, "mark", "distance", "tail")
+    return found, together([state, last]).where("NOT done").select(kept) if left else None
 
 
 def upline(edges: DataFrame, group_cols: tuple[str, ...] = ("campaign",),

@@ -31,7 +31,7 @@ from arbor.operators.versions import current_roster, current_volume
 from arbor.plans.common import CURRENT_ROSTER_SQL, TOPLINES_SQL
 from arbor.plans.hierarchy import GENERATIONS_SQL, output_folder
 from arbor.session import cut_lineage
-from arbor.sources.storage import catalog_table, replace_in_table, write_partitions, write_table
+from arbor.sources.storage import catalog_table, empty_partitions, replace_in_table, write_partitions, write_table
 from arbor.sources.tables import (ACCOUNT_VOLUME_SCHEMA, REP_ROSTER_SCHEMA, read_account_volume,
                                   read_calendar, read_official_roster, read_rep_roster)
 
@@ -189,7 +189,12 @@ def refresh_toplines(spark: SparkSession, roster_rows: DataFrame, table: str,
         campaigns = [r[0] for r in campaigns.distinct().collect()]
     if campaigns is not None:
         roster_rows = roster_rows.where(F.col("campaign").isin(list(campaigns)))
-    write_partitions(cut_lineage(label_roster(current_roster(roster_rows))), table, "campaign", campaigns)
+    labelled = label_roster(current_roster(roster_rows))
+    write_partitions(labelled, table, "campaign")
+    if campaigns is not None:
+        # Every member gets a row, so the campaigns without one are those without members.
+        held = {r[0] for r in roster_rows.select("campaign").distinct().collect()}
+        empty_partitions(labelled, table, "campaign", [c for c in campaigns if c not in held])
 
 
 def refresh_table_labels(spark: SparkSession, name: str, campaigns=None, house_max_id: int = 500) -> None:

@@ -37,15 +37,23 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "campaign",
        .parquet(path))
     if replaced is None:
         return
-    spark, chosen = df.sparkSession, F.col(partition_col).isin(list(replaced))
+    chosen = F.col(partition_col).isin(list(replaced))
     held = {r[0] for r in df.where(chosen).select(partition_col).distinct().collect()}
+    empty_partitions(df, path, partition_col, [value for value in replaced if value not in held])
+
+
+def empty_partitions(df: DataFrame, path: str, partition_col: str, values: Iterable) -> None:
+    """Leave no rows in the partitions ``values`` of the table at ``path``, whose columns are those of ``df``."""
+    values, spark = list(values), df.sparkSession
+    if not values:
+        return
     try:
-        stored = spark.read.parquet(path).where(chosen).select(partition_col).distinct().collect()
+        stored = spark.read.parquet(path).where(F.col(partition_col).isin(values)).select(partition_col).distinct().collect()
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         stored = []
-    for value in sorted(r[0] for r in stored if r[0] not in held):
+    for value in sorted(r[0] for r in stored):
         df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 

@@ -241,3 +241,12 @@ def test_downline_values_on_trees_and_loops(spark):
         "*", "CAST(pow(10, id) AS DECIMAL(28, 2)) AS own")
     below = {r.id: int(r.below) for r in downline_values(members, "own").collect()}
     assert below == {1: 11100, 2: 11000, 5: 10**6 + 10**7, 6: 10**5 + 10**7, 8: 0}
+
+
+def test_labels_read_as_many_tables_however_deep_the_chains(spark):
+    def scans(depth: int) -> int:
+        rows = [(1, 1000 + n, 999 + n if n else None) for n in range(depth)]
+        labels = assign_toplines(edges(spark, rows))
+        assert labels.where("topline_id = 1000 AND generation = id - 999").count() == depth
+        return labels._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    assert scans(40) == scans(4)
