@@ -60,7 +60,8 @@ def set_hashes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 def hashed_sets(docs: DataFrame, id_col: str, text_col: str, signature: Callable | None = None, width: int = 0) -> DataFrame:
     """Per document: shingle count, a 128-bit hash of its shingle set and its ``signature``.
 
-    ``signature`` maps (hashes, row starts) of non-empty sets to ``width`` values a row.
+    ``signature`` maps (hashes, row starts) of non-empty sets to ``width`` values a row or, where
+    no width is given, to all values and the number of each row's.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType),
                            *T.StructType.fromDDL("n_shingles bigint, set_a bigint, set_b bigint, signature array<bigint>").fields])
@@ -69,12 +70,14 @@ def hashed_sets(docs: DataFrame, id_col: str, text_col: str, signature: Callable
         for batch in batches:
             for first, rows, hashes, at in text_shingles(batch.column(1)):
                 full = np.flatnonzero(np.diff(at))
-                values = np.zeros((rows, width), np.uint64)
+                values, held = np.zeros((rows, width), np.uint64), np.full(rows, width)
                 if width and len(full):
                     values[full] = signature(hashes, at[full])
+                elif signature and len(full):
+                    values, held[full] = signature(hashes, at[full])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, rows), pa.array(np.diff(at)), *map(pa.array, set_hashes(hashes, at)),
-                    pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, pa.array(values.view(np.int64).ravel())),
+                    pa.ListArray.from_arrays(np.cumsum([0, *held], dtype=np.int32), pa.array(values.view(np.int64).ravel())),
                 ], names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
@@ -156,7 +159,7 @@ def common_values(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         one, two = owner[rare[same]], owner[rare[same + step]]
         np.add.at(both, (one, two), 1)
         np.add.at(both, (two, one), 1)
-    return both.astype(np.int64)
+    return both.astype(np.int32)
 
 
 def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -165,12 +168,13 @@ def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
         sets = cell["shingles"].combine_chunks()
         sizes = np.asarray(sets.value_lengths()).astype(np.int64)
         both = common_values(np.asarray(sets.flatten()), sizes)
-        similar = 100 * both >= percent * (sizes[:, None] + sizes - both)
-        np.fill_diagonal(similar, True)
+        similar = np.eye(len(sizes), dtype=bool)
+        for row, common in enumerate(both):
+            similar[row] |= 100 * common >= percent * (sizes[row] + sizes - common)
         place = np.arange(len(sizes))
         first = place
         while True:
-            nearer = np.where(similar, first, len(sizes)).min(axis=1)
+            nearer = np.array([first[row].min() for row in similar])
             nearer = nearer[nearer]
             if (nearer == first).all():
                 break

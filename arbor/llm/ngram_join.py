@@ -21,6 +21,11 @@ in packed arrays; a bitmap of fixed size marks the frequent ones, and the upper
 as frequent.  Any order that is the same everywhere gives exact results; this one merely
 keeps buckets small.
 
+*Sketches.*  Most single candidates share a rare token and little else.  A set's sketch holds
+a bit or two per token: whether an odd number of tokens falls on the bit.  Two sets differ
+in at least as many tokens as their sketches in bits, so pairs that differ in too many are
+dropped before any full set is moved, and no link is lost.
+
 Candidates are confirmed on full sets (see ``linking``).  Defined cases: null, empty or
 wordless texts have no tokens and link with nothing; fewer than five words are one token;
 rows that repeat an id are one document; an empty table gives an empty result.
@@ -32,7 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.llm.bitmap import hash_bitmap, possible
@@ -187,17 +192,48 @@ def _frequent_stars(docs: DataFrame, text_col: str, frequent: np.ndarray) -> Dat
     return rows.join(hubs, "key").where("a > b").select("a", "b").distinct()
 
 
+def sketches(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches of non-empty sets, which lie in ``tokens`` one after the other, and the 64-bit words of each.
+
+    The number of words is a power of two, so the halves of a sketch combine into one half as long.
+    """
+    sizes = np.diff(starts, append=len(tokens))
+    words = np.exp2(np.ceil(np.log2(np.maximum(sizes / 64, 1)))).astype(np.int64)
+    place = np.repeat(np.cumsum(words) - words, sizes) + ((tokens >> np.uint64(6)).astype(np.int64) & np.repeat(words - 1, sizes))
+    bits = np.zeros(words.sum(), np.uint64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (tokens & np.uint64(63)))
+    return bits, words
+
+
+def _may_be_similar() -> Column:
+    """Whether the sizes and sketches of two sets, columns ``one`` and ``two``, leave room for a link."""
+    def combined(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+    def short(own: str, other: str) -> Column:
+        sketch, words = F.col(f"{own}.sketch"), F.size(f"{other}.sketch")
+        return F.when(F.size(sketch) > words, combined(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words))).otherwise(sketch)
+
+    one, two = F.col("one.n_shingles"), F.col("two.n_shingles")
+    differing = F.aggregate(combined(short("one", "two"), short("two", "one")), F.lit(0), lambda total, x: total + F.bit_count(x))
+    # Sizes this close make one sketch at most twice as long as the other.
+    close = 100 * F.least(one, two) >= SIMILARITY_PERCENT * F.greatest(one, two)
+    return F.when(close, (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (one + two)).otherwise(F.lit(False))
+
+
 def joined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    hashed = stored(hashed_sets(docs, id_col, text_col).drop("signature"), "hashed-sets")
-    classes = stored(hashed.where("n_shingles > 0").groupBy(*SAME_SET).agg(F.min("id").alias("id")), "classes")
+    hashed = stored(hashed_sets(docs, id_col, text_col, sketches), "hashed-sets")
+    classes = stored(hashed.where("n_shingles > 0").groupBy(*SAME_SET)
+                           .agg(F.min("id").alias("id"), F.any_value("signature").alias("sketch")), "classes")
     tokens = hashed.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     groups = 1 + tokens // 2 // GROUPED
     frequent = frequent_tokens(docs, text_col, groups)
 
     def named(pairs: DataFrame) -> DataFrame:
-        one, two = (classes.select(F.col("set_a").alias(c), F.col("id").alias(n)) for c, n in (("a", "one"), ("b", "two")))
-        return pairs.join(one, "a").join(two, "b").select(F.greatest("one", "two").alias("id"), F.least("one", "two").alias("hub")).distinct()
+        one, two = (classes.select(F.col("set_a").alias(c), F.struct("id", "n_shingles", "sketch").alias(n)) for c, n in (("a", "one"), ("b", "two")))
+        near = pairs.join(one, "a").join(two, "b").where(_may_be_similar())
+        return near.select(F.greatest("one.id", "two.id").alias("id"), F.least("one.id", "two.id").alias("hub")).distinct()
 
     def star(pairs: DataFrame) -> DataFrame:
         one, two = (classes.select(F.col("set_a").alias(c), F.col("id").alias(n)) for c, n in (("a", "id"), ("b", "hub")))
@@ -205,7 +241,7 @@ def joined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     pairs = stored(named(_rare_pairs(docs, text_col, frequent, groups)), "pairs")
     stars = stored(star(_frequent_stars(docs, text_col, frequent)), "stars")
-    return with_groups(hashed, classes, similar_links(stars, docs, id_col, text_col, SIMILARITY_PERCENT, pairs), id_col)
+    return with_groups(hashed.drop("signature"), classes, similar_links(stars, docs, id_col, text_col, SIMILARITY_PERCENT, pairs), id_col)
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:

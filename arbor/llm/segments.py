@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once: bounds the temporary arrays whatever the batch holds.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

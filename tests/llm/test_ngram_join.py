@@ -89,3 +89,35 @@ def test_copies_are_left_out_across_runs(monkeypatch):
     assert [np.diff(at).tolist() for _, _, at in runs] == [[2], [1], [1]]
     monkeypatch.setattr(ngram_join, "REMEMBERED", 1)
     assert len(list(ngram_join._distinct_sets(iter(batches)))) == 5
+
+
+def test_sketches_never_differ_in_more_bits_than_their_sets():
+    draw = np.random.default_rng(3)
+    tokens = draw.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [tokens[:1030], tokens[60:1020], tokens[1000:2000], tokens[2000:2001]]
+    bits, words = ngram_join.sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]))
+    assert words.tolist() == [32, 16, 16, 1]
+    first, second, third, _ = np.split(bits, np.cumsum(words)[:-1])
+    halved = first[:16] ^ first[16:]
+    assert 0 < np.bitwise_count(halved ^ second).sum() <= 70
+    assert 400 < np.bitwise_count(halved ^ third).sum() <= len(np.setxor1d(sets[0], sets[2]))
+
+
+def test_texts_with_one_common_phrase_are_not_compared(spark, monkeypatch):
+    """Pairs that share a rare phrase only are dropped before their sets are built."""
+    draw = random.Random(5)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    phrases = [text(45) for _ in range(30)]
+    rows = [(2 * n + k, f"{phrase} {text(150)}") for n, phrase in enumerate(phrases) for k in (0, 1)]
+    rows += [(100, rows[0][1] + " more")]
+    compared = []
+    plain = ngram_join.similar_links
+
+    def counted(stars, docs, id_col, text_col, percent, pairs):
+        compared.append(pairs.count())
+        return plain(stars, docs, id_col, text_col, percent, pairs)
+
+    monkeypatch.setattr(ngram_join, "similar_links", counted)
+    groups = found(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert compared == [1]
+    assert groups == plain_groups(rows)
