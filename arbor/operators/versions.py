@@ -22,14 +22,12 @@ def latest_rows(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """Keep, per ``keys``, the row with the greatest ``order_col``.
 
     Rows tied on the keys and ``order_col`` are copies of one another, so
-    which of them is kept does not change the result.  The first row of a key
-    is told by having none before it: for a row number, Spark would also sort
-    all rows ahead of the shuffle, which drops few of them here.
+    which of them is kept does not change the result.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return (df.withColumn("_newer", F.lag(F.lit(1)).over(w))
-              .where(F.col("_newer").isNull())
-              .drop("_newer"))
+    return (df.withColumn("_version", F.row_number().over(w))
+              .where(F.col("_version") == 1)
+              .drop("_version"))
 
 
 def current_roster(roster: DataFrame) -> DataFrame:
