@@ -105,25 +105,28 @@ def toplines_from_upline(walk: DataFrame, house_max_id: int = HOUSE_MAX_ID) -> D
 
 
 def assign_toplines(members: DataFrame, house_max_id: int = HOUSE_MAX_ID,
-                    campaigns: Iterable[int] | None = None) -> DataFrame:
+                    campaigns: Iterable[int] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Label each member of ``members`` (one row per campaign and id).
 
-    Returns campaign, id, sponsor_id, topline_id, generation.
+    Returns campaign, id, sponsor_id, topline_id, generation and the columns named in ``carry``.
+    A few narrow columns are cheaper to carry than to join to the labels.  Store a result with
+    carried columns when it is read more than once.
     """
-    edges = members.select("campaign", "id", "sponsor_id")
+    edges = members.select("campaign", "id", "sponsor_id", *carry)
     if campaigns is not None:
         edges = edges.where(F.col("campaign").isin(list(campaigns)))
     is_root = F.col("sponsor_id").isNull() | (F.col("sponsor_id") <= house_max_id)
     seed = F.when((F.col("id") > house_max_id) & is_root, F.col("id"))
-    found, looped = marked_upline(unique_members(edges), seed, farthest=True, hot_max_id=house_max_id)
+    found, looped = marked_upline(unique_members(edges), seed, True, house_max_id, carry, edges)
     reached = F.col("mark").isNotNull()
     found = fail_when(found, reached & F.coalesce(F.col("tail") == F.col("id"), F.lit(False)), loop_message(F.col("mark")))
     labels = found.select("campaign", "id", "sponsor_id", F.when(reached, F.col("mark")).when(is_root, F.col("id")).alias("topline_id"),
-                          F.when(reached, F.col("distance") + 1).when(is_root, 1).cast("int").alias("generation"))
+                          F.when(reached, F.col("distance") + 1).when(is_root, 1).cast("int").alias("generation"), *carry)
     if looped is None:
         return labels
     # Whether a loop holds a seed, and what lies before it, takes the whole chain of these few.
-    return labels.unionByName(toplines_from_upline(upline(looped, hot_max_id=house_max_id), house_max_id))
+    chained = toplines_from_upline(upline(looped, hot_max_id=house_max_id), house_max_id)
+    return labels.unionByName(chained.join(looped.select("campaign", "id", *carry), ["campaign", "id"]) if carry else chained)
 
 
 def assign_generations(members: DataFrame, house_ids: tuple[int, ...] = NAMED_HOUSE_IDS,
@@ -140,7 +143,7 @@ def assign_generations(members: DataFrame, house_ids: tuple[int, ...] = NAMED_HO
     first = (F.when(F.col("sponsor_id").isin([*no_sponsor_ids, *house_ids]), 1)
               .when(F.col("id").isin(list(house_ids)), 0)
               .when(F.col("sponsor_id").isNull(), 1))
-    found, looped = marked_upline(unique_members(edges), first, farthest=False, hot_max_id=hot_max_id)
+    found, looped = marked_upline(unique_members(edges), first, False, hot_max_id, sponsors=edges)
     # A chain that runs in a loop and has met no label never will.
     labels = found.select("campaign", "id", "sponsor_id", (F.col("mark") + F.col("distance")).cast("int").alias("generation"))
     return labels if looped is None else labels.unionByName(looped.select("*", F.lit(None).cast("int").alias("generation")))

@@ -43,12 +43,13 @@ from pyspark.sql import types as T
 from arbor.session import cut_lineage
 
 
-def with_leads(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+def with_leads(rows: DataFrame, group_cols: list[str], edges: DataFrame | None = None) -> DataFrame:
     """``rows``, materialised, with ``leads``: whether the member has recruits in its group.
 
-    Both sides of the join read the same shuffle of ``rows``, so these are not stored before.
+    The sponsors come from ``edges``, the same members before any checks and further columns,
+    so that these are not worked out twice.
     """
-    sponsors = rows.where(F.col("sponsor_id").isNotNull()).select(*group_cols, F.col("sponsor_id").alias("id")).distinct()
+    sponsors = (rows if edges is None else edges).where(F.col("sponsor_id").isNotNull()).select(*group_cols, F.col("sponsor_id").alias("id")).distinct()
     named = rows.join(sponsors.withColumn("leads", F.lit(True)), [*group_cols, "id"], "left")
     return cut_lineage(named.select(*rows.columns, F.coalesce("leads", F.lit(False)).alias("leads")))
 
@@ -113,8 +114,8 @@ def join_next(pending: DataFrame, target: DataFrame, group_cols: list[str], hot_
     return hot.join(house, cond(hot, house), "left").unionByName(cold.join(others, cond(cold, others), "left"))
 
 
-def marked_upline(edges: DataFrame, mark: Column, farthest: bool,
-                  hot_max_id: int | None = 500) -> tuple[DataFrame, DataFrame | None]:
+def marked_upline(edges: DataFrame, mark: Column, farthest: bool, hot_max_id: int | None = 500,
+                  carry: tuple[str, ...] = (), sponsors: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The nearest or farthest marked member on each chain ``[id] + up``, without the chain.
 
     ``mark`` is a value, null on unmarked rows.  Returns (rows with ``mark``, ``distance``, the
@@ -126,14 +127,19 @@ def marked_upline(edges: DataFrame, mark: Column, farthest: bool,
     id); a mark it has found is on the loop too.  Hops double, so this shows loops of one, two,
     four ... members.  Every round finishes some of the rows that can end: when none did, the
     rest are other loops and what hangs below them, left over with their whole chains.
+
+    ``carry`` names further columns of ``edges`` that both results keep.  They stay out of the
+    rounds.  The last step, which most members take, is then not stored.
+    ``sponsors`` may give the same members as ``edges`` in a cheaper form.
     """
+    kept = ["campaign", "id", "sponsor_id", *carry]
     ends = F.col("tail").isNull() | (F.col("tail") == F.col("id"))
     if not farthest:
         ends = ends | F.col("mark").isNotNull()
-    rows = edges.select("campaign", "id", "sponsor_id", mark.alias("mark"), F.lit(0).alias("distance"),
+    rows = edges.select(*kept, mark.alias("mark"), F.lit(0).alias("distance"),
                         F.col("sponsor_id").alias("tail"), F.lit(1).alias("hops")).withColumn("done", ends)
-    columns = rows.columns
-    rows = with_leads(rows, ["campaign"])
+    columns = [c for c in rows.columns if c not in carry]
+    rows = with_leads(rows, ["campaign"], sponsors)
 
     def advanced(pending: DataFrame, target: DataFrame) -> DataFrame:
         joined = join_next(pending, as_target(target), ["campaign"], hot_max_id)
@@ -141,19 +147,22 @@ def marked_upline(edges: DataFrame, mark: Column, farthest: bool,
         takes = beyond if farthest else beyond & F.col("mark").isNull()
         comes_back = F.coalesce(F.col("_t_tail") == F.col("id"), F.lit(False))
         return joined.select(
-            "campaign", "id", "sponsor_id", F.when(takes, F.col("_t_mark")).otherwise(F.col("mark")).alias("mark"),
+            *[c for c in kept if c in pending.columns], F.when(takes, F.col("_t_mark")).otherwise(F.col("mark")).alias("mark"),
             F.when(takes, F.col("hops") + F.col("_t_distance")).otherwise(F.col("distance")).alias("distance"),
             F.when(found, F.col("_t_tail")).otherwise(F.col("tail")).alias("tail"),
             (F.col("hops") + F.coalesce("_t_hops", F.lit(0))).alias("hops"), (comes_back | F.coalesce("_t_done", F.lit(True))).alias("done"))
 
-    state, others = rows.where("leads").select(columns), rows.where("NOT leads").select(columns)
+    state, others = rows.where("leads").select(columns), rows.where("NOT leads").drop("leads")
     left, before = state.where("NOT done").count(), None
     while left and left != before:
         # One table holds all members with recruits, so a round reads a single table however many went before.
         state = cut_lineage(state.where("done").unionByName(advanced(state.where("NOT done"), state)))
         before, left = left, state.where("NOT done").count()
-    last = cut_lineage(advanced(others.where("NOT done"), state))
-    kept = ["campaign", "id", "sponsor_id"]
+    last = advanced(others.where("NOT done"), state)
+    if left or not carry:
+        last = cut_lineage(last)
+    if carry:
+        state = state.join(rows.where("leads").select("campaign", "id", *carry), ["campaign", "id"])
     found = together([part.where("done") for part in (state, others, last)]).select(*kept, "mark", "distance", "tail")
     return found, together([state, last]).where("NOT done").select(kept) if left else None
 

@@ -97,13 +97,18 @@ def _roster_back(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, REP_ROSTER_SCHEMA).select(*ROSTER_COLUMNS)
 
 
-def clean_volume(raw: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(latest load per account and campaign of known campaigns, quarantined rows)."""
+def known_loads(raw: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(all loads of known campaigns, quarantined rows)."""
     tagged = raw.join(codes, raw["yyyycc"] == codes["_code"], "left")
     bad = (tagged.where(F.col("_code").isNull()).drop("_code")
                  .withColumn("reason", F.lit("unknown_campaign")))
-    good = tagged.where(F.col("_code").isNotNull()).drop("_code")
-    return current_volume(good).select(*VOLUME_COLUMNS), bad
+    return tagged.where(F.col("_code").isNotNull()).select(*VOLUME_COLUMNS), bad
+
+
+def clean_volume(raw: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(latest load per account and campaign of known campaigns, quarantined rows)."""
+    good, bad = known_loads(raw, codes)
+    return current_volume(good), bad
 
 
 def _volume_back(spark: SparkSession, path: str) -> DataFrame:
@@ -129,22 +134,20 @@ def merge_volume(spark: SparkSession, table: str, arrived: DataFrame, codes: Dat
     ``quarantine`` (appended where they are new, or overwritten when each
     batch has its own quarantine folder).
     """
-    good, bad = clean_volume(arrived, codes)
+    loads, bad = known_loads(arrived, codes)
     held = _read_or_none(spark, quarantine) if quarantine_mode == "append" else None
     if held is not None:
         bad = bad.subtract(held.select(bad.columns))
     bad.write.mode(quarantine_mode).parquet(quarantine)
-    good = cut_lineage(good)
-    touched = F.broadcast(good.select(F.col("yyyycc").alias("_t")).distinct())
     existing = _read_or_none(spark, table)
-    if existing is not None:
-        existing = existing.join(touched, existing["yyyycc"] == touched["_t"], "left_semi")
-        existing = existing.select(*[F.col(c) for c in VOLUME_COLUMNS])
-        merged = current_volume(existing.unionByName(good.select(*VOLUME_COLUMNS)))
-    else:
-        merged = good
+    if existing is None:
+        write_partitions(current_volume(loads), table, "yyyycc")
+        return
+    # One code per reporting period at most; as values they spare reading the other partitions.
+    touched = [r[0] for r in loads.select("yyyycc").distinct().collect()]
+    stored = existing.where(F.col("yyyycc").isin(touched)).select(*VOLUME_COLUMNS)
     # Materialise first: the write replaces partitions this plan reads.
-    write_partitions(cut_lineage(merged), table, "yyyycc")
+    write_partitions(cut_lineage(current_volume(stored.unionByName(loads))), table, "yyyycc")
 
 
 def volume_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,

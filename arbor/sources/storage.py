@@ -29,9 +29,10 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "campaign",
     """Replace the partitions present in ``df`` at ``path``; keep all others.
 
     ``replaced`` names partitions that ``df`` stands for as a whole: those without rows in it
-    become empty.
+    become empty.  Rows are brought together by partition first, a large one in several parts;
+    otherwise every task would write a file into every partition.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))

@@ -78,16 +78,16 @@ def stream_branch_volume(spark: SparkSession, source_dir: str, calendar: DataFra
     codes = calendar.select(F.col("campaign").alias("_code"))
     branches_path = f"{folder}/branches"
     if not _exists(spark, branches_path):
-        empty_volume = spark.createDataFrame([], ACCOUNT_VOLUME_SCHEMA)
-        write_partitions(branch_totals_for(labels, empty_volume), branches_path, "campaign")
+        branches = labels.where(F.col("topline_id").isNotNull()).select("campaign", "topline_id").distinct()
+        write_partitions(branches.withColumn("qv_dtc", zero()), branches_path, "campaign")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         merge_volume(spark, f"{folder}/volume", batch, F.broadcast(codes),
                      f"{folder}/quarantine/epoch={epoch_id}", "overwrite")
-        touched = F.broadcast(batch.select(F.col("yyyycc").alias("campaign")).distinct())
-        vol = read_stored(spark, f"{folder}/volume", ACCOUNT_VOLUME_SCHEMA).join(
-            touched.withColumnRenamed("campaign", "yyyycc"), "yyyycc", "left_semi")
-        part = labels.join(touched, "campaign", "left_semi")
+        # One code per reporting period at most; as values they spare reading other campaigns' volume.
+        touched = [r[0] for r in batch.select("yyyycc").distinct().collect()]
+        vol = read_stored(spark, f"{folder}/volume", ACCOUNT_VOLUME_SCHEMA).where(F.col("yyyycc").isin(touched))
+        part = labels.where(F.col("campaign").isin(touched))
         write_partitions(branch_totals_for(part, vol), branches_path, "campaign")
 
     stream = _source(spark, source_dir, ACCOUNT_VOLUME_SCHEMA, files_per_batch)

@@ -250,3 +250,12 @@ def test_labels_read_as_many_tables_however_deep_the_chains(spark):
         assert labels.where("topline_id = 1000 AND generation = id - 999").count() == depth
         return labels._jdf.queryExecution().executedPlan().toString().count("FileScan")
     assert scans(40) == scans(4)
+
+
+def test_carried_columns_stay_with_their_members(spark):
+    # 1001 leads 1002, which leads 1003; three sponsor each other in a ring, with 2004 below it; 3000 has no sponsor's row.
+    sponsors = {1001: None, 1002: 1001, 1003: 1002, 2001: 2002, 2002: 2003, 2003: 2001, 2004: 2001, 3000: 2999}
+    members = spark.createDataFrame([(7, i, s, f"m{i}") for i, s in sponsors.items()], "campaign long, id long, sponsor_id long, name string")
+    got = {r.id: (r.topline_id, r.generation, r.name) for r in assign_toplines(members, carry=("name",)).collect()}
+    tops = {1001: (1001, 1), 1002: (1001, 2), 1003: (1001, 3)}
+    assert got == {i: (*tops.get(i, (None, None)), f"m{i}") for i in sponsors}

@@ -167,3 +167,10 @@ def test_lifecycle_reports(spark, small_dir):
     assert emptied == {"view": (False, True, n), "missing": (False, False, None),
                        "table": (True, True, 0)}
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("arbor_")]
+
+
+def test_each_partition_gets_few_files_however_many_tasks_write(spark, out_dir):
+    from pathlib import Path
+    write_partitions(spark.range(4000).selectExpr("id % 3 AS campaign", "id").repartition(16), out_dir)
+    assert spark.read.parquet(out_dir).count() == 4000
+    assert [len(list(Path(out_dir, f"campaign={c}").glob("*.parquet"))) for c in range(3)] == [1, 1, 1]
