@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from arbor.session import cut_lineage
 
 _ROW_BITS = 33
+# Rows of a group that one task may sort by itself.
+WHOLE_GROUP_ROWS = 100_000
 
 
 def consecutive_positions(df: DataFrame, group_cols: list[str], order: list[Column],
@@ -52,11 +54,26 @@ def consecutive_positions(df: DataFrame, group_cols: list[str], order: list[Colu
 
 
 def rank_descending(df: DataFrame, group_cols: list[str], value_col: str,
-                    out: str = "rank") -> DataFrame:
+                    out: str = "rank", whole_group_rows: int = WHOLE_GROUP_ROWS) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the group with a strictly greater value.
 
-    Equal values share a rank (SQL ``rank()``), nulls rank last.
+    Equal values share a rank (SQL ``rank()``), nulls rank last.  Groups of up to
+    ``whole_group_rows`` rows are ranked by a window; only larger ones are spread
+    over several tasks, which takes more shuffles.  ``df`` is read more than once.
     """
+    df = df.dropna(subset=group_cols)
+    window = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc_nulls_last())
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    large = cut_lineage(sizes.where(F.col("_n") > whole_group_rows).drop("_n"))
+    if large.isEmpty():
+        return df.withColumn(out, F.rank().over(window).cast("bigint"))
+    small = df.join(F.broadcast(large), group_cols, "left_anti").withColumn(out, F.rank().over(window).cast("bigint"))
+    spread = _rank_spread(df.join(F.broadcast(large), group_cols, "left_semi"), group_cols, value_col, out)
+    return small.unionByName(spread)
+
+
+def _rank_spread(df: DataFrame, group_cols: list[str], value_col: str, out: str) -> DataFrame:
+    """The same ranks for groups too large for one task."""
     # Ties take any order, so a hash of the whole row breaks them: rows with
     # equal values then spread over several range partitions instead of one.
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])

@@ -26,13 +26,12 @@ CHANGE_OFFSET = -1
 def labelled_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current roster members with topline_id, generation, qv and own_qv_dtc.
 
-    Volume is attached before the roster is materialised, so the labels are
-    joined on once, whether or not a member has an account key.
+    Volume is attached before the roster is materialised and travels along
+    with the labels, so nothing is joined to them afterwards.
     """
     members = roster(spark, data_dir).select("campaign", "id", "sponsor_id", "account_key", "qv")
     members = cut_lineage(own_volume(members, volume(spark, data_dir)))
-    labels = assign_toplines(members).select("campaign", "id", "topline_id", "generation")
-    return members.drop("sponsor_id").join(labels, ["campaign", "id"], "inner")
+    return assign_toplines(members, carry=("account_key", "qv", "own_qv_dtc")).drop("sponsor_id")
 
 
 def branch_totals(labelled: DataFrame) -> DataFrame:

@@ -174,3 +174,11 @@ def test_each_partition_gets_few_files_however_many_tasks_write(spark, out_dir):
     write_partitions(spark.range(4000).selectExpr("id % 3 AS campaign", "id").repartition(16), out_dir)
     assert spark.read.parquet(out_dir).count() == 4000
     assert [len(list(Path(out_dir, f"campaign={c}").glob("*.parquet"))) for c in range(3)] == [1, 1, 1]
+
+
+def test_ranks_of_groups_beyond_one_task(spark):
+    rows = [(1, n, n // 7) for n in range(300)] + [(2, n, n % 4) for n in range(20)]
+    df = spark.createDataFrame(rows, "g long, i long, v long")
+    want = {(g, i): 1 + sum(1 for g2, _, w in rows if g2 == g and w > v) for g, i, v in rows}
+    for limit in (10, 100, 1000):
+        assert {(r.g, r.i): r.rank for r in rank_descending(df, ["g"], "v", whole_group_rows=limit).collect()} == want
