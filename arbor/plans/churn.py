@@ -18,9 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbor.operators.periods import with_campaign
+from arbor.operators.periods import with_campaign, with_campaign_id
 from arbor.operators.subtree import recruit_counts
-from arbor.plans.common import calendar
+from arbor.plans.common import calendar, roster_columns
 from arbor.plans.member_lists import member_activity
 from arbor.session import cut_lineage
 
@@ -30,14 +30,16 @@ NUMERIC_FEATURES = ["own", "qv_f", "generation_f", "active_f", "recruits_f", "te
 
 def churn_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and label (absent next period) per member and campaign."""
-    rows = member_activity(spark, data_dir).where(F.col("ordinal").isNotNull())
-    recruits = recruit_counts(rows.select("campaign", "id", "sponsor_id"))
+    members, periods = roster_columns(spark, data_dir, "account_key", "status", "qv"), calendar(spark, data_dir)
+    rows = member_activity(spark, data_dir, members).where(F.col("ordinal").isNotNull())
+    recruits = recruit_counts(members)
     rows = rows.join(recruits, ["campaign", "id"], "left")
     by_member = Window.partitionBy("id").orderBy("ordinal")
     history = by_member.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (rows.withColumn("tenure", F.row_number().over(by_member).cast("double"))
                 .withColumn("idle", F.sum((~F.col("active")).cast("int")).over(history)
-                            .cast("double")))
+                            .cast("double"))
+                .withColumn("stays", F.coalesce(F.lead("ordinal").over(by_member) == F.col("ordinal") + 1, F.lit(False))))
     rows = rows.select(
         "campaign", "id", "ordinal",
         F.coalesce(F.col("own_qv_dtc"), F.lit(0)).cast("double").alias("own"),
@@ -45,20 +47,17 @@ def churn_examples(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("generation"), F.lit(0)).cast("double").alias("generation_f"),
         F.col("active").cast("double").alias("active_f"),
         F.coalesce(F.col("recruits"), F.lit(0)).cast("double").alias("recruits_f"),
-        "tenure", "idle",
+        "tenure", "idle", "stays",
         F.coalesce(F.upper(F.trim("status")), F.lit("UNKNOWN")).alias("status_key"))
-    nxt = with_campaign(rows.select("campaign", "ordinal").distinct(), calendar(spark, data_dir),
-                        "ordinal", 1, "next_campaign").select("campaign", "next_campaign")
-    last = rows.agg(F.max("campaign")).first()[0]
-    rows = rows.join(F.broadcast(nxt), "campaign", "left")
-    present = rows.select(F.col("campaign").alias("next_campaign"), F.col("id").alias("_id"),
-                          F.lit(1.0).alias("_stays"))
-    labelled = rows.join(present, (rows["next_campaign"] == present["next_campaign"])
-                         & (rows["id"] == present["_id"]), "left").drop(present["next_campaign"])
+    # The few campaigns come from the stored roster, so that the features are worked out only once.
+    held = with_campaign_id(members.select("campaign").distinct(), periods, "campaign", "ordinal").where(F.col("ordinal").isNotNull())
+    nxt = with_campaign(held, periods, "ordinal", 1, "next_campaign").select("campaign", "next_campaign")
+    last = held.agg(F.max("campaign")).first()[0]
+    labelled = rows.join(F.broadcast(nxt), "campaign", "left")
     can_label = F.col("next_campaign").isNotNull() & (F.col("next_campaign") <= F.lit(last))
     return labelled.select(
         "campaign", "id", *NUMERIC_FEATURES, "status_key",
-        F.when(can_label, F.when(F.col("_stays").isNull(), 1.0).otherwise(0.0)).alias("label"))
+        F.when(can_label, F.when(F.col("stays"), 0.0).otherwise(1.0)).alias("label"))
 
 
 def _pipeline() -> Pipeline:

@@ -34,8 +34,10 @@ def member_activity(spark: SparkSession, data_dir: str, members: DataFrame | Non
     still come from the whole roster.
     """
     members = activity_members(spark, data_dir) if members is None else members
-    labels = assign_toplines(members).select("campaign", "id", "topline_id", "generation")
-    rows = (members if chosen is None else chosen).join(labels, ["campaign", "id"], "inner")
+    if chosen is None:
+        rows = assign_toplines(members, carry=tuple(c for c in members.columns if c not in ("campaign", "id", "sponsor_id")))
+    else:
+        rows = chosen.join(assign_toplines(members).select("campaign", "id", "topline_id", "generation"), ["campaign", "id"], "inner")
     rows = own_volume(rows, volume(spark, data_dir))
     rows = with_campaign_id(rows, calendar(spark, data_dir), "campaign", "ordinal")
     return rows.withColumn("active", F.coalesce(F.col("own_qv_dtc") > 0, F.lit(False)))

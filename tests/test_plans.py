@@ -33,3 +33,8 @@ def test_descendant_totals_aggregate_partially(spark, capsys):
                                  "campaign long, id long, up array<long>")
     text = plan_text(descendant_totals(walk), capsys)
     assert "partial_count" in text
+
+
+def test_churn_features_read_each_table_once(spark, small_dir, capsys):
+    from arbor.plans.churn import churn_examples
+    assert plan_text(churn_examples(spark, small_dir), capsys).count("account_volume.parquet") == 1
