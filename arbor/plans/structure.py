@@ -143,7 +143,8 @@ def leg_dependency(spark: SparkSession, data_dir: str, offset: int = -1) -> Data
         "campaign", "id", F.col("legs").cast("bigint"), "top_leg_id",
         F.when(total > 0, F.round(F.col("top_leg_qv_dtc") / total, 4))
          .cast("decimal(10,4)").alias("top_leg_share"))
-    matched = match_periods(shares, calendar(spark, data_dir), ["id"], "campaign", offset,
+    # Both periods read the shares; stored, the downlines are summed only once.
+    matched = match_periods(cut_lineage(shares), calendar(spark, data_dir), ["id"], "campaign", offset,
                             ["top_leg_share"])
     return matched.select("campaign", "id", "legs", "top_leg_id", "top_leg_share",
                           F.col("other_campaign").alias("previous_campaign"),

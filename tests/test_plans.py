@@ -38,3 +38,8 @@ def test_descendant_totals_aggregate_partially(spark, capsys):
 def test_churn_features_read_each_table_once(spark, small_dir, capsys):
     from arbor.plans.churn import churn_examples
     assert plan_text(churn_examples(spark, small_dir), capsys).count("account_volume.parquet") == 1
+
+
+def test_leg_dependency_compares_periods_of_stored_shares(spark, small_dir, capsys):
+    from arbor.plans.structure import leg_dependency
+    assert "Generate" not in plan_text(leg_dependency(spark, small_dir), capsys)
