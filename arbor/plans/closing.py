@@ -33,9 +33,9 @@ def _branch_figures(members: DataFrame, *volumes: DataFrame) -> DataFrame:
     for n, volume in enumerate(volumes):
         members = own_volume(members, volume).withColumnRenamed("own_qv_dtc", f"figure_{n}")
     members = cut_lineage(members)
-    labels = assign_toplines(members).select("campaign", "id", "topline_id").where(F.col("topline_id").isNotNull())
-    return members.join(labels, ["campaign", "id"]).groupBy("campaign", "topline_id").agg(
-        *[F.coalesce(F.sum(f"figure_{n}"), zero()).cast(_FIGURE).alias(f"figure_{n}") for n in range(len(volumes))])
+    figures = tuple(f"figure_{n}" for n in range(len(volumes)))
+    labelled = assign_toplines(members, carry=figures).where(F.col("topline_id").isNotNull())
+    return labelled.groupBy("campaign", "topline_id").agg(*[F.coalesce(F.sum(c), zero()).cast(_FIGURE).alias(c) for c in figures])
 
 
 def branch_figures_bridge(spark: SparkSession, data_dir: str, days: int = CLOSING_DAYS) -> DataFrame:
